@@ -49,10 +49,6 @@ class Expectation:
     value_set: tuple[str, ...] | None = None
     mostly: float = 1.0
 
-    @property
-    def key(self) -> str:
-        return f"e{abs(hash((self.suite_name, self.position))) % 10**12}"
-
 
 def load_suite(suite_table: DataFrame, suites: Sequence[str] | None = None,
                tables: Sequence[str] | None = None) -> list[Expectation]:
@@ -148,37 +144,45 @@ def _config_columns(e: Expectation) -> list[Column]:
             F.lit(e.column_name).alias("column_name")]
 
 
-def _count_rows(df: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
-    """One aggregate for all row-level rules of one table; one output row per rule."""
+def _count_rows(df: DataFrame, rules: Sequence[Expectation], by: Sequence[str] = ()) -> DataFrame:
+    """One aggregate for all row-level rules of one table; one output row per rule (and group)."""
     aggs = [F.count(F.lit(1)).alias("__n")]
     for i, e in enumerate(rules):
         aggs.append(F.count_if(missing_predicate(e, df)).alias(f"__m{i}"))
         aggs.append(F.count_if(unexpected_predicate(e, df)).alias(f"__u{i}"))
-    one = df.agg(*aggs)
+    one = df.groupBy(*by).agg(*aggs)
     structs = [F.struct(*_config_columns(e),
                         F.col("__n").alias("element_count"),
                         (F.lit(None).cast("long") if e.kind == "not_null" else F.col(f"__m{i}"))
                         .alias("missing_count"),
                         F.col(f"__u{i}").alias("unexpected_count"))
                for i, e in enumerate(rules)]
-    return one.select(F.inline(F.array(*structs)))
+    return one.select(*by, F.inline(F.array(*structs)))
+
 
+def _count_unique(df: DataFrame, e: Expectation, by: Sequence[str] = ()) -> DataFrame:
+    """Group counts of one column; repeated non-NULL values give the unexpected rows.
 
-def _count_unique(df: DataFrame, e: Expectation) -> DataFrame:
-    """Group counts of one column; repeated non-NULL values give the unexpected rows."""
-    groups = df.groupBy(F.col(e.column_name).alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
-    one = groups.agg(
+    Both steps are ``groupBy`` aggregates, so a hot value is combined on each task first.
+    """
+    groups = df.groupBy(*by, F.col(e.column_name).alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
+    one = groups.groupBy(*by).agg(
         F.coalesce(F.sum("__c"), F.lit(0)).cast("long").alias("element_count"),
         F.coalesce(F.sum(F.when(F.col("__v").isNull(), F.col("__c"))), F.lit(0)).cast("long")
         .alias("missing_count"),
         F.coalesce(F.sum(F.when(F.col("__v").isNotNull() & (F.col("__c") > 1), F.col("__c"))),
                    F.lit(0)).cast("long").alias("unexpected_count"))
-    return one.select(*_config_columns(e), "element_count", "missing_count", "unexpected_count")
+    return one.select(*by, *_config_columns(e), "element_count", "missing_count", "unexpected_count")
 
 
-def raw_counts(expectations: Sequence[Expectation], tables: Mapping[str, DataFrame]) -> DataFrame:
+def raw_counts(expectations: Sequence[Expectation], tables: Mapping[str, DataFrame],
+               by: Sequence[str] = ()) -> DataFrame:
     """``(suite_name, table_name, position, kind, column_name, element_count, missing_count,
-    unexpected_count)`` for every rule, one scan per table plus one shuffle per ``unique`` rule."""
+    unexpected_count)`` for every rule, one scan per table plus one shuffle per ``unique`` rule.
+
+    With ``by``, every rule is evaluated on each group of the table separately
+    (uniqueness within the group) and the group columns lead the output.
+    """
     validate_config(expectations, tables)
     parts: list[DataFrame] = []
     by_table: dict[str, list[Expectation]] = {}
@@ -188,20 +192,25 @@ def raw_counts(expectations: Sequence[Expectation], tables: Mapping[str, DataFra
         df = tables[name]
         row_level = [e for e in rules if e.kind != "unique"]
         if row_level:
-            parts.append(_count_rows(df, row_level))
-        parts.extend(_count_unique(df, e) for e in rules if e.kind == "unique")
+            parts.append(_count_rows(df, row_level, by))
+        parts.extend(_count_unique(df, e, by) for e in rules if e.kind == "unique")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+_COUNT_COLUMNS = ("suite_name", "table_name", "position", "kind", "column_name", "element_count",
+                  "missing_count", "unexpected_count")
+
+
 def metrics(counts: DataFrame) -> DataFrame:
     """Add percentages to raw counts, as in the validation results."""
     n, m, u = F.col("element_count"), F.col("missing_count"), F.col("unexpected_count")
     evaluated = F.when(F.col("kind") == "not_null", n).otherwise(n - m)
+    extra = [c for c in counts.columns if c not in _COUNT_COLUMNS]
     return counts.select(
-        "suite_name", "table_name", "position", "kind", "column_name", "element_count",
+        *extra, "suite_name", "table_name", "position", "kind", "column_name", "element_count",
         "missing_count", percent(m, n).alias("missing_percent"),
         "unexpected_count", percent(u, evaluated).alias("unexpected_percent"),
         percent(u, n).alias("unexpected_percent_total"))
