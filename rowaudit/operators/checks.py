@@ -82,10 +82,11 @@ def out_of_time_order(df: DataFrame, earlier: str | Column, later: str | Column,
 
 
 def orphan_keys(df: DataFrame, lookup: DataFrame, on: str, lookup_column: str | None = None,
-                keep: Sequence[str] = (), max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                keep: Sequence[str] = (), max_broadcast_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
     """Rows whose non-NULL ``on`` value equals no lookup value exactly (a left anti-join).
 
-    NULL keys are filtered first: an anti-join would keep them.
+    NULL keys are filtered first: an anti-join would keep them. A lookup that grows with
+    the data should pass ``max_broadcast_rows=None`` and let adaptive execution choose.
     """
     lookup_column = lookup_column or on
     marker = f"__{on}_lookup"

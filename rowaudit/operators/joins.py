@@ -19,8 +19,14 @@ def bounded_rows(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only when the row count is proven small; otherwise the plain side."""
+def checked_broadcast(df: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast hint only when the row count is proven small; otherwise the plain side.
+
+    ``max_rows=None`` skips the check and leaves the choice to adaptive execution, for
+    sides that grow with the data and would cost a job of their own to count.
+    """
+    if max_rows is None:
+        return df
     return F.broadcast(df) if bounded_rows(df, max_rows) else df
 
 
@@ -30,7 +36,7 @@ def distinct_values(lookup: DataFrame, column: str, alias: str) -> DataFrame:
 
 
 def flag_membership(df: DataFrame, key: str | Column, lookup: DataFrame, lookup_column: str,
-                    flag: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                    flag: str, max_broadcast_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
     """Add boolean ``flag``: the key equals some lookup value exactly. NULL keys get False.
 
     The lookup is reduced to distinct values first, so the left join never multiplies rows.

@@ -2,9 +2,9 @@
 
 The roster has one row per version of an employee. The current version is found with
 a ``groupBy`` and ``max`` over (updated_at, ...), never a window over the whole roster.
-Joins from the timesheets keep the roster on the build side: it is broadcast only when
-a bounded count proves it small, otherwise adaptive execution picks the strategy and
-splits a hot employee's partition.
+Joins from the timesheets carry no broadcast hint: the current roster grows with the
+data, so adaptive execution measures it at run time, broadcasts it when small and
+otherwise splits the partition of a hot employee.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowaudit.functions.columns import iso_date
-from rowaudit.operators.joins import BROADCAST_MAX_ROWS, bounded_rows
 
 ROSTER_COLUMNS = ("employee_name", "home_campus", "department", "supervisor_id", "standard_rate", "end_date")
 
@@ -30,10 +30,6 @@ def current_versions(roster: DataFrame, key: str = "employee_id", version: str =
             .select(key, *[F.col(f"__best.__c_{c}").alias(c) for c in carry], "versions"))
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    return F.broadcast(df) if bounded_rows(df, max_rows) else df
-
-
 def dates_out_of_order(roster: DataFrame, start: str = "hire_date", end: str = "end_date",
                        keep=("employee_id", "updated_at")) -> DataFrame:
     """Rows whose end date is before the start date, with the (negative) days between."""
@@ -43,15 +39,14 @@ def dates_out_of_order(roster: DataFrame, start: str = "hire_date", end: str = "
 
 def after_end_date(ts: DataFrame, current: DataFrame) -> DataFrame:
     """Timesheets whose pay period (a valid ISO date) ends after the employee's end date."""
-    ended = maybe_broadcast(current.where(F.col("end_date").isNotNull())
-                            .select(F.col("employee_id").alias("__emp"), "end_date"))
+    ended = current.where(F.col("end_date").isNotNull()).select(F.col("employee_id").alias("__emp"), "end_date")
     return (ts.where(F.col("employee_id").isNotNull())
             .join(ended, F.col("employee_id") == F.col("__emp"))
             .where(iso_date("pay_period_end") > F.col("end_date"))
             .select("row_id", "employee_id", "pay_period_end", "end_date"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC normal form of each string (NULL stays NULL)."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)
@@ -64,8 +59,7 @@ def name_mismatches(ts: DataFrame, current: DataFrame, sheet: str = "employee_na
     Only rows whose trimmed names already differ byte-wise reach the vectorised
     normaliser, so the Python step touches a small share of the rows.
     """
-    names = maybe_broadcast(current.select(F.col("employee_id").alias("__emp"),
-                                           F.col(roster).alias("roster_name")))
+    names = current.select(F.col("employee_id").alias("__emp"), F.col(roster).alias("roster_name"))
     joined = (ts.where(F.col("employee_id").isNotNull() & F.col(sheet).isNotNull())
               .join(names, F.col("employee_id") == F.col("__emp"))
               .where(F.col("roster_name").isNotNull()))

@@ -69,7 +69,7 @@ def timesheet_after_termination(spark: SparkSession, tables_dir: str) -> DataFra
 def orphan_employee_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Timesheets whose non-NULL employee_id is not on the roster (exact match)."""
     return checks.orphan_keys(_ts(spark, tables_dir), _roster(spark, tables_dir), "employee_id",
-                              "employee_id", keep=["row_id", "record_id"])
+                              "employee_id", keep=["row_id", "record_id"], max_broadcast_rows=None)
 
 
 def roster_name_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
