@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowaudit.plans import audit, checks, expectations, incremental, records, shared, uploads
+from rowaudit.plans import audit, checks, expectations, incremental, records, shared, synth, uploads
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -83,4 +83,9 @@ QUERIES: dict[str, Query] = {
     "shipped_before_ordered": shared.shipped_before_ordered,
     "orders_without_lines": shared.orders_without_lines,
     "event_type_validity": shared.event_type_validity,
+    "generate_timesheets": synth.generate_timesheets,
+    "inject_defects": synth.inject_defects,
+    "inject_duplicates": synth.inject_duplicates,
+    "planted_defect_recovery": synth.planted_defect_recovery,
+    "scaled_defect_injection": synth.scaled_defect_injection,
 }
