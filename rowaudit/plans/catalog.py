@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rowaudit.plans import audit, checks, expectations, incremental, records, shared, synth, uploads
+from rowaudit.streaming import jobs as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -88,4 +89,7 @@ QUERIES: dict[str, Query] = {
     "inject_duplicates": synth.inject_duplicates,
     "planted_defect_recovery": synth.planted_defect_recovery,
     "scaled_defect_injection": synth.scaled_defect_injection,
+    "streaming_upload_ingest": streaming.streaming_upload_ingest,
+    "streaming_check_counts": streaming.streaming_check_counts,
+    "streaming_late_loads": streaming.streaming_late_loads,
 }
