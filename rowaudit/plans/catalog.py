@@ -92,4 +92,6 @@ QUERIES: dict[str, Query] = {
     "streaming_upload_ingest": streaming.streaming_upload_ingest,
     "streaming_check_counts": streaming.streaming_check_counts,
     "streaming_late_loads": streaming.streaming_late_loads,
+    "duplicate_clusters": records.duplicate_clusters,
+    "rejection_risk_model": records.rejection_risk_model,
 }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowaudit import preset
 from rowaudit.functions import rules
 from rowaudit.functions.columns import present_double
-from rowaudit.operators import checks, dedup, profile, roster
+from rowaudit.operators import checks, dedup, graph, profile, roster
 from rowaudit.sources.tables import EMPLOYEES, TIMESHEETS, VALID_CAMPUSES, read_table
 
 LATEST = ("loaded_at", "row_id")
@@ -130,3 +130,28 @@ def near_miss_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     statuses = spark.createDataFrame([(s,) for s in preset.PAY_STATUSES], "pay_status string")
     return (profile.near_misses(ts, "campus", campuses, "campus")
             .unionByName(profile.near_misses(ts, "pay_status", statuses, "pay_status")))
+
+
+def duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of likely duplicate rows: shared record_id, or the same employee, period and
+    hours, followed transitively. One row per row in a cluster of two or more."""
+    ts = _ts(spark, tables_dir)
+    hours = present_double("hours_worked")
+    by_record = F.when(F.col("record_id").isNotNull(), F.concat(F.lit("r\u0000"), F.col("record_id")))
+    by_entry = F.when(F.col("employee_id").isNotNull() & F.col("pay_period_end").isNotNull() & hours.isNotNull(),
+                      F.concat_ws("\u0000", F.lit("e"), F.col("employee_id"), F.col("pay_period_end"),
+                                  (hours + F.lit(0.0)).cast("string")))
+    edges = ts.select(F.col("row_id").alias("node"), F.explode(F.array(by_record, by_entry)).alias("key"))
+    return graph.clusters(edges).select(F.col("node").alias("row_id"), "cluster_id", "cluster_size")
+
+
+def rejection_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each Pending or Processing timesheet is rejected, from a logistic
+    regression trained on the decided (Approved or Rejected) timesheets."""
+    from rowaudit.operators import risk, summaries
+    ts = _ts(spark, tables_dir)
+    campuses = read_table(spark, tables_dir, VALID_CAMPUSES)
+    features = risk.risk_features(summaries.with_check_failures(ts, campuses), _roster(spark, tables_dir))
+    model = risk.fit(risk.training_rows(features))
+    open_rows = features.where(F.col("pay_status").isin(list(risk.OPEN)))
+    return risk.score(model, open_rows).select("row_id", "record_id", "pay_status", "rejection_probability")
