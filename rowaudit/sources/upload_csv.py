@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from rowaudit import preset
 
-# One CSV field after a comma or at the start: a quoted field (quotes doubled inside)
-# or a run of non-comma characters. Possessive quantifiers keep long fields from
-# recursing in the regular-expression engine.
-CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One CSV field after its comma: a quoted field (quotes doubled inside) or a run of
+# non-comma characters. The line is split with a comma put in front of it, so every
+# match consumes at least that comma (an empty leading field is not skipped), and the
+# possessive quantifiers keep long fields from recursing in the regex engine.
+CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 # A decimal number: optional sign, digits with an optional fraction, optional exponent,
 # optional surrounding spaces. No thousands separators.
 DECIMAL_NUMBER = r"^\s*[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\s*$"
@@ -53,7 +54,7 @@ def unquote(field: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Array of unquoted fields of one CSV line."""
-    return F.transform(F.regexp_extract_all(line, F.lit(CSV_FIELD), 1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1), unquote)
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
