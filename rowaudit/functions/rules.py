@@ -37,12 +37,22 @@ def sequence_flag(earlier: str | Column, later: str | Column) -> Column:
     return F.coalesce(iso_date(later) >= iso_date(earlier), F.lit(False))
 
 
-# Row-level failure predicates. Each is never NULL.
+# Row-level failure predicates. They are written so Catalyst can push their comparisons
+# into the Parquet scan: a NULL result means "does not fail" (``where`` drops it and
+# ``count_if`` does not count it), and ``flag`` turns one into a never-NULL column.
+# Spark orders NaN above every number, so ``x < floor`` already excludes NaN, while
+# ``x > high`` needs an explicit NaN test.
+
+
+def flag(predicate: Column) -> Column:
+    """A never-NULL boolean: NULL (an operand missing) becomes False."""
+    return F.coalesce(predicate, F.lit(False))
+
 
 def fails_missing(not_null: Sequence[str], not_blank: Sequence[str]) -> Column:
-    """Any of ``not_null`` is NULL/NaN, or any of ``not_blank`` is NULL or only spaces."""
-    parts = [present_double(c).isNull() for c in not_null]
-    parts += [col(c).isNull() | F.coalesce(F.rtrim(col(c)) == F.lit(""), F.lit(False)) for c in not_blank]
+    """Any of ``not_null`` is NULL/NaN, or any of ``not_blank`` is NULL or only spaces (never NULL)."""
+    parts = [col(c).isNull() | F.isnan(col(c)) for c in not_null]
+    parts += [col(c).isNull() | flag(F.rtrim(col(c)) == F.lit("")) for c in not_blank]
     out = parts[0]
     for p in parts[1:]:
         out = out | p
@@ -50,9 +60,9 @@ def fails_missing(not_null: Sequence[str], not_blank: Sequence[str]) -> Column:
 
 
 def fails_range(c: str | Column, low: float, high: float) -> Column:
-    """Present value ``<= low`` or ``> high`` (valid range is ``(low, high]``)."""
-    v = present_double(c)
-    return F.coalesce((v <= F.lit(low)) | (v > F.lit(high)), F.lit(False))
+    """Present value ``<= low`` or ``> high`` (valid range is ``(low, high]``); NaN passes."""
+    v = col(c)
+    return ((v <= F.lit(low)) | (v > F.lit(high))) & ~F.isnan(v)
 
 
 def range_issue(c: str | Column, low: float, high: float,
@@ -62,18 +72,19 @@ def range_issue(c: str | Column, low: float, high: float,
 
 
 def fails_below(c: str | Column, floor: float) -> Column:
-    return F.coalesce(present_double(c) < F.lit(floor), F.lit(False))
+    """Present value strictly below ``floor``; NULL and NaN pass."""
+    return col(c) < F.lit(floor)
 
 
 def fails_reconcile(actual: str | Column, hours: str | Column, rate: str | Column,
                     tolerance: float = PAY_TOLERANCE) -> Column:
     """Every operand present and ``|actual - hours*rate| > tolerance``; missing operands pass."""
-    return F.coalesce(F.abs(pay_difference(actual, hours, rate)) > F.lit(tolerance), F.lit(False))
+    return F.abs(pay_difference(actual, hours, rate)) > F.lit(tolerance)
 
 
 def fails_sequence_text(earlier: str | Column, later: str | Column) -> Column:
     """Both non-NULL and ``later < earlier`` compared as text in binary order."""
-    return F.coalesce(col(later) < col(earlier), F.lit(False))
+    return col(later) < col(earlier)
 
 
 def sequence_days(earlier: str | Column, later: str | Column) -> Column:
@@ -85,4 +96,4 @@ def fails_allowed(c: str | Column, allowed: Sequence[str]) -> Column:
     """Non-NULL value that equals none of ``allowed`` exactly."""
     if any(v is None for v in allowed):
         raise ValueError("allowed values must not contain None: NOT IN with NULL is never true")
-    return F.coalesce(~col(c).isin(list(allowed)), F.lit(False))
+    return ~col(c).isin(list(allowed))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowaudit.functions import rules
-from rowaudit.functions.columns import col, present_double, round2
+from rowaudit.functions.columns import col, round2
 from rowaudit.operators.joins import BROADCAST_MAX_ROWS, checked_broadcast, distinct_values
 
 
@@ -44,7 +44,7 @@ def out_of_range(df: DataFrame, column: str, low: float, high: float, keep: Sequ
 
 def above_cap(df: DataFrame, column: str, cap: float, keep: Sequence[str]) -> DataFrame:
     """Rows whose present value is greater than ``cap``."""
-    return df.where(F.coalesce(present_double(column) > F.lit(cap), F.lit(False))).select(*keep, column)
+    return df.where((F.col(column) > F.lit(cap)) & ~F.isnan(F.col(column))).select(*keep, column)
 
 
 def below_minimum(df: DataFrame, column: str, floor: float, keep: Sequence[str]) -> DataFrame:
@@ -77,7 +77,7 @@ def out_of_time_order(df: DataFrame, earlier: str | Column, later: str | Column,
                       days_name: str = "days_variance") -> DataFrame:
     """Rows whose ``later`` timestamp or date is strictly before ``earlier``; equal instants pass."""
     e, lt = col(earlier), col(later)
-    return (df.where(F.coalesce(lt < e, F.lit(False)))
+    return (df.where(lt < e)
             .select(*keep, F.datediff(F.to_date(lt), F.to_date(e)).cast("long").alias(days_name)))
 
 

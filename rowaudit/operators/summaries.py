@@ -34,7 +34,7 @@ def with_check_failures(ts: DataFrame, campuses: DataFrame) -> DataFrame:
     t = preset.with_campus_flag(ts, campuses)
     t = flag_repeated(t, "record_id", DUP_FLAG)
     return t.withColumns({
-        fail_column(c.name): (F.col(DUP_FLAG) if c.fails is None else c.fails()) for c in preset.CHECKS
+        fail_column(c.name): (F.col(DUP_FLAG) if c.fails is None else rules.flag(c.fails())) for c in preset.CHECKS
     })
 
 
