@@ -77,24 +77,24 @@ def approx_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     the column index, so each task keeps one fixed-size sketch per column. Columns whose
     estimate is below ``EXACT_BELOW`` are recounted exactly with a map-side-combined
     ``groupBy`` (at most that many groups each), so small cardinalities are exact and
-    large ones stay within the sketch's error.
+    large ones stay within the sketch's error. Only one number per column reaches the
+    driver between the two passes.
     """
     cells = _stacked(df, columns)
     present = cells.where(F.col("t").isNotNull() | (F.col("d").isNotNull() & ~F.isnan("d")))
-    sketches = present.groupBy("i").agg(
-        F.approx_count_distinct(F.xxhash64("t", "d"), SKETCH_RSD).alias("estimate"))
-    small = (present.join(sketches.where(F.col("estimate") < EXACT_BELOW).select("i"), "i", "left_semi")
-             .groupBy("i", "t", "d").agg(F.lit(1).alias("__one"))
-             .groupBy("i").agg(F.count(F.lit(1)).alias("exact")))
-    total = df.agg(F.count(F.lit(1)).alias("exact_rows"))
-    every = df.sparkSession.range(len(columns)).select(F.col("id").cast("int").alias("i"))
-    names = F.element_at(F.array(*[F.lit(c) for c in columns]), F.col("i") + 1)
-    est = (every.join(sketches, "i", "left").join(small, "i", "left")
-           .select("i", F.coalesce("exact", "estimate", F.lit(0)).cast("long").alias("approx_distinct")))
-    rows = total.select(F.inline(F.array(*[F.struct(F.lit(i).alias("i"), F.col("exact_rows"))
-                                           for i in range(len(columns))])))
-    return est.join(rows, "i").select(names.alias("column_name"), "approx_distinct",
-                                      F.col("exact_rows").cast("long").alias("exact_rows"))
+    rows_and_sketches = present.groupBy("i").agg(
+        F.approx_count_distinct(F.xxhash64("t", "d"), SKETCH_RSD).alias("estimate")).collect()
+    estimates = {r["i"]: int(r["estimate"]) for r in rows_and_sketches}
+    small = [i for i in range(len(columns)) if estimates.get(i, 0) < EXACT_BELOW]
+    exact = {}
+    if small:
+        got = (present.where(F.col("i").isin(small)).groupBy("i", "t", "d").agg(F.lit(1).alias("__one"))
+               .groupBy("i").agg(F.count(F.lit(1)).alias("exact")).collect())
+        exact = {r["i"]: int(r["exact"]) for r in got}
+    values = [(c, exact.get(i, 0) if i in small else estimates[i]) for i, c in enumerate(columns)]
+    counts = df.sparkSession.createDataFrame(values, "column_name string, approx_distinct bigint")
+    total = df.agg(F.count(F.lit(1)).cast("long").alias("exact_rows"))
+    return counts.join(F.broadcast(total), how="left").select("column_name", "approx_distinct", "exact_rows")
 
 
 def quantiles_by(df: DataFrame, group: str, value: str, probabilities: Sequence[float],

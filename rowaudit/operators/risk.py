@@ -64,7 +64,7 @@ def fit(train: DataFrame, reg: float = 0.01) -> PipelineModel:
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="__raw"),
         StandardScaler(inputCol="__raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=25),
     ])
     return pipeline.fit(train)
 

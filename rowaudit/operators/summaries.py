@@ -79,41 +79,50 @@ def digest_order(check_no: int) -> list[Column]:
     return [F.col("row_id").asc()]
 
 
-def findings_digest(ts: DataFrame, campuses: DataFrame, limit: int = 5) -> DataFrame:
-    """Per check: total failing rows and its first ``limit`` result rows as JSON.
+def first_rows(rows: DataFrame, check_no: int, limit: int = 5) -> DataFrame:
+    """The first ``limit`` result rows of one check, in report order, with positions 1..limit.
 
-    Each check's top rows come from ``orderBy().limit()``, which keeps ``limit`` rows per
-    task before merging; a check with no rows still reports one row with its zero total.
+    ``orderBy().limit()`` keeps ``limit`` rows per task before merging, so the work is a scan
+    of the check's rows and a tiny final sort.
+    """
+    out_cols = rows.columns
+    if check_no == 5:
+        rows = rows.withColumn("__d", F.col("calculated_pay") - F.col("hours_worked") * F.col("hourly_rate"))
+        order = [F.abs(F.col("__d")).desc(), F.col("row_id").asc()]
+    else:
+        order = digest_order(check_no)
+    top = rows.orderBy(*order).limit(limit)
+    return top.select(
+        F.lit(check_no).alias("check_no"),
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
+        (F.col("row_id") if "row_id" in out_cols else F.lit(None).cast("long")).alias("row_id"),
+        F.col("record_id"),
+        F.to_json(F.struct(*[F.col(x) for x in out_cols])).alias("row_json"))
+
+
+def digest(check_rows: dict[str, DataFrame], totals: DataFrame, limit: int = 5) -> DataFrame:
+    """Per check: its total failing rows and first ``limit`` rows; an empty check gives one row.
+
+    ``check_rows`` maps check names to their result rows and ``totals`` is the rollup
+    ``(check_no, check_name, failing_rows)``.
     """
-    tops = []
+    listed = None
     for c in preset.CHECKS:
-        rows = c.rows(ts, campuses)
-        out_cols = rows.columns
-        if c.no == 5:
-            rows = rows.withColumns({
-                "__d": F.col("calculated_pay") - F.col("hours_worked") * F.col("hourly_rate")})
-            order = [F.abs(F.col("__d")).desc(), F.col("row_id").asc()]
-        else:
-            order = digest_order(c.no)
-        top = rows.orderBy(*order).limit(limit)
-        w = Window.orderBy(*order)
-        tops.append(top.select(
-            F.lit(c.no).alias("check_no"),
-            F.row_number().over(w).cast("int").alias("position"),
-            (F.col("row_id") if "row_id" in out_cols else F.lit(None).cast("long")).alias("row_id"),
-            F.col("record_id"),
-            F.to_json(F.struct(*[F.col(x) for x in out_cols])).alias("row_json")))
-    listed = tops[0]
-    for t in tops[1:]:
-        listed = listed.unionByName(t)
-    totals = ranked_defects(defect_rollup(ts, campuses)).select(
-        "check_no", "title", F.col("failing_rows").alias("rows_returned"))
-    return (totals.join(listed, "check_no", "left")
-            .select(F.col("check_no").cast("int").alias("check_no"), "title", "rows_returned",
-                    (F.col("rows_returned") > limit).alias("truncated"),
+        part = first_rows(check_rows[c.name], c.no, limit)
+        listed = part if listed is None else listed.unionByName(part)
+    titles = F.element_at(F.array(*[F.lit(t) for t in preset.CHECK_TITLES]), F.col("check_no"))
+    heads = totals.select(F.col("check_no").cast("int").alias("check_no"), titles.alias("title"),
+                          F.col("failing_rows").alias("rows_returned"))
+    return (heads.join(listed, "check_no", "left")
+            .select("check_no", "title", "rows_returned", (F.col("rows_returned") > limit).alias("truncated"),
                     "position", "row_id", "record_id", "row_json"))
 
 
+def findings_digest(ts: DataFrame, campuses: DataFrame, limit: int = 5) -> DataFrame:
+    """Per check: total failing rows and its first ``limit`` result rows as JSON."""
+    return digest({c.name: c.rows(ts, campuses) for c in preset.CHECKS}, defect_rollup(ts, campuses), limit)
+
+
 def row_defect_labels(failures: DataFrame) -> DataFrame:
     """Per row: the names of the checks it fails, in rollup order, and how many."""
     names = F.filter(F.array(*[F.when(F.col(fail_column(n)), F.lit(n)) for n in preset.CHECK_NAMES]),

@@ -16,21 +16,22 @@ from rowaudit import preset
 from rowaudit.operators import expectations as ex
 from rowaudit.operators import summaries
 from rowaudit.plans.expectations import load_rules, result_documents, suite_tables
-from rowaudit.sources.sinks import csv_lines, lookup_values, write_csv
+from rowaudit.sources.sinks import lookup_values, write_csv
 from rowaudit.sources.storage import output_dir, write_table
 from rowaudit.sources.tables import TIMESHEETS, VALID_CAMPUSES, read_table
 
 
 def run_checks(ts: DataFrame, campuses: DataFrame, out: str) -> DataFrame:
-    """Store each check's offending rows as its own table and the findings digest.
+    """Store each check's offending rows as its own table, then the counts and the findings
+    digest, both computed from the stored tables rather than from the timesheets again.
 
     Returns ``(check_no, check_name, title, failing_rows)`` counted from the stored tables,
     so the report always agrees with what was written.
     """
     stored = {c.name: write_table(c.rows(ts, campuses), os.path.join(out, "checks", c.name))
               for c in preset.CHECKS}
-    write_table(summaries.findings_digest(ts, campuses), os.path.join(out, "findings_digest"))
-    counts = summaries.check_counts_from_rows(stored)
+    counts = write_table(summaries.check_counts_from_rows(stored), os.path.join(out, "check_counts"))
+    write_table(summaries.digest(stored, counts), os.path.join(out, "findings_digest"))
     titles = F.element_at(F.array(*[F.lit(t) for t in preset.CHECK_TITLES]), F.col("check_no"))
     return counts.select(F.col("check_no").cast("int").alias("check_no"), "check_name",
                          titles.alias("title"), "failing_rows")
@@ -81,5 +82,4 @@ def export_timesheets_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the 13 timesheet columns as one headered CSV; return each row's line."""
     ts = read_table(spark, tables_dir, TIMESHEETS)
     path = os.path.join(output_dir(spark, "export"), "timesheets_csv")
-    write_csv(ts, preset.TIMESHEET_COLUMNS, path, "row_id")
-    return csv_lines(ts, preset.TIMESHEET_COLUMNS, keep=["row_id"])
+    return write_csv(ts, preset.TIMESHEET_COLUMNS, path, "row_id")

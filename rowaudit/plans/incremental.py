@@ -4,8 +4,8 @@ file after another with a log that survives a stop.
 The stored timesheet table is partitioned by a hash bucket of record_id. An upsert
 reads only the buckets its upload rows fall into, picks the newest version of each
 record with a ``groupBy`` (no window), cuts the lineage with a reliable checkpoint and
-rewrites just those buckets with dynamic partition overwrite; every other bucket's
-files are left as they are.
+rewrites just those buckets with dynamic partition overwrite, one file per bucket;
+every other bucket's files are left as they are.
 """
 
 from __future__ import annotations
@@ -62,21 +62,26 @@ def upsert(spark: SparkSession, store: str, seed: DataFrame, incoming: DataFrame
            buckets: int = KEY_BUCKETS) -> DataFrame:
     """Merge ``incoming`` versions into the bucketed table at ``store`` and return it.
 
-    ``seed`` (versions) creates the table when it does not exist yet. Applying the same
-    versions again changes nothing: each record keeps the same winner. Rows with a NULL
-    record_id live in their own bucket, which an upsert never touches.
+    ``seed`` (versions) creates the table when it does not exist yet; the first run merges
+    seed and incoming rows in one pass. Applying the same versions again changes nothing:
+    each record keeps the same winner. Rows with a NULL record_id live in their own bucket,
+    which an upsert never touches.
     """
-    if not files.committed(spark, store):
-        write_table(seed.withColumn("key_bucket", key_bucket(F.col("record_id"), buckets)), store,
-                    partition_by=("key_bucket",))
     checkpoint_dir(spark)
-    incoming = incoming.where(F.col("record_id").isNotNull()).withColumn(
-        "key_bucket", key_bucket(F.col("record_id"), buckets))
+    incoming = (incoming.where(F.col("record_id").isNotNull())
+                .withColumn("key_bucket", key_bucket(F.col("record_id"), buckets)).checkpoint())
+    if not files.committed(spark, store):
+        seeded = seed.withColumn("key_bucket", key_bucket(F.col("record_id"), buckets))
+        keyed = seeded.where(F.col("record_id").isNotNull())
+        merged = newest_versions(keyed.unionByName(incoming.select(*keyed.columns)))
+        first = merged.select(*seeded.columns).unionByName(seeded.where(F.col("record_id").isNull()))
+        write_table(first.repartition("key_bucket"), store, partition_by=("key_bucket",))
+        return spark.read.parquet(store)
     touched = [r["key_bucket"] for r in incoming.select("key_bucket").distinct().collect()]
     if touched:
         current = spark.read.parquet(store).where(F.col("key_bucket").isin(touched))
         merged = newest_versions(current.unionByName(incoming.select(*current.columns))).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (merged.repartition("key_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("key_bucket").parquet(store))
     return spark.read.parquet(store)
 
@@ -110,36 +115,41 @@ def per_file_check_counts(rows: DataFrame, campuses: DataFrame) -> DataFrame:
 
 
 def validate_files_resumably(spark: SparkSession, lines: DataFrame, campuses: DataFrame, state: str,
-                             files_per_batch: int = 25, max_batches: int | None = None) -> DataFrame:
+                             files_per_batch: int = 100, max_batches: int | None = None) -> DataFrame:
     """Validate accepted upload files in arrival order, appending each batch of files'
     counts to a log at ``state``/log; a restart resumes after the last logged file.
 
     The log is its own progress record: a batch folder counts only once Spark has
     committed it, and a half-written batch is rewritten in place, so no file is logged
-    twice or skipped. ``max_batches`` stops early, as an interrupted run would.
+    twice or skipped. The position reached is read from the log once at start and then
+    kept in memory. ``max_batches`` stops early, as an interrupted run would.
     """
     staged = write_table(per_file_check_counts(loaded_rows(lines), campuses), os.path.join(state, "staged"))
+    staged = staged.withColumn("__t", F.unix_micros("received_at"))
     log = os.path.join(state, "log")
     done_batches = [d for d in files.list_dirs(spark, log)
                     if d.startswith("batch=") and files.committed(spark, os.path.join(log, d))]
+    last = None
+    if done_batches:
+        logged = spark.read.parquet(*[os.path.join(log, d) for d in done_batches])
+        last = logged.agg(F.max(F.struct(F.unix_micros("received_at").alias("t"), "upload_id")).alias("m")).first()["m"]
+        last = (last["t"], last["upload_id"])
     runs = 0
     while max_batches is None or runs < max_batches:
         pending = staged
-        if done_batches:
-            logged = spark.read.parquet(*[os.path.join(log, d) for d in done_batches])
-            last = logged.agg(F.max(F.struct(F.unix_micros("received_at").alias("t"), "upload_id"))
-                              .alias("m")).first()["m"]
-            t = F.unix_micros("received_at")
-            after = (t > F.lit(last["t"])) | ((t == F.lit(last["t"])) & (F.col("upload_id") > F.lit(last["upload_id"])))
-            pending = staged.where(after)
-        batch_files = (pending.select("received_at", "upload_id").distinct()
-                       .orderBy("received_at", "upload_id").limit(files_per_batch).collect())
+        if last is not None:
+            t = F.col("__t")
+            pending = staged.where((t > F.lit(last[0])) | ((t == F.lit(last[0])) & (F.col("upload_id") > F.lit(last[1]))))
+        batch_files = (pending.select("__t", "upload_id").distinct()
+                       .orderBy("__t", "upload_id").limit(files_per_batch).collect())
         if not batch_files:
             break
         ids = [r["upload_id"] for r in batch_files]
         name = f"batch={len(done_batches):06d}"
-        (staged.where(F.col("upload_id").isin(ids)).write.mode("overwrite").parquet(os.path.join(log, name)))
+        (staged.where(F.col("upload_id").isin(ids)).drop("__t")
+         .write.mode("overwrite").parquet(os.path.join(log, name)))
         done_batches.append(name)
+        last = (batch_files[-1]["__t"], batch_files[-1]["upload_id"])
         runs += 1
     if not done_batches:
         return staged.limit(0).select("upload_id", "check_name", "failing_rows")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from rowaudit import preset
 from rowaudit.functions import rules
 from rowaudit.functions.columns import present_double
 from rowaudit.operators import checks, dedup, graph, profile, roster
+from rowaudit.sources.storage import output_dir, write_table
 from rowaudit.sources.tables import EMPLOYEES, TIMESHEETS, VALID_CAMPUSES, read_table
 
 LATEST = ("loaded_at", "row_id")
@@ -152,6 +155,8 @@ def rejection_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     ts = _ts(spark, tables_dir)
     campuses = read_table(spark, tables_dir, VALID_CAMPUSES)
     features = risk.risk_features(summaries.with_check_failures(ts, campuses), _roster(spark, tables_dir))
+    keep = ["row_id", "record_id", "pay_status", *risk.feature_names(features)]
+    features = write_table(features.select(*keep), os.path.join(output_dir(spark, "rejection_risk"), "features"))
     model = risk.fit(risk.training_rows(features))
     open_rows = features.where(F.col("pay_status").isin(list(risk.OPEN)))
     return risk.score(model, open_rows).select("row_id", "record_id", "pay_status", "rejection_probability")
