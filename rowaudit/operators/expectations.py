@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowaudit.functions.columns import is_missing, percent, present_double, round2, safe_ratio
+from rowaudit.operators.joins import HOT_KEY_ROWS, salted_join
 
 KINDS = ("not_null", "unique", "between", "in_set")
 
@@ -267,17 +268,19 @@ def _value_columns(df: DataFrame, column: str) -> tuple[Column, Column]:
     return c.cast("string"), F.lit(None).cast("double")
 
 
-def flag_repeated(df: DataFrame, column: str, flag: str) -> DataFrame:
+def flag_repeated(df: DataFrame, column: str, flag: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Add ``flag``: the non-NULL value of ``column`` occurs in two or more rows.
 
-    The repeated values are found with a map-side-combined ``groupBy`` and joined back;
-    adaptive execution broadcasts that side when it is small.
+    Value counts come from a map-side-combined ``groupBy``; the repeated values are joined
+    back with ``salted_join``, so a value held by a large share of the rows (or NULL) is
+    spread over many tasks instead of one.
     """
     key = f"__{flag}_key"
-    reps = (df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias(key))
-            .agg(F.count(F.lit(1)).alias("__reps")).where(F.col("__reps") > 1)
-            .select(key, F.lit(True).alias(f"__{flag}_hit")))
-    joined = df.join(reps, F.col(column) == F.col(key), "left")
+    counts = (df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias(key))
+              .agg(F.count(F.lit(1)).alias("__reps")).where(F.col("__reps") > 1))
+    reps = counts.select(key, F.lit(True).alias(f"__{flag}_hit"))
+    hot = counts.where(F.col("__reps") >= hot_rows).select(F.col(key).alias("__hot_key"))
+    joined = salted_join(df, reps, column, key, "left", hot)
     return (joined.withColumn(flag, F.coalesce(F.col(f"__{flag}_hit"), F.lit(False)))
             .drop(key, f"__{flag}_hit"))
 

@@ -1,8 +1,15 @@
-"""Join helpers with an explicit size check before any broadcast.
+"""Join helpers: an explicit size check before any broadcast, and salting for hot keys.
 
 Sides whose size depends on the data are never hinted: adaptive query execution
-measures them at run time and turns a small build side into a broadcast, or splits
-skewed partitions. Only a side that passes ``bounded_rows`` gets a broadcast hint.
+measures them at run time and turns a small build side into a broadcast. Only a side
+that passes ``bounded_rows`` gets a broadcast hint.
+
+A key that holds a large share of a table (or NULL, which never matches) would send
+all its rows to one task of a shuffle join. ``salted_join`` spreads such rows over
+``salts`` tasks by a hash of the row and copies the other side's rows of those keys
+once per salt. Hot keys are those with at least ``hot_rows`` rows, so there are at
+most ``rows / hot_rows`` of them: 100,000 keys for 10^11 rows. That bound is what makes
+broadcasting the hot set safe without counting it first.
 """
 
 from __future__ import annotations
@@ -12,6 +19,9 @@ from pyspark.sql import functions as F
 
 # Largest lookup, in rows, that is sent whole to every task.
 BROADCAST_MAX_ROWS = 1_000_000
+# A key with at least this many rows is hot; its rows are spread over SALTS tasks.
+HOT_KEY_ROWS = 1_000_000
+SALTS = 32
 
 
 def bounded_rows(df: DataFrame, max_rows: int) -> bool:
@@ -48,3 +58,34 @@ def flag_membership(df: DataFrame, key: str | Column, lookup: DataFrame, lookup_
     joined = df.join(values, key_col == F.col(marker), "left")
     return joined.withColumn(flag, F.coalesce(F.col(f"__{flag}_hit"), F.lit(False))).drop(
         marker, f"__{flag}_hit")
+
+
+def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Non-NULL values of ``key`` carried by at least ``hot_rows`` rows (map-side combined)."""
+    return (df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__hot_key"))
+            .agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= hot_rows).select("__hot_key"))
+
+
+def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str,
+                hot: DataFrame, salts: int = SALTS) -> DataFrame:
+    """Equi-join ``big[big_key] == small[small_key]`` that spreads hot and NULL keys.
+
+    ``hot`` is a one-column frame ``__hot_key`` of hot key values. Rows of ``big`` with a
+    hot or NULL key get a salt from a hash of the whole row (deterministic, so a retried
+    task reproduces it); other rows get salt 0. Rows of ``small`` with a hot key are
+    repeated for every salt, others appear once with salt 0. ``how`` is any join type that
+    keeps ``big`` on the left (inner, left, left_semi, left_anti).
+    """
+    marks = F.broadcast(hot.withColumn("__is_hot", F.lit(True)))
+    row_salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")
+    b = (big.join(marks, F.col(big_key) == F.col("__hot_key"), "left")
+         .withColumn("__salt", F.when(F.col("__is_hot") | F.col(big_key).isNull(), row_salt)
+                     .otherwise(F.lit(0)))
+         .drop("__hot_key", "__is_hot"))
+    marks_small = marks.select(F.col("__hot_key").alias("__hot_key_s"), F.col("__is_hot").alias("__is_hot_s"))
+    every = F.sequence(F.lit(0), F.lit(salts - 1))
+    s = (small.join(marks_small, F.col(small_key) == F.col("__hot_key_s"), "left")
+         .withColumn("__salt_s", F.explode(F.when(F.col("__is_hot_s"), every).otherwise(F.array(F.lit(0)))))
+         .drop("__hot_key_s", "__is_hot_s"))
+    joined = b.join(s, (F.col(big_key) == F.col(small_key)) & (F.col("__salt") == F.col("__salt_s")), how)
+    return joined.drop("__salt", "__salt_s")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from rowaudit import preset
 from rowaudit.functions import rules
 from rowaudit.functions.columns import iso_date, present_double
+from rowaudit.operators.joins import HOT_KEY_ROWS, hot_keys, salted_join
 from rowaudit.operators.summaries import fail_column
 
 DECIDED = ("Approved", "Rejected")
@@ -28,10 +29,10 @@ OPEN = ("Pending", "Processing")
 POSITIVE = "Rejected"
 
 
-def risk_features(failures: DataFrame, roster_ids: DataFrame) -> DataFrame:
+def risk_features(failures: DataFrame, roster_ids: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Numeric feature columns (prefixed ``f_``) for every row of a table with check failures."""
     on_roster = roster_ids.select(F.col("employee_id").alias("__emp")).distinct().withColumn("__on", F.lit(1.0))
-    t = failures.join(on_roster, F.col("employee_id") == F.col("__emp"), "left")
+    t = salted_join(failures, on_roster, "employee_id", "__emp", "left", hot_keys(failures, "employee_id", hot_rows))
     hours, rate, pay = present_double("hours_worked"), present_double("hourly_rate"), present_double("calculated_pay")
     expected = hours * rate
     variance = F.when(F.abs(expected) > 0, (pay - expected) / F.abs(expected))

@@ -2,9 +2,9 @@
 
 The roster has one row per version of an employee. The current version is found with
 a ``groupBy`` and ``max`` over (updated_at, ...), never a window over the whole roster.
-Joins from the timesheets carry no broadcast hint: the current roster grows with the
-data, so adaptive execution measures it at run time, broadcasts it when small and
-otherwise splits the partition of a hot employee.
+Joins from the timesheets carry no broadcast hint, since the current roster grows with
+the data; they are salted joins, so an employee holding a large share of the
+timesheets (one shared account holds about a tenth) is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowaudit.functions.columns import iso_date
+from rowaudit.operators.joins import HOT_KEY_ROWS, hot_keys, salted_join
 
 ROSTER_COLUMNS = ("employee_name", "home_campus", "department", "supervisor_id", "standard_rate", "end_date")
 
@@ -37,11 +38,11 @@ def dates_out_of_order(roster: DataFrame, start: str = "hire_date", end: str = "
             .select(*keep, start, end, F.datediff(F.col(end), F.col(start)).cast("long").alias("days_variance")))
 
 
-def after_end_date(ts: DataFrame, current: DataFrame) -> DataFrame:
+def after_end_date(ts: DataFrame, current: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Timesheets whose pay period (a valid ISO date) ends after the employee's end date."""
     ended = current.where(F.col("end_date").isNotNull()).select(F.col("employee_id").alias("__emp"), "end_date")
-    return (ts.where(F.col("employee_id").isNotNull())
-            .join(ended, F.col("employee_id") == F.col("__emp"))
+    rows = ts.where(F.col("employee_id").isNotNull())
+    return (salted_join(rows, ended, "employee_id", "__emp", "inner", hot_keys(rows, "employee_id", hot_rows))
             .where(iso_date("pay_period_end") > F.col("end_date"))
             .select("row_id", "employee_id", "pay_period_end", "end_date"))
 
@@ -53,15 +54,15 @@ def nfc(s: pd.Series) -> pd.Series:
 
 
 def name_mismatches(ts: DataFrame, current: DataFrame, sheet: str = "employee_name",
-                    roster: str = "employee_name") -> DataFrame:
+                    roster: str = "employee_name", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Timesheets whose name, space-trimmed and NFC-normalised, differs from the current roster name.
 
     Only rows whose trimmed names already differ byte-wise reach the vectorised
     normaliser, so the Python step touches a small share of the rows.
     """
     names = current.select(F.col("employee_id").alias("__emp"), F.col(roster).alias("roster_name"))
-    joined = (ts.where(F.col("employee_id").isNotNull() & F.col(sheet).isNotNull())
-              .join(names, F.col("employee_id") == F.col("__emp"))
+    rows = ts.where(F.col("employee_id").isNotNull() & F.col(sheet).isNotNull())
+    joined = (salted_join(rows, names, "employee_id", "__emp", "inner", hot_keys(rows, "employee_id", hot_rows))
               .where(F.col("roster_name").isNotNull()))
     a, b = F.trim(F.col(sheet)), F.trim(F.col("roster_name"))
     candidates = joined.where(a != b)

@@ -11,6 +11,7 @@ from rowaudit import preset
 from rowaudit.functions import rules
 from rowaudit.functions.columns import present_double
 from rowaudit.operators import checks, dedup, graph, profile, roster
+from rowaudit.operators.joins import HOT_KEY_ROWS
 from rowaudit.sources.storage import output_dir, write_table
 from rowaudit.sources.tables import EMPLOYEES, TIMESHEETS, VALID_CAMPUSES, read_table
 
@@ -72,7 +73,8 @@ def timesheet_after_termination(spark: SparkSession, tables_dir: str) -> DataFra
 def orphan_employee_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Timesheets whose non-NULL employee_id is not on the roster (exact match)."""
     return checks.orphan_keys(_ts(spark, tables_dir), _roster(spark, tables_dir), "employee_id",
-                              "employee_id", keep=["row_id", "record_id"], max_broadcast_rows=None)
+                              "employee_id", keep=["row_id", "record_id"], max_broadcast_rows=None,
+                              hot_rows=HOT_KEY_ROWS)
 
 
 def roster_name_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
