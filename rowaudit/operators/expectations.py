@@ -264,7 +264,7 @@ def _value_columns(df: DataFrame, column: str) -> tuple[Column, Column]:
     if isinstance(dt, T.BooleanType):
         return c.cast("string"), F.lit(None).cast("double")
     if isinstance(dt, T.NumericType):
-        return F.lit(None).cast("string"), c.cast("double")
+        return F.lit(None).cast("string"), present_double(c)
     return c.cast("string"), F.lit(None).cast("double")
 
 

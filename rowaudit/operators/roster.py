@@ -68,3 +68,17 @@ def name_mismatches(ts: DataFrame, current: DataFrame, sheet: str = "employee_na
     candidates = joined.where(a != b)
     return (candidates.where(nfc(F.trim(F.col(sheet))) != nfc(F.trim(F.col("roster_name"))))
             .select("row_id", "employee_id", F.col(sheet).alias("sheet_name"), "roster_name"))
+
+
+def rate_differences(ts: DataFrame, current: DataFrame, tolerance: float = 0.01,
+                     hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Timesheets whose present hourly rate differs from the employee's current contracted
+    rate by more than ``tolerance``, with the signed difference."""
+    rates = current.where(F.col("standard_rate").isNotNull()).select(
+        F.col("employee_id").alias("__emp"), "standard_rate")
+    rows = ts.where(F.col("employee_id").isNotNull() & F.col("hourly_rate").isNotNull()
+                    & ~F.isnan("hourly_rate"))
+    diff = F.col("hourly_rate") - F.col("standard_rate")
+    return (salted_join(rows, rates, "employee_id", "__emp", "inner", hot_keys(rows, "employee_id", hot_rows))
+            .where(F.abs(diff) > F.lit(tolerance))
+            .select("row_id", "employee_id", "hourly_rate", "standard_rate", diff.alias("rate_difference")))

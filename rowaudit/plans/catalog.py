@@ -94,4 +94,6 @@ QUERIES: dict[str, Query] = {
     "streaming_late_loads": streaming.streaming_late_loads,
     "duplicate_clusters": records.duplicate_clusters,
     "rejection_risk_model": records.rejection_risk_model,
+    "rate_off_roster": records.rate_off_roster,
+    "defect_rates_by_upload": checks.defect_rates_by_upload,
 }

@@ -6,12 +6,16 @@ DataFrame with the report's columns.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowaudit import preset
 from rowaudit.functions import rules
+from rowaudit.functions.columns import iso_date
 from rowaudit.operators import summaries
+from rowaudit.sources.storage import output_dir, write_table
 from rowaudit.sources.tables import TIMESHEETS, VALID_CAMPUSES, read_table
 
 
@@ -111,10 +115,17 @@ def clean_timesheets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_blockers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows held back by a stop-ship rule, with the rules they fail."""
+    """Rows held back by a stop-ship rule, with the rules they fail.
+
+    Writes the quarantined rows with their reasons and the released rows unchanged; the
+    two outputs together hold every input row once.
+    """
     ts = read_table(spark, tables_dir, TIMESHEETS)
-    return (summaries.with_blockers(ts).where(F.size("blockers") > 0)
-            .select("row_id", "record_id", "blockers"))
+    out = output_dir(spark, "quarantine")
+    marked = summaries.with_blockers(ts)
+    held = write_table(marked.where(F.size("blockers") > 0), os.path.join(out, "quarantined"))
+    write_table(marked.where(F.size("blockers") == 0).drop("blockers"), os.path.join(out, "released"))
+    return held.select("row_id", "record_id", "blockers")
 
 
 def defect_rates_by_campus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +143,13 @@ def defect_rates_by_supervisor(spark: SparkSession, tables_dir: str) -> DataFram
 
 def defect_trend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pay-period month (NULL when the date is not valid ISO) and check: failure rates."""
-    from rowaudit.functions.columns import iso_date
     ts, campuses = _inputs(spark, tables_dir)
     month = F.when(iso_date("pay_period_end").isNotNull(), F.substring("pay_period_end", 1, 7))
     return summaries.rates_by(summaries.with_check_failures(ts, campuses), month, "month")
+
+
+def defect_rates_by_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load batch (upload_id) and check: rows, failing rows and failing percentage, to send
+    a bad batch back as a whole."""
+    ts, campuses = _inputs(spark, tables_dir)
+    return summaries.rates_by(summaries.with_check_failures(ts, campuses), F.col("upload_id"), "upload_id")

@@ -82,6 +82,12 @@ def roster_name_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return roster.name_mismatches(_ts(spark, tables_dir), roster.current_versions(_roster(spark, tables_dir)))
 
 
+def rate_off_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timesheets whose hourly rate differs from the employee's current contracted rate by
+    more than 0.01."""
+    return roster.rate_differences(_ts(spark, tables_dir), roster.current_versions(_roster(spark, tables_dir)))
+
+
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULLs, NaNs, blanks, distinct values and range of each content column."""
     return profile.column_profile(_ts(spark, tables_dir), preset.TIMESHEET_COLUMNS)

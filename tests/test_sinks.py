@@ -73,3 +73,15 @@ def test_sql_audit_counts_equal_stored_outputs(spark):
     root = os.path.join(output_dir(spark, "sql_audit"), "checks")
     for name, n in counts.items():
         assert spark.read.parquet(os.path.join(root, name)).count() == n
+
+
+def test_quarantine_splits_every_row_once(spark):
+    from rowaudit.plans import checks
+    held = checks.quarantine_blockers(spark, ODD)
+    out = output_dir(spark, "quarantine")
+    released = spark.read.parquet(os.path.join(out, "released"))
+    source = spark.read.parquet(f"{ODD}/timesheets.parquet")
+    assert held.count() + released.count() == source.count()
+    assert released.schema == source.schema
+    both = held.select("row_id").unionByName(released.select("row_id"))
+    assert both.distinct().count() == source.select("row_id").distinct().count()
