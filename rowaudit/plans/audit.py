@@ -16,7 +16,7 @@ from rowaudit import preset
 from rowaudit.operators import expectations as ex
 from rowaudit.operators import summaries
 from rowaudit.plans.expectations import load_rules, result_documents, suite_tables
-from rowaudit.sources.sinks import lookup_values, write_csv
+from rowaudit.sources.sinks import lookup_values, write_csv, write_documents
 from rowaudit.sources.storage import output_dir, write_table
 from rowaudit.sources.tables import TIMESHEETS, VALID_CAMPUSES, read_table
 
@@ -63,7 +63,7 @@ def full_audit_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_table(ex.summary(verdict_rows), os.path.join(out, "expectation_summary"))
     ts_rules = [e for e in rules if e.table_name == TIMESHEETS]
     sample_rows = ex.samples(ex.unexpected_rows(tables[TIMESHEETS], ts_rules)) if ts_rules else None
-    write_table(result_documents(verdict_rows, sample_rows, rules), os.path.join(out, "documents"))
+    write_documents(result_documents(verdict_rows, sample_rows, rules), os.path.join(out, "documents"))
     return ranked
 
 

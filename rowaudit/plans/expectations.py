@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rowaudit import preset
 from rowaudit.operators import expectations as ex
+from rowaudit.sources.sinks import write_documents
 from rowaudit.sources.storage import output_dir, write_table
 from rowaudit.sources.tables import EMPLOYEES, EXPECTATION_SUITE, TIMESHEETS, read_table
 
@@ -122,9 +123,6 @@ def result_documents(verdict_rows: DataFrame, sample_rows: DataFrame | None,
                      rules: Sequence[ex.Expectation]) -> DataFrame:
     """One JSON document per suite: verdict, row count, and per rule its configuration,
     verdict, metrics and (for timesheet suites) its samples. NULL metrics are written as null."""
-    args = {}
-    for e in rules:
-        args[(e.suite_name, e.position)] = e
     arg_expr = F.lit(None).cast(
         "struct<min_value:double,max_value:double,strict_min:boolean,strict_max:boolean,"
         "value_set:array<string>,mostly:double>")
@@ -171,8 +169,7 @@ def write_suite_results_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = load_rules(spark, tables_dir)
     sample_rows = ex.samples(_timesheet_failures(spark, tables_dir))
     docs = result_documents(verdict_rows, sample_rows, rules)
-    path = os.path.join(output_dir(spark, "suite_results"), "documents")
-    return write_table(docs, path)
+    return write_documents(docs, os.path.join(output_dir(spark, "suite_results"), "documents"))
 
 
 def expectation_audit_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,7 +187,7 @@ def expectation_audit_run(spark: SparkSession, tables_dir: str) -> DataFrame:
                                os.path.join(out, "verdicts"))
     sample_rows = ex.samples(ex.unexpected_rows(tables[TIMESHEETS],
                                                 [e for e in rules if e.table_name == TIMESHEETS]))
-    write_table(result_documents(verdict_rows, sample_rows, rules), os.path.join(out, "documents"))
+    write_documents(result_documents(verdict_rows, sample_rows, rules), os.path.join(out, "documents"))
     flat = write_table(ex.summary(verdict_rows), os.path.join(out, "summary"))
     suite = ex.suite_verdicts(verdict_rows).select(
         "suite_name", F.col("success").alias("suite_success"), "row_count")

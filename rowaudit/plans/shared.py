@@ -9,7 +9,6 @@ event vocabulary.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowaudit.operators import checks
 from rowaudit.sources.tables import read_table

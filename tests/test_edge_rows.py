@@ -1,7 +1,6 @@
 """One clean row changed one way at a time: which checks and expectations catch it."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from rowaudit import preset
 from rowaudit.operators import expectations as ex

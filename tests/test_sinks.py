@@ -60,10 +60,10 @@ def test_stored_table_is_replaced_not_appended(spark):
 def test_result_documents_are_written(spark):
     expectations.write_suite_results_json(spark, SF)
     path = os.path.join(output_dir(spark, "suite_results"), "documents")
-    stored = spark.read.parquet(path).collect()
+    stored = spark.read.text(path).collect()
     assert {r.suite_name for r in stored} == {"timesheet_core", "roster_basics", "hours_only"}
     for r in stored:
-        doc = json.loads(r.document)
+        doc = json.loads(r.value)
         assert set(doc) == {"success", "row_count", "results"}
         assert all("metrics" in x and "mostly" in x for x in doc["results"])
 
@@ -85,3 +85,9 @@ def test_quarantine_splits_every_row_once(spark):
     assert released.schema == source.schema
     both = held.select("row_id").unionByName(released.select("row_id"))
     assert both.distinct().count() == source.select("row_id").distinct().count()
+
+
+def test_lookup_table_is_distinct_and_exact(spark):
+    from rowaudit.sources.sinks import lookup_table
+    got = sorted(r.campus for r in lookup_table(spark, "campus", ["A", "A", " A", None, "a"]).collect())
+    assert got == [" A", "A", "a"]

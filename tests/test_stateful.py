@@ -2,7 +2,6 @@
 
 import os
 import shutil
-import tempfile
 
 import pandas as pd
 import pytest
