@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowaudit.functions.columns import iso_date, present_double
+from rowaudit.operators.joins import HOT_KEY_ROWS, hot_keys, salted_join
 
 # Relative standard deviation of the cardinality sketch; estimates below the exact
 # threshold are replaced by an exact count, which is cheap at that size.
@@ -132,37 +133,42 @@ def latency_stats(df: DataFrame, group: str, start: str, end: str) -> DataFrame:
 
 
 def robust_outliers(df: DataFrame, key: str, value: str, order: str, min_rows: int = 5,
-                    threshold: float = 3.5, scale: float = 0.6745) -> DataFrame:
+                    threshold: float = 3.5, scale: float = 0.6745, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Rows far from their key's median by the modified z-score ``scale * (x - median) / MAD``.
 
-    Exact medians without gathering a key's rows in one task: values are first counted per
+    Exact medians without gathering a key's rows in one task: values are counted per
     (key, value) with a map-side-combined ``groupBy``, so a hot key contributes one row per
-    distinct value; a running count over those sorted value counts finds the middle
-    values. The same is done for the absolute deviations. An even count takes the mean of
-    the two middle values.
+    distinct value. The median is read off the running counts of that histogram, and the
+    absolute deviations form a second histogram (value counts regrouped by |value - median|)
+    whose median is the MAD. Only the final scoring touches every row, through a salted
+    join with one statistics row per key. An even count takes the mean of the two middle
+    values.
     """
     v = present_double(value)
     rows = df.where(F.col(key).isNotNull() & v.isNotNull()).select(order, key, v.alias("__x"))
-    med = exact_median(rows, key, "__x", "median")
-    eligible = med.where(F.col("__n") >= min_rows).select(key, "median")
-    dev = rows.join(eligible, key).withColumn("__ad", F.abs(F.col("__x") - F.col("median")))
-    mad = exact_median(dev, key, "__ad", "mad").select(key, "mad")
-    scored = (dev.join(mad, key).where(F.col("mad") > 0)
+    hist = rows.groupBy(key, "__x").agg(F.count(F.lit(1)).alias("__w"))
+    med = weighted_median(hist, key, "__x", "__w", "median").where(F.col("__n") >= min_rows).drop("__n")
+    dev = (hist.join(med, key).groupBy(key, F.abs(F.col("__x") - F.col("median")).alias("__ad"))
+           .agg(F.sum("__w").alias("__w")))
+    mad = weighted_median(dev, key, "__ad", "__w", "mad").drop("__n")
+    stats = med.join(mad, key).where(F.col("mad") > 0).withColumnRenamed(key, "__k")
+    scored = (salted_join(rows, stats, key, "__k", "inner", hot_keys(rows, key, hot_rows))
               .withColumn("score", F.lit(scale) * (F.col("__x") - F.col("median")) / F.col("mad")))
     return scored.where(F.abs("score") > threshold).select(
         order, key, F.col("__x").alias(value), F.col("median").alias("median_hours"), "score")
 
 
-def exact_median(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """(key, median, __n) per key, from counts of distinct values (see ``robust_outliers``)."""
-    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("__c"))
+def weighted_median(hist: DataFrame, key: str, value: str, weight: str, name: str) -> DataFrame:
+    """``(key, name, __n)``: the exact median of each key's values given as (value, weight)
+    pairs, and the total weight ``__n``. The window over a key holds one row per distinct
+    value, not one per original row."""
     w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("__upto", F.sum("__c").over(w)).withColumn(
-        "__n", F.sum("__c").over(Window.partitionBy(key)))
+    cum = hist.withColumn("__upto", F.sum(weight).over(w)).withColumn(
+        "__n", F.sum(weight).over(Window.partitionBy(key)))
     # 1-based ranks of the two middle values; equal for an odd count.
     lo = F.floor((F.col("__n") + 1) / 2)
     hi = F.floor(F.col("__n") / 2) + 1
-    start = F.col("__upto") - F.col("__c") + 1
+    start = F.col("__upto") - F.col(weight) + 1
     cum = cum.withColumns({
         "__has_lo": (start <= lo) & (F.col("__upto") >= lo),
         "__has_hi": (start <= hi) & (F.col("__upto") >= hi),

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowaudit import preset
+from rowaudit.operators.joins import HOT_KEY_ROWS, hot_keys, salted_join
 
 # One CSV field after its comma: a quoted field (quotes doubled inside) or a run of
 # non-comma characters. The line is split with a comma put in front of it, so every
@@ -78,11 +79,12 @@ def malformed_number(text: Column) -> Column:
     return (text != F.lit("")) & ~text.rlike(DECIMAL_NUMBER)
 
 
-def parse(lines: DataFrame) -> DataFrame:
+def parse(lines: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every non-empty data line with its file's verdict and its 13 fields as text.
 
     Columns: upload_id, line_no, received_at, the 13 timesheet fields, ``reason``
-    (NULL when the file loads) and ``detail``.
+    (NULL when the file loads) and ``detail``. Lines meet their file's header and verdict
+    through salted joins, so one very large file is spread over many tasks.
     """
     uniq = distinct_lines(lines)
     headers = _headers(uniq)
@@ -90,7 +92,7 @@ def parse(lines: DataFrame) -> DataFrame:
             .withColumn("__clean", without_cr(F.col("line")))
             .where(F.col("__clean") != F.lit(""))
             .withColumn("__fields", split_fields(F.col("__clean"))))
-    joined = data.join(headers, F.col("upload_id") == F.col("__hid"), "left")
+    joined = salted_join(data, headers, "upload_id", "__hid", "left", hot_keys(data, "upload_id", hot_rows))
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
     bound = {c: _bound(header, F.col("__fields"), c) for c in REQUIRED}
     wide = joined.select("upload_id", "line_no", "received_at", header.alias("header"),
@@ -100,8 +102,9 @@ def parse(lines: DataFrame) -> DataFrame:
     first_bad_value = F.coalesce(*[F.when(b, F.col(c)) for b, c in zip(bad_num, NUMERIC)])
     wide = wide.withColumns({"__bad_num": bad_num[0] | bad_num[1] | bad_num[2],
                              "__bad_value": first_bad_value})
-    verdicts = file_verdicts(wide)
-    return wide.join(verdicts, "upload_id", "left").drop("__bad_count", "__bad_num", "__bad_value")
+    verdicts = file_verdicts(wide).withColumnRenamed("upload_id", "__vid")
+    return (salted_join(wide, verdicts, "upload_id", "__vid", "left", hot_keys(wide, "upload_id", hot_rows))
+            .drop("__vid", "__bad_count", "__bad_num", "__bad_value"))
 
 
 def file_verdicts(wide: DataFrame) -> DataFrame:

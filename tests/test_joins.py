@@ -39,3 +39,20 @@ def test_hot_key_rows_spread_over_salts(spark):
     assert joined.where(F.col("v") == 2).count() == 1
     anti = salted_join(big, small, "k", "sk", "left_anti", hot_keys(big, "k", hot_rows=1000), salts=8)
     assert anti.count() == 4000 - 3600 - 1 + 400
+
+
+def test_parse_with_every_file_hot(spark):
+    from rowaudit.sources import upload_csv
+    lines = read_table(spark, SF, "upload_lines")
+    a = upload_csv.typed(upload_csv.parse(lines))
+    b = upload_csv.typed(upload_csv.parse(lines, hot_rows=10))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_outliers_with_every_employee_hot(spark):
+    from rowaudit.operators import profile
+    ts = read_table(spark, SF, "timesheets")
+    a = profile.robust_outliers(ts, "employee_id", "hours_worked", "row_id")
+    b = profile.robust_outliers(ts, "employee_id", "hours_worked", "row_id", hot_rows=5)
+    assert a.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
