@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,12 +60,12 @@ def training_rows(features: DataFrame) -> DataFrame:
 
 
 def fit(train: DataFrame, reg: float = 0.01) -> PipelineModel:
-    """Standardise the features and fit a regularised logistic regression."""
+    """Fit a regularised logistic regression; it standardises the features internally."""
     names = feature_names(train)
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=names, outputCol="__raw"),
-        StandardScaler(inputCol="__raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=25),
+        VectorAssembler(inputCols=names, outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=25,
+                           standardization=True),
     ])
     return pipeline.fit(train)
 

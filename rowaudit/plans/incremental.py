@@ -115,7 +115,7 @@ def per_file_check_counts(rows: DataFrame, campuses: DataFrame) -> DataFrame:
 
 
 def validate_files_resumably(spark: SparkSession, lines: DataFrame, campuses: DataFrame, state: str,
-                             files_per_batch: int = 100, max_batches: int | None = None) -> DataFrame:
+                             files_per_batch: int = 250, max_batches: int | None = None) -> DataFrame:
     """Validate accepted upload files in arrival order, appending each batch of files'
     counts to a log at ``state``/log; a restart resumes after the last logged file.
 

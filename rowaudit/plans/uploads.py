@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,9 +68,11 @@ def timesheet_upload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     the manifest reconciliation and the row counts next to them. A rerun replaces them."""
     lines = _lines(spark, tables_dir)
     out = output_dir(spark, "upload_ingest")
-    parsed = upload_csv.parse(lines)
+    # Parsed lines feed both the loaded table and the refusals; keep them for the second use.
+    parsed = upload_csv.parse(lines).persist(StorageLevel.MEMORY_AND_DISK)
     loaded = write_table(upload_csv.typed(parsed, keep=["received_at"]), os.path.join(out, "timesheets"))
     write_table(upload_csv.rejections(lines, parsed), os.path.join(out, "rejections"))
+    parsed.unpersist()
     write_table(upload_csv.reconciliation(read_table(spark, tables_dir, UPLOADS), lines),
                 os.path.join(out, "reconciliation"))
     write_table(table_counts({"loaded_timesheets": loaded, UPLOAD_LINES: lines}), os.path.join(out, "load_audit"))

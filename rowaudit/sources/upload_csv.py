@@ -87,12 +87,13 @@ def parse(lines: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     through salted joins, so one very large file is spread over many tasks.
     """
     uniq = distinct_lines(lines)
+    hot = hot_keys(uniq, "upload_id", hot_rows)
     headers = _headers(uniq)
     data = (uniq.where(F.col("line_no") > 0)
             .withColumn("__clean", without_cr(F.col("line")))
             .where(F.col("__clean") != F.lit(""))
             .withColumn("__fields", split_fields(F.col("__clean"))))
-    joined = salted_join(data, headers, "upload_id", "__hid", "left", hot_keys(data, "upload_id", hot_rows))
+    joined = salted_join(data, headers, "upload_id", "__hid", "left", hot)
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
     bound = {c: _bound(header, F.col("__fields"), c) for c in REQUIRED}
     wide = joined.select("upload_id", "line_no", "received_at", header.alias("header"),
@@ -103,7 +104,7 @@ def parse(lines: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     wide = wide.withColumns({"__bad_num": bad_num[0] | bad_num[1] | bad_num[2],
                              "__bad_value": first_bad_value})
     verdicts = file_verdicts(wide).withColumnRenamed("upload_id", "__vid")
-    return (salted_join(wide, verdicts, "upload_id", "__vid", "left", hot_keys(wide, "upload_id", hot_rows))
+    return (salted_join(wide, verdicts, "upload_id", "__vid", "left", hot)
             .drop("__vid", "__bad_count", "__bad_num", "__bad_value"))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,12 +55,13 @@ def ingest_uploads(spark: SparkSession, source: str, schema: T.StructType, state
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        parsed = upload_csv.parse(batch)
+        parsed = upload_csv.parse(batch).persist(StorageLevel.MEMORY_AND_DISK)
         rows = upload_csv.typed(parsed, keep=["received_at"]).select(*INGEST_COLUMNS)
         earlier = read_batches(session, loaded_root, INGEST_SCHEMA, before=batch_id)
         fresh = rows.join(earlier.select("upload_id", "line_no"), ["upload_id", "line_no"], "left_anti")
         write_batch(fresh, loaded_root, batch_id)
         write_batch(upload_csv.rejections(batch, parsed), refused_root, batch_id)
+        parsed.unpersist()
 
     run_available(file_stream(spark, source, schema, files_per_batch, name_glob), process, os.path.join(state, "checkpoint"))
     return read_batches(spark, loaded_root, INGEST_SCHEMA)
