@@ -14,6 +14,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from rowaudit.plans.catalog import QUERIES
+from rowaudit.sources.storage import write_table
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -33,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"rowaudit-{args.name}").getOrCreate()
     result = QUERIES[args.name](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        write_table(result, args.out)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.out and not args.show:

@@ -81,6 +81,7 @@ def upsert(spark: SparkSession, store: str, seed: DataFrame, incoming: DataFrame
     if touched:
         current = spark.read.parquet(store).where(F.col("key_bucket").isin(touched))
         merged = newest_versions(current.unionByName(incoming.select(*current.columns))).checkpoint()
+        files.ensure_replaceable(spark, store)
         (merged.repartition("key_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("key_bucket").parquet(store))
     return spark.read.parquet(store)
@@ -146,8 +147,7 @@ def validate_files_resumably(spark: SparkSession, lines: DataFrame, campuses: Da
             break
         ids = [r["upload_id"] for r in batch_files]
         name = f"batch={len(done_batches):06d}"
-        (staged.where(F.col("upload_id").isin(ids)).drop("__t")
-         .write.mode("overwrite").parquet(os.path.join(log, name)))
+        write_table(staged.where(F.col("upload_id").isin(ids)).drop("__t"), os.path.join(log, name))
         done_batches.append(name)
         last = (batch_files[-1]["__t"], batch_files[-1]["upload_id"])
         runs += 1

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowaudit.functions.columns import present_double
+from rowaudit.sources import files
 from rowaudit.sources.upload_csv import DECIMAL_NUMBER
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
@@ -21,8 +22,11 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhit
 
 
 def write_csv_table(df: DataFrame, columns: Sequence[str], path: str) -> None:
-    """Write ``columns`` in that order as headered CSV part files, replacing ``path``."""
+    """Write ``columns`` in that order as headered CSV part files, replacing ``path`` if this
+    library wrote it."""
+    files.ensure_replaceable(df.sparkSession, path)
     df.select(*columns).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    files.mark_owned(df.sparkSession, path)
 
 
 def read_csv_table(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = False) -> DataFrame:

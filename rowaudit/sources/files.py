@@ -32,6 +32,28 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+# Written next to every folder this library writes; only such folders are ever replaced.
+OWNER_MARKER = "_ROWAUDIT"
+
+
+def ensure_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless ``path`` is absent, was written by this library (it carries the marker), or
+    holds nothing but hidden entries, as an aborted earlier write leaves it."""
+    if not exists(spark, path) or exists(spark, os.path.join(path, OWNER_MARKER)):
+        return
+    fs, p = _fs_path(spark, path)
+    visible = [s.getPath().getName() for s in fs.listStatus(p)
+               if not s.getPath().getName().startswith(("_", "."))]
+    if visible:
+        raise RuntimeError(f"refusing to replace {path}: it was not written by rowaudit")
+
+
+def mark_owned(spark: SparkSession, path: str) -> None:
+    """Leave the ownership marker in a folder this library has just written."""
+    fs, p = _fs_path(spark, os.path.join(path, OWNER_MARKER))
+    fs.create(p, True).close()
+
+
 def run_key(tables_dir: str) -> str:
     """A short stable name for one input folder, so state of different inputs never mixes."""
     return hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]

@@ -13,6 +13,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowaudit.sources import files
+
 OUTPUT_DIR_CONF = "spark.rowaudit.outputDir"
 
 
@@ -45,9 +47,13 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 
     Spark writes every file of the new table before committing it, so a failed or repeated
     run leaves exactly one copy. The read-back cuts the lineage: later stages scan the files.
+    A folder is only replaced if this library wrote it (see ``files.ensure_replaceable``).
     """
+    spark = df.sparkSession
+    files.ensure_replaceable(spark, path)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    files.mark_owned(spark, path)
+    return spark.read.parquet(path)

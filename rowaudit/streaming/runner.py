@@ -43,8 +43,11 @@ def batch_path(root: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Replace this batch's folder under ``root`` with ``df``."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    """Replace this batch's folder under ``root`` with ``df`` (a replayed batch rewrites it)."""
+    path = batch_path(root, batch_id)
+    files.ensure_replaceable(df.sparkSession, path)
+    df.write.mode("overwrite").parquet(path)
+    files.mark_owned(df.sparkSession, path)
 
 
 def committed_batches(spark: SparkSession, root: str, before: int | None = None) -> list[str]:

@@ -91,3 +91,22 @@ def test_lookup_table_is_distinct_and_exact(spark):
     from rowaudit.sources.sinks import lookup_table
     got = sorted(r.campus for r in lookup_table(spark, "campus", ["A", "A", " A", None, "a"]).collect())
     assert got == [" A", "A", "a"]
+
+
+def test_foreign_folders_are_never_replaced(spark, scratch):
+    import pytest as _pytest
+    from rowaudit.sources.storage import write_table
+    foreign = os.path.join(scratch, "not_ours")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "keep.txt"), "w") as fh:
+        fh.write("data someone else owns")  # made up for the test
+    df = spark.range(3)
+    with _pytest.raises(RuntimeError, match="not written by rowaudit"):
+        write_table(df, foreign)
+    assert os.path.exists(os.path.join(foreign, "keep.txt"))
+    ours = os.path.join(scratch, "ours")
+    write_table(df, ours)
+    assert write_table(spark.range(5), ours).count() == 5
+    aborted = os.path.join(scratch, "aborted")
+    os.makedirs(os.path.join(aborted, "_temporary"))
+    assert write_table(df, aborted).count() == 3
