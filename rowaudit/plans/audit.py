@@ -17,7 +17,7 @@ from rowaudit.operators import expectations as ex
 from rowaudit.operators import summaries
 from rowaudit.plans.expectations import load_rules, result_documents, suite_tables
 from rowaudit.sources.sinks import lookup_values, write_csv, write_documents
-from rowaudit.sources.storage import output_dir, write_table
+from rowaudit.sources.storage import output_dir, write_table, write_tables
 from rowaudit.sources.tables import TIMESHEETS, VALID_CAMPUSES, read_table
 
 
@@ -28,8 +28,8 @@ def run_checks(ts: DataFrame, campuses: DataFrame, out: str) -> DataFrame:
     Returns ``(check_no, check_name, title, failing_rows)`` counted from the stored tables,
     so the report always agrees with what was written.
     """
-    stored = {c.name: write_table(c.rows(ts, campuses), os.path.join(out, "checks", c.name))
-              for c in preset.CHECKS}
+    tables = write_tables([(c.rows(ts, campuses), os.path.join(out, "checks", c.name)) for c in preset.CHECKS])
+    stored = {c.name: t for c, t in zip(preset.CHECKS, tables)}
     counts = write_table(summaries.check_counts_from_rows(stored), os.path.join(out, "check_counts"))
     write_table(summaries.digest(stored, counts), os.path.join(out, "findings_digest"))
     titles = F.element_at(F.array(*[F.lit(t) for t in preset.CHECK_TITLES]), F.col("check_no"))
@@ -47,22 +47,24 @@ def sql_audit_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def full_audit_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scheduled run: checks, every suite, summaries and result documents; returns the ranked
-    defect chart data."""
+    defect chart data. Independent outputs are written side by side."""
     ts = read_table(spark, tables_dir, TIMESHEETS)
     campuses = read_table(spark, tables_dir, VALID_CAMPUSES)
     out = output_dir(spark, "full_audit")
-    counts = write_table(run_checks(ts, campuses, out), os.path.join(out, "rollup"))
-    ranked = write_table(summaries.ranked_defects(counts.select("check_no", "check_name", "failing_rows"))
-                         .select("rank", "check_name", "title", "failing_rows"),
-                         os.path.join(out, "ranked_defects"))
     rules = load_rules(spark, tables_dir)
     tables = suite_tables(spark, tables_dir)
-    verdict_rows = write_table(ex.verdicts(ex.metrics(ex.raw_counts(rules, tables)), rules),
-                               os.path.join(out, "verdicts"))
-    write_table(ex.suite_verdicts(verdict_rows), os.path.join(out, "suite_verdicts"))
-    write_table(ex.summary(verdict_rows), os.path.join(out, "expectation_summary"))
+    counts = run_checks(ts, campuses, out)
+    ranked_rows = summaries.ranked_defects(counts.select("check_no", "check_name", "failing_rows")).select(
+        "rank", "check_name", "title", "failing_rows")
+    verdict_rows = ex.verdicts(ex.metrics(ex.raw_counts(rules, tables)), rules)
+    _, ranked, verdict_rows = write_tables([
+        (counts, os.path.join(out, "rollup")),
+        (ranked_rows, os.path.join(out, "ranked_defects")),
+        (verdict_rows, os.path.join(out, "verdicts"))])
     ts_rules = [e for e in rules if e.table_name == TIMESHEETS]
     sample_rows = ex.samples(ex.unexpected_rows(tables[TIMESHEETS], ts_rules)) if ts_rules else None
+    write_tables([(ex.suite_verdicts(verdict_rows), os.path.join(out, "suite_verdicts")),
+                  (ex.summary(verdict_rows), os.path.join(out, "expectation_summary"))])
     write_documents(result_documents(verdict_rows, sample_rows, rules), os.path.join(out, "documents"))
     return ranked
 

@@ -57,3 +57,16 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     writer.parquet(path)
     files.mark_owned(spark, path)
     return spark.read.parquet(path)
+
+
+def write_tables(items: list[tuple[DataFrame, str]], parallel: int = 4) -> list[DataFrame]:
+    """Write independent tables with ``write_table``, submitting up to ``parallel`` Spark jobs
+    at once from driver threads, and return the stored copies in the same order.
+
+    Each job is distributed as usual; running them side by side keeps the cluster busy when
+    single jobs are small.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(write_table, df, path) for df, path in items]
+        return [f.result() for f in futures]
