@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowaudit.sources import upload_csv
-from rowaudit.sources.storage import output_dir, write_table
+from rowaudit.sources.storage import output_dir, write_table, write_tables
 from rowaudit.sources.tables import AUDIT_TABLES, UPLOAD_LINES, UPLOADS, read_table
 
 
@@ -70,10 +70,11 @@ def timesheet_upload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = output_dir(spark, "upload_ingest")
     # Parsed lines feed both the loaded table and the refusals; keep them for the second use.
     parsed = upload_csv.parse(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    loaded = write_table(upload_csv.typed(parsed, keep=["received_at"]), os.path.join(out, "timesheets"))
-    write_table(upload_csv.rejections(lines, parsed), os.path.join(out, "rejections"))
+    loaded, _, _ = write_tables([
+        (upload_csv.typed(parsed, keep=["received_at"]), os.path.join(out, "timesheets")),
+        (upload_csv.rejections(lines, parsed), os.path.join(out, "rejections")),
+        (upload_csv.reconciliation(read_table(spark, tables_dir, UPLOADS), lines),
+         os.path.join(out, "reconciliation"))])
     parsed.unpersist()
-    write_table(upload_csv.reconciliation(read_table(spark, tables_dir, UPLOADS), lines),
-                os.path.join(out, "reconciliation"))
     write_table(table_counts({"loaded_timesheets": loaded, UPLOAD_LINES: lines}), os.path.join(out, "load_audit"))
     return loaded
