@@ -165,3 +165,42 @@ def test_check_monitor_and_late_loads_match_batch(spark, scratch):
     side = [d for d in os.listdir(os.path.join(scratch, "l", "late_rows")) if d.startswith("batch=")]
     late_rows = spark.read.parquet(os.path.join(scratch, "l", "late_rows")).count()
     assert side and late_rows == late_total[1]
+
+
+def test_late_loads_per_day_match_pandas(spark, scratch):
+    ts = read_table(spark, ODD, "timesheets")
+    landing = os.path.join(scratch, "late")
+    _landing(spark, ts, landing, [ts])
+    got = {r.event_day: (r.on_time_rows, r.late_rows) for r in streaming.account_late_loads(
+        spark, landing, ts.schema, os.path.join(scratch, "state"), name_glob="part*.parquet").collect()}
+    pdf = pd.read_parquet(f"{ODD}/timesheets.parquet")
+    ok = pdf.submitted_date.fillna("").str.match(r"^\d{4}-\d{2}-\d{2}$")
+    day = pd.to_datetime(pdf.submitted_date.where(ok), format="%Y-%m-%d", errors="coerce")
+    pdf = pdf.assign(day=day).dropna(subset=["day"])
+    start = pdf.day.dt.tz_localize("UTC") + pd.Timedelta(days=8)
+    pdf = pdf.assign(late=pdf.loaded_at >= start)
+    want = {d.date(): (int((~g.late).sum()), int(g.late.sum())) for d, g in pdf.groupby("day")}
+    assert got == want
+
+
+def test_check_monitor_per_day_matches_batch(spark, scratch):
+    from rowaudit.functions.columns import utc_date
+    from rowaudit.operators import summaries
+    from rowaudit import preset
+    ts = read_table(spark, ODD, "timesheets")
+    campuses = read_table(spark, ODD, "valid_campuses")
+    cut = ts.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY row_id)")).first()[0]
+    landing = os.path.join(scratch, "mon")
+    _landing(spark, ts, landing, [ts.where(F.col("row_id") <= cut), ts.where(F.col("row_id") > cut)])
+    got = {(r.load_day, r.check_name): r.failing_rows for r in streaming.monitor_checks(
+        spark, landing, ts.schema, campuses, os.path.join(scratch, "state"), name_glob="part*.parquet").collect()}
+    flags = summaries.with_check_failures(ts, campuses)
+    first = ts.where(F.col("record_id").isNotNull()).groupBy("record_id").agg(F.min("row_id").alias("first"))
+    flags = flags.join(first, "record_id", "left").withColumn(
+        "fails_duplicate_record_id", F.coalesce(F.col("row_id") > F.col("first"), F.lit(False)))
+    want = {}
+    for name in preset.CHECK_NAMES:
+        for r in (flags.where(F.col(summaries.fail_column(name))).groupBy(utc_date("loaded_at").alias("d"))
+                  .count().collect()):
+            want[(r.d, name)] = r["count"]
+    assert got == want
