@@ -32,7 +32,10 @@ REFUSED_SCHEMA = T.StructType([T.StructField("upload_id", T.LongType()), T.Struc
                                T.StructField("detail", T.StringType())])
 COUNT_SCHEMA = T.StructType([T.StructField("load_day", T.DateType()), T.StructField("check_name", T.StringType()),
                              T.StructField("failing_rows", T.LongType())])
-KEY_SCHEMA = T.StructType([T.StructField("record_id", T.StringType()), T.StructField("first_row_id", T.LongType())])
+KEY_SCHEMA = T.StructType([T.StructField("record_id", T.StringType()), T.StructField("first_row_id", T.LongType()),
+                           T.StructField("key_bucket", T.IntegerType())])
+# First-seen keys are stored by hash bucket, so a micro-batch reads only its keys' buckets.
+KEY_BUCKETS = 256
 LATE_COUNT_SCHEMA = T.StructType([T.StructField("event_day", T.DateType()),
                                   T.StructField("on_time_rows", T.LongType()),
                                   T.StructField("late_rows", T.LongType())])
@@ -81,17 +84,22 @@ def monitor_checks(spark: SparkSession, source: str, schema: T.StructType, campu
     """Running per-day failing-row counts of each check over timesheets arriving as files.
 
     A row fails the duplicate check when its record_id was seen in a row with a smaller
-    row_id; the first row_id of every key seen so far is kept as per-batch key folders.
-    Returns ``(load_day, check_name, failing_rows)`` with failing_rows > 0.
+    row_id; the first row_id of every key seen so far is kept as per-batch key folders,
+    partitioned by a hash bucket of the key, and each micro-batch reads back only the
+    buckets of its own keys. Returns ``(load_day, check_name, failing_rows)`` with
+    failing_rows > 0.
     """
     counts_root, keys_root = os.path.join(state, "counts"), os.path.join(state, "keys")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        seen = read_batches(session, keys_root, KEY_SCHEMA, before=batch_id)
+        bucket = F.pmod(F.xxhash64("record_id"), F.lit(KEY_BUCKETS)).cast("int")
         firsts = (batch.where(F.col("record_id").isNotNull()).groupBy("record_id")
-                  .agg(F.min("row_id").alias("__batch_first")))
-        keyed = firsts.join(seen, "record_id", "left").select(
+                  .agg(F.min("row_id").alias("__batch_first")).withColumn("key_bucket", bucket))
+        touched = [r[0] for r in firsts.select("key_bucket").distinct().collect()]
+        seen = (read_batches(session, keys_root, KEY_SCHEMA, before=batch_id)
+                .where(F.col("key_bucket").isin(touched)).drop("key_bucket"))
+        keyed = firsts.drop("key_bucket").join(seen, "record_id", "left").select(
             "record_id", F.least(F.col("__batch_first"), F.coalesce(F.col("first_row_id"), F.col("__batch_first")))
             .alias("__first"), F.col("first_row_id").isNull().alias("__new"), "__batch_first")
         t = preset.with_campus_flag(batch, campuses).join(
@@ -102,8 +110,8 @@ def monitor_checks(spark: SparkSession, source: str, schema: T.StructType, campu
                   .where(F.col("check_name").isNotNull())
                   .groupBy("load_day", "check_name").agg(F.count(F.lit(1)).alias("failing_rows")))
         write_batch(counts, counts_root, batch_id)
-        write_batch(keyed.where("__new").select("record_id", F.col("__batch_first").alias("first_row_id")),
-                    keys_root, batch_id)
+        new_keys = keyed.where("__new").select("record_id", F.col("__batch_first").alias("first_row_id"))
+        write_batch(new_keys.withColumn("key_bucket", bucket), keys_root, batch_id, partition_by=("key_bucket",))
 
     run_available(file_stream(spark, source, schema, files_per_batch, name_glob), process, os.path.join(state, "checkpoint"))
     return (read_batches(spark, counts_root, COUNT_SCHEMA).groupBy("load_day", "check_name")

@@ -42,11 +42,14 @@ def batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id:09d}")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Replace this batch's folder under ``root`` with ``df`` (a replayed batch rewrites it)."""
     path = batch_path(root, batch_id)
     files.ensure_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     files.mark_owned(df.sparkSession, path)
 
 
