@@ -31,18 +31,19 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str], carry: Sequenc
 def conflicting_copies(df: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
     """Keys carried by two or more rows whose content differs, with the differing columns.
 
-    NULL equals NULL and NaN equals NaN. One ``groupBy`` of the key computes the copy
-    count, the number of distinct content tuples (a single distinct aggregate, which Spark
-    pre-deduplicates per task and shuffles by the key alone) and per column the minimum,
-    maximum and NULL count, which show whether the column takes more than one value.
+    NULL equals NULL and NaN equals NaN. Distinct versions come from a first ``groupBy`` of
+    key and content; a second ``groupBy`` of the key takes per-column minimum, maximum and
+    NULL count, which shows whether a column takes more than one value. Both steps
+    aggregate partially on each task, so a key held by many rows never lands whole in one
+    task.
     """
-    aggs = [F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(F.struct(*[F.col(c) for c in content])).alias("versions")]
+    versions = (df.where(F.col(key).isNotNull()).groupBy(key, *[c for c in content if c != key])
+                .agg(F.count(F.lit(1)).alias("__rows")))
+    aggs = [F.sum("__rows").alias("copies"), F.count(F.lit(1)).alias("versions")]
     for i, c in enumerate(content):
         aggs += [F.min(c).alias(f"__min{i}"), F.max(c).alias(f"__max{i}"),
-                 F.count_if(F.col(c).isNull()).alias(f"__nul{i}")]
-    per_key = (df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
-               .where((F.col("copies") > 1) & (F.col("versions") > 1)))
+                 F.sum(F.when(F.col(c).isNull(), F.col("__rows")).otherwise(0)).alias(f"__nul{i}")]
+    per_key = versions.groupBy(key).agg(*aggs).where((F.col("copies") > 1) & (F.col("versions") > 1))
     differs = [F.when((F.col(f"__min{i}") != F.col(f"__max{i}"))
                       | ((F.col(f"__nul{i}") > 0) & (F.col(f"__nul{i}") < F.col("copies"))), F.lit(c))
                for i, c in enumerate(content)]
