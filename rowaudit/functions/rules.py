@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowaudit.functions.columns import col, days_between, iso_date, present_double
+from rowaudit.functions.columns import col, days_between, is_blank, iso_date, present_double
 
 PAY_TOLERANCE = 0.02
 
@@ -52,7 +52,7 @@ def flag(predicate: Column) -> Column:
 def fails_missing(not_null: Sequence[str], not_blank: Sequence[str]) -> Column:
     """Any of ``not_null`` is NULL/NaN, or any of ``not_blank`` is NULL or only spaces (never NULL)."""
     parts = [col(c).isNull() | F.isnan(col(c)) for c in not_null]
-    parts += [col(c).isNull() | flag(F.rtrim(col(c)) == F.lit("")) for c in not_blank]
+    parts += [col(c).isNull() | flag(is_blank(c)) for c in not_blank]
     out = parts[0]
     for p in parts[1:]:
         out = out | p

@@ -70,12 +70,10 @@ def ranked_defects(rollup: DataFrame) -> DataFrame:
 
 
 def digest_order(check_no: int) -> list[Column]:
-    """How the findings report orders each check's rows before taking the first five."""
+    """How the findings report orders a check's rows before taking the first five (the pay
+    check, ordered by its unrounded difference, is handled in ``first_rows``)."""
     if check_no == 1:
         return [F.col("occurrence_count").desc(), F.col("record_id").desc_nulls_last()]
-    if check_no == 5:
-        d = rules.pay_difference("calculated_pay", "hours_worked", "hourly_rate")
-        return [F.abs(d).desc(), F.col("row_id").asc()]
     return [F.col("row_id").asc()]
 
 

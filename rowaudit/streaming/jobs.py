@@ -28,8 +28,6 @@ INGEST_SCHEMA = T.StructType([
     T.StructField("record_id", T.StringType()), T.StructField("hours_worked", T.DoubleType()),
     T.StructField("hourly_rate", T.DoubleType()), T.StructField("calculated_pay", T.DoubleType()),
     T.StructField("received_at", T.TimestampType())])
-REFUSED_SCHEMA = T.StructType([T.StructField("upload_id", T.LongType()), T.StructField("reason", T.StringType()),
-                               T.StructField("detail", T.StringType())])
 COUNT_SCHEMA = T.StructType([T.StructField("load_day", T.DateType()), T.StructField("check_name", T.StringType()),
                              T.StructField("failing_rows", T.LongType())])
 KEY_SCHEMA = T.StructType([T.StructField("record_id", T.StringType()), T.StructField("first_row_id", T.LongType()),

@@ -72,3 +72,32 @@ def test_labels_agree_with_check_outputs(spark):
                      ("pay_reconciliation_mismatch", checks.pay_reconciliation_mismatch)]:
         flagged = labels.where(F.array_contains("failed_checks", name)).count()
         assert flagged == fn(spark, SF).count()
+
+
+def test_findings_digest_lists_first_rows(spark):
+    digest = checks.findings_digest(spark, SF).collect()
+    rollup = {r.check_name: r.failing_rows for r in checks.defect_rollup(spark, SF).collect()}
+    from rowaudit import preset
+    by_check = {}
+    for r in digest:
+        by_check.setdefault(r.check_no, []).append(r)
+    assert sorted(by_check) == list(range(1, 9))
+    for c in preset.CHECKS:
+        rows = sorted(by_check[c.no], key=lambda r: r.position or 0)
+        total = rollup[c.name]
+        assert all(r.rows_returned == total and r.truncated == (total > 5) for r in rows)
+        if total == 0:
+            assert len(rows) == 1 and rows[0].position is None and rows[0].row_json is None
+        else:
+            assert [r.position for r in rows] == list(range(1, min(5, total) + 1))
+    pay = sorted(by_check[5], key=lambda r: r.position)
+    import json
+    diffs = [abs(json.loads(r.row_json)["calculated_pay"] - json.loads(r.row_json)["hours_worked"]
+                 * json.loads(r.row_json)["hourly_rate"]) for r in pay]
+    assert diffs == sorted(diffs, reverse=True)
+    mism = checks.pay_reconciliation_mismatch(spark, SF).toPandas()
+    biggest = (mism.calculated_pay - mism.hours_worked * mism.hourly_rate).abs().max()
+    assert abs(diffs[0] - biggest) < 1e-9
+    later = sorted(by_check[2], key=lambda r: r.position)
+    assert [r.row_id for r in later] == sorted(
+        checks.missing_required_fields(spark, SF).toPandas().row_id)[:5]
