@@ -170,3 +170,17 @@ def test_per_upload_validation_matches_whole_batches(spark):
     vc = batch.record_id.dropna().value_counts()
     assert by_pos[2].unexpected_count == int(vc[vc > 1].sum())
     assert by_pos[3].unexpected_count == int(batch.hourly_rate.isna().sum())
+
+
+def test_validate_suite_rejects_unknown_column_end_to_end(spark, scratch):
+    from conftest import SF_SMALL
+    for t in ("timesheets", "employees"):
+        spark.read.parquet(f"{SF_SMALL}/{t}.parquet").write.parquet(f"{scratch}/{t}.parquet")
+    suite = spark.read.parquet(f"{SF_SMALL}/expectation_suite.parquet")
+    # Made up for the test: one extra rule naming a column that no table has.
+    bad = suite.limit(1).selectExpr("suite_name", "table_name", "99 AS position", "kind",
+                                    "'no_such_column' AS column_name", "min_value", "max_value",
+                                    "strict_min", "strict_max", "value_set", "mostly")
+    suite.unionByName(bad).write.parquet(f"{scratch}/expectation_suite.parquet")
+    with pytest.raises(ValueError, match="unknown column"):
+        q.validate_suite(spark, scratch)
