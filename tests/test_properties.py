@@ -68,3 +68,40 @@ def test_sequence_flag_matches_plain_python(spark, pairs):
     got = [r[0] for r in df.select(preset.rules.sequence_flag("submitted_date", "approved_date")).collect()]
     want = [iso(a) is not None and iso(s) is not None and iso(a) >= iso(s) for s, a in pairs]
     assert got == want
+
+
+bounds = st.sampled_from([(None, None), (0.0, None), (None, 40.0), (0.0, 40.0), (7.25, 30.0)])
+strict = st.sampled_from([None, True, False])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(number, key), min_size=0, max_size=25), bounds, strict, strict)
+def test_expectation_counts_match_plain_python(spark, raw, bound, smin, smax):
+    from rowaudit.operators import expectations as ex
+    df = spark.createDataFrame([(i, x, k) for i, (x, k) in enumerate(raw)], "row_id long, x double, k string")
+    rules = [ex.Expectation("s", "t", 1, "not_null", "x"),
+             ex.Expectation("s", "t", 2, "unique", "k"),
+             ex.Expectation("s", "t", 3, "between", "x", bound[0], bound[1], bool(smin), bool(smax)),
+             ex.Expectation("s", "t", 4, "in_set", "k", value_set=("TS-1", "TS-2"))]
+    got = {r.position: r for r in ex.metrics(ex.raw_counts(rules, {"t": df})).collect()}
+    xs = [x for x, _ in raw]
+    ks = [k for _, k in raw]
+    assert got[1].unexpected_count == sum(1 for x in xs if not present(x))
+    counts = {}
+    for k in ks:
+        if k is not None:
+            counts[k] = counts.get(k, 0) + 1
+    assert got[2].unexpected_count == sum(n for n in counts.values() if n > 1)
+    assert got[2].missing_count == sum(1 for k in ks if k is None)
+    lo, hi = bound
+
+    def outside(x):
+        return ((lo is not None and (x <= lo if smin else x < lo))
+                or (hi is not None and (x >= hi if smax else x > hi)))
+    assert got[3].missing_count == sum(1 for x in xs if not present(x))
+    assert got[3].unexpected_count == sum(1 for x in xs if present(x) and outside(x))
+    assert got[4].unexpected_count == sum(1 for k in ks if k is not None and k not in ("TS-1", "TS-2"))
+    n = len(raw)
+    evaluated = n - got[3].missing_count
+    want_pct = None if evaluated == 0 else got[3].unexpected_count / evaluated * 100
+    assert got[3].unexpected_percent == want_pct
