@@ -105,3 +105,22 @@ def test_expectation_counts_match_plain_python(spark, raw, bound, smin, smax):
     evaluated = n - got[3].missing_count
     want_pct = None if evaluated == 0 else got[3].unexpected_count / evaluated * 100
     assert got[3].unexpected_percent == want_pct
+
+
+field = st.text(alphabet=st.sampled_from(list('ab ,"x\t') + ["é"]), max_size=6)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(field, min_size=1, max_size=6), min_size=1, max_size=15))
+def test_csv_split_matches_python_csv(spark, rows):
+    import csv
+    import io
+    from rowaudit.sources import upload_csv
+    lines = []
+    for r in rows:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(r)
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = [r[0] for r in df.orderBy("i").select(upload_csv.split_fields(df.line)).collect()]
+    assert got == [next(csv.reader([line])) for line in lines]
