@@ -16,8 +16,8 @@ SLICE_BYTES = 4 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _BYTE_CODE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -81,7 +81,7 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     if not len(first):
         return np.zeros(0, np.uint64), places
     if lower:
-        data = _LOWER[data]
+        data = LOWER[data]
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODE[data] * powers(_BASE, len(data)), out=total[1:])
     hashes = (total[last] - total[first]) * powers(_INVERSE, len(data))[first]
