@@ -7,7 +7,8 @@ equal on both sides. Each set is indexed under the contents of its cheapest segm
 with contents seen in many documents come last. Bands of small sets have one shingle per
 segment; the smallest sets are one segment, indexed with its one-deletion neighbourhood.
 
-Equal sets count as one node. Candidate pairs are checked on the full shingle sets. Nothing is
+Equal sets count as one node. Candidate pairs are checked on the full shingle sets, the likeliest
+first: pairs that earlier links already connect need no check. Nothing is
 approximate but the order of segments, which changes the amount of work and not the links.
 """
 
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from llm import words
 from llm.components import components
@@ -26,11 +27,12 @@ from llm.tables import partitions_for, read, saved
 SHINGLE_WORDS = 5
 PERCENT = 75
 TINY, SMALL = 5, 127                # largest sets of one segment, and of one shingle per segment
-FILL = 1.5                          # shingles per segment in the largest sets of a band
-COMMON_LIMIT = 100_000              # entries of the table that puts common segments last
-COMMON_IN_SLICE = 3
+FILL = 0.4                          # shingles per segment in the largest sets of a band
+COMMON_LIMIT = 500_000              # entries of the table that puts common segments last
 ALL_PAIRS_UP_TO = 8
 FILTER_SLOTS = 1 << 20
+PARITY_WORDS = 16
+PARITIES = [f"p{i}" for i in range(PARITY_WORDS)]
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[tuple[int, np.ndarray]]:
@@ -73,19 +75,22 @@ def _indexed(shingles: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
 
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents to (id, size, node), and segment contents common in a slice to (null, count, contents)."""
+    """Documents to (id, size, node), and segment contents that several sets of a batch have to (null, -count, contents)."""
     for batch in batches:
-        for start, end in words.slices(batch.column(1)):
-            sizes, nodes, contents = np.zeros(end - start, np.int64), np.zeros(end - start, np.int64), {}
-            for i, own in shingle_sets(batch.column(1)[start:end]):
-                sizes[i], nodes[i] = len(own), node_of(own)
-                if nodes[i] not in contents:
-                    contents[nodes[i]] = np.concatenate([x for x, _ in _indexed(own)])
-            yield pa.record_batch([batch.column(0)[start:end], pa.array(sizes), pa.array(nodes, mask=sizes == 0)], names=["id", "n", "node"])
-            if contents:
-                value, count = np.unique(np.concatenate(list(contents.values())), return_counts=True)
-                many = count >= COMMON_IN_SLICE
-                yield pa.record_batch([pa.nulls(int(many.sum()), pa.int64()), pa.array(-count[many]), pa.array(value[many].view(np.int64))], names=["id", "n", "node"])
+        sizes, nodes, contents = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64), {}
+        for i, own in shingle_sets(batch.column(1)):
+            sizes[i], nodes[i] = len(own), node_of(own)
+            if nodes[i] not in contents:
+                contents[nodes[i]] = np.concatenate([x for x, _ in _indexed(own)])
+        yield pa.record_batch([batch.column(0), pa.array(sizes), pa.array(nodes, mask=sizes == 0)], names=["id", "n", "node"])
+        if contents:
+            every = np.concatenate(list(contents.values()))
+            contents.clear()
+            every.sort()
+            first = np.flatnonzero(np.r_[True, every[1:] != every[:-1]])
+            count = np.diff(np.r_[first, len(every)])
+            many = count > 1
+            yield pa.record_batch([pa.nulls(int(many.sum()), pa.int64()), pa.array(-count[many]), pa.array(every[first[many]].view(np.int64))], names=["id", "n", "node"])
 
 
 def _index(common):
@@ -146,9 +151,25 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts to (node, size, shingles, parities): whether each of 1,024 classes has an odd number of shingles."""
     for batch in batches:
-        rows = [(node_of(own), own.tobytes()) for _, own in shingle_sets(batch.column(0))]
-        yield pa.record_batch([pa.array([x[0] for x in rows], pa.int64()), pa.array([x[1] for x in rows], pa.binary())], names=["node", "shingles"])
+        rows, bits = [], [np.zeros((0, PARITY_WORDS), np.int64)]
+        for _, own in shingle_sets(batch.column(0)):
+            odd = np.bincount((own % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+            rows.append((node_of(own), len(own), own.tobytes()))
+            bits.append(np.packbits(odd.astype(np.uint8)).view(np.int64)[None])
+        node, size, shingles = zip(*rows, strict=True) if rows else ([], [], [])
+        yield pa.record_batch([pa.array(node, pa.int64()), pa.array(size, pa.int64()), pa.array(shingles, pa.binary()), *map(pa.array, np.concatenate(bits).T)], names=["node", "size", "shingles", *PARITIES])
+
+
+def _may_link() -> Column:
+    """No more classes can differ in parity than shingles differ, which similar sets bound."""
+    differing = sum((F.bit_count(F.col(f"{p}_a").bitwiseXOR(F.col(f"{p}_b"))) for p in PARITIES), F.lit(0))
+    return differing * (100 + PERCENT) <= (F.col("size_a") + F.col("size_b")) * (100 - PERCENT)
+
+
+def _side(sets: DataFrame, side: str, *columns: str) -> DataFrame:
+    return sets.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,8 +185,39 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    one, two = (sets.select(F.col("node").alias(key), F.col("shingles").alias(f"{key}_set")) for key in ("a", "b"))
-    return pairs.join(two, "b").join(one, "a").select("a", "b", "a_set", "b_set").mapInArrow(_similar, "a long, b long")
+    brief = ["size", *PARITIES]
+    likely = pairs.join(_side(sets, "a", *brief), "a").join(_side(sets, "b", *brief), "b").where(_may_link()).select("a", "b")
+    return (likely.join(_side(sets, "b", "shingles"), "b").join(_side(sets, "a", "shingles"), "a")
+            .select("a", "b", "shingles_a", "shingles_b").mapInArrow(_similar, "a long, b long"))
+
+
+def _best_partners(pairs: DataFrame) -> DataFrame:
+    """For each node the pair with the partner it met most often."""
+    both = pairs.union(pairs.select("b", "a", "meetings"))
+    best = both.groupBy("a").agg(F.max_by("b", F.struct("meetings", "b")).alias("b"))
+    return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _with_roots(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    for side in "ab":
+        own = groups.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
+        pairs = pairs.join(own, side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
+    return pairs
+
+
+def _one_per_pair_of_groups(apart: DataFrame) -> DataFrame:
+    best = F.max_by(F.struct("a", "b"), F.struct("meetings", "a", "b")).alias("pair")
+    return apart.groupBy(F.least("root_a", "root_b"), F.greatest("root_a", "root_b")).agg(best).select("pair.*")
+
+
+def _apart_in_crowds(crowds: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of different groups that share contents indexed by many nodes and may link."""
+    crowd = crowds.join(groups, "node", "left").select("contents", "node", F.coalesce("root", "node").alias("root"))
+    split = crowd.groupBy("contents").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("contents")
+    crowd = saved(crowd.join(split, "contents", "left_semi").join(sets.drop("shingles"), "node"))
+    one, two = (crowd.select("contents", *[F.col(c).alias(f"{c}_{side}") for c in crowd.columns if c != "contents"]) for side in "ab")
+    return (one.join(two, (one["contents"] == two["contents"]) & (F.col("root_a") < F.col("root_b")) & _may_link())
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), F.lit(0).alias("meetings"), "root_a", "root_b").distinct())
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -187,25 +239,23 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     index = texts.select("text").mapInArrow(_index(shared), "contents long, node long, size int")
     met = saved(index.repartition(partitions_for(texts), "contents").mapInArrow(_meet, "a long, b long, contents long"))
 
-    pairs, crowds = met.where("contents is null").select("a", "b").distinct(), met.where("contents is not null").select("contents", F.col("a").alias("node"), F.col("b").alias("size"))
+    pairs = saved(met.where("contents is null").groupBy("a", "b").agg(F.count("*").alias("meetings")))
+    crowds = met.where("contents is not null").select("contents", F.col("a").alias("node"))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowds.select("node")).distinct()
     chosen = rows.where("id is not null").groupBy("node").agg(F.min("id").alias("id")).join(wanted, "node", "left_semi").select("id")
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_SLOTS))
     slots = chosen.select(slot("id").alias("slot")).distinct()  # at most FILTER_SLOTS rows
     sets = saved(texts.join(F.broadcast(slots), slot(texts["id"]) == slots["slot"], "left_semi").join(chosen, "id", "left_semi")
-                 .select("text").mapInArrow(_sets, "node long, shingles binary").dropDuplicates(["node"]))
+                 .select("text").mapInArrow(_sets, f"node long, size long, shingles binary, {' long, '.join(PARITIES)} long").dropDuplicates(["node"]))
 
-    links = saved(_verified(pairs, sets))
+    links = saved(_verified(_best_partners(pairs), sets))
     groups = components(links)
-    crowd = crowds.join(groups, "node", "left").select("contents", "node", "size", F.coalesce("root", "node").alias("root"))
-    split = crowd.groupBy("contents").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("contents")
-    crowd = saved(crowd.join(split, "contents", "left_semi"))
-    one, two = (crowd.select("contents", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "root")]) for side in "ab")
-    rest = (one.join(two, "contents").where(f"root_a < root_b and 100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)")
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
-    more = saved(_verified(rest, sets))
-    if more.limit(1).count():
-        groups = components(links.union(more))
+    for choose in (_one_per_pair_of_groups, lambda apart: apart.union(_apart_in_crowds(crowds, groups, sets))):
+        apart = _with_roots(pairs, groups).where("root_a != root_b").select("a", "b", "meetings", "root_a", "root_b")
+        more = saved(_verified(choose(apart).select("a", "b").distinct(), sets))
+        if more.limit(1).count():
+            links = links.union(more)
+            groups = components(links)
     labelled = rows.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = labelled.groupBy("root").agg(F.min("id").alias("component_id"))
     return labelled.join(least.where("root is not null"), "root", "left").select(
