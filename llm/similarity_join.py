@@ -75,14 +75,17 @@ def _indexed(shingles: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
 
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents to (id, size, node), and segment contents that several sets of a batch have to (null, -count, contents)."""
+    """Documents to (id, size, node) and whether each of 1,024 classes has an odd number of their shingles, and segment contents that several sets of a batch have to (null, -count, contents)."""
     for batch in batches:
         sizes, nodes, contents = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64), {}
+        odd = np.zeros((len(batch), PARITY_WORDS), np.int64)
         for i, own in shingle_sets(batch.column(1)):
             sizes[i], nodes[i] = len(own), node_of(own)
             if nodes[i] not in contents:
                 contents[nodes[i]] = np.concatenate([x for x, _ in _indexed(own)])
-        yield pa.record_batch([batch.column(0), pa.array(sizes), pa.array(nodes, mask=sizes == 0)], names=["id", "n", "node"])
+            classes = np.bincount((own % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+            odd[i] = np.packbits(classes.astype(np.uint8)).view(np.int64)
+        yield pa.record_batch([batch.column(0), pa.array(sizes), pa.array(nodes, mask=sizes == 0), *map(pa.array, odd.T)], names=["id", "n", "node", *PARITIES])
         if contents:
             every = np.concatenate(list(contents.values()))
             contents.clear()
@@ -90,7 +93,7 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = np.flatnonzero(np.r_[True, every[1:] != every[:-1]])
             count = np.diff(np.r_[first, len(every)])
             many = count > 1
-            yield pa.record_batch([pa.nulls(int(many.sum()), pa.int64()), pa.array(-count[many]), pa.array(every[first[many]].view(np.int64))], names=["id", "n", "node"])
+            yield pa.record_batch([pa.nulls(int(many.sum()), pa.int64()), pa.array(-count[many]), pa.array(every[first[many]].view(np.int64)), *[pa.nulls(int(many.sum()), pa.int64())] * PARITY_WORDS], names=["id", "n", "node", *PARITIES])
 
 
 def _index(common):
@@ -151,15 +154,9 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts to (node, size, shingles, parities): whether each of 1,024 classes has an odd number of shingles."""
     for batch in batches:
-        rows, bits = [], [np.zeros((0, PARITY_WORDS), np.int64)]
-        for _, own in shingle_sets(batch.column(0)):
-            odd = np.bincount((own % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
-            rows.append((node_of(own), len(own), own.tobytes()))
-            bits.append(np.packbits(odd.astype(np.uint8)).view(np.int64)[None])
-        node, size, shingles = zip(*rows, strict=True) if rows else ([], [], [])
-        yield pa.record_batch([pa.array(node, pa.int64()), pa.array(size, pa.int64()), pa.array(shingles, pa.binary()), *map(pa.array, np.concatenate(bits).T)], names=["node", "size", "shingles", *PARITIES])
+        rows = [(node_of(own), own.tobytes()) for _, own in shingle_sets(batch.column(0))]
+        yield pa.record_batch([pa.array([x[0] for x in rows], pa.int64()), pa.array([x[1] for x in rows], pa.binary())], names=["node", "shingles"])
 
 
 def _may_link() -> Column:
@@ -184,10 +181,18 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
+def _sets_of(pairs: DataFrame, rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, shingles) of the nodes in `pairs`, each from one text that has them."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    chosen = saved(rows.groupBy("node").agg(F.min("id").alias("id")).where("id is not null").join(wanted, "node", "left_semi").select("id"))
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_SLOTS))
+    slots = chosen.select(slot("id").alias("slot")).distinct()  # at most FILTER_SLOTS rows
+    near = texts.join(F.broadcast(slots), slot(texts["id"]) == slots["slot"], "left_semi")
+    return saved(near.join(chosen, "id", "left_semi").select("text").mapInArrow(_sets, "node long, shingles binary").dropDuplicates(["node"]))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    brief = ["size", *PARITIES]
-    likely = pairs.join(_side(sets, "a", *brief), "a").join(_side(sets, "b", *brief), "b").where(_may_link()).select("a", "b")
-    return (likely.join(_side(sets, "b", "shingles"), "b").join(_side(sets, "a", "shingles"), "a")
+    return (pairs.select("a", "b").join(_side(sets, "b", "shingles"), "b").join(_side(sets, "a", "shingles"), "a")
             .select("a", "b", "shingles_a", "shingles_b").mapInArrow(_similar, "a long, b long"))
 
 
@@ -205,19 +210,14 @@ def _with_roots(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs
 
 
-def _one_per_pair_of_groups(apart: DataFrame) -> DataFrame:
-    best = F.max_by(F.struct("a", "b"), F.struct("meetings", "a", "b")).alias("pair")
-    return apart.groupBy(F.least("root_a", "root_b"), F.greatest("root_a", "root_b")).agg(best).select("pair.*")
-
-
-def _apart_in_crowds(crowds: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+def _apart_in_crowds(crowds: DataFrame, groups: DataFrame, brief: DataFrame) -> DataFrame:
     """Pairs of different groups that share contents indexed by many nodes and may link."""
     crowd = crowds.join(groups, "node", "left").select("contents", "node", F.coalesce("root", "node").alias("root"))
     split = crowd.groupBy("contents").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("contents")
-    crowd = saved(crowd.join(split, "contents", "left_semi").join(sets.drop("shingles"), "node"))
+    crowd = saved(crowd.join(split, "contents", "left_semi").join(brief, "node"))
     one, two = (crowd.select("contents", *[F.col(c).alias(f"{c}_{side}") for c in crowd.columns if c != "contents"]) for side in "ab")
     return (one.join(two, (one["contents"] == two["contents"]) & (F.col("root_a") < F.col("root_b")) & _may_link())
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), F.lit(0).alias("meetings"), "root_a", "root_b").distinct())
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -229,7 +229,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     but gives none its id; alone it has a null component.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profile = saved(texts.mapInArrow(_profile, "id long, n long, node long"))
+    profile = saved(texts.mapInArrow(_profile, f"id long, n long, node long, {' long, '.join(PARITIES)} long"))
     rows = profile.where("n >= 0")
     common = profile.where("n < 0").groupBy("node").agg((-F.sum("n")).alias("n")).orderBy(F.desc("n"), "node").limit(COMMON_LIMIT).toPandas()
     value = common["node"].to_numpy(np.int64).view(np.uint64)
@@ -239,23 +239,19 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     index = texts.select("text").mapInArrow(_index(shared), "contents long, node long, size int")
     met = saved(index.repartition(partitions_for(texts), "contents").mapInArrow(_meet, "a long, b long, contents long"))
 
-    pairs = saved(met.where("contents is null").groupBy("a", "b").agg(F.count("*").alias("meetings")))
+    brief = saved(rows.where("node is not null").select("node", F.col("n").alias("size"), *PARITIES).dropDuplicates(["node"]))
+    sides = ["size", *PARITIES]
     crowds = met.where("contents is not null").select("contents", F.col("a").alias("node"))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowds.select("node")).distinct()
-    chosen = rows.where("id is not null").groupBy("node").agg(F.min("id").alias("id")).join(wanted, "node", "left_semi").select("id")
-    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_SLOTS))
-    slots = chosen.select(slot("id").alias("slot")).distinct()  # at most FILTER_SLOTS rows
-    sets = saved(texts.join(F.broadcast(slots), slot(texts["id"]) == slots["slot"], "left_semi").join(chosen, "id", "left_semi")
-                 .select("text").mapInArrow(_sets, f"node long, size long, shingles binary, {' long, '.join(PARITIES)} long").dropDuplicates(["node"]))
-
+    pairs = saved(met.where("contents is null").groupBy("a", "b").agg(F.count("*").alias("meetings"))
+                  .join(_side(brief, "a", *sides), "a").join(_side(brief, "b", *sides), "b").where(_may_link()).select("a", "b", "meetings"))
+    sets = _sets_of(pairs, rows, texts)
     links = saved(_verified(_best_partners(pairs), sets))
+    links = links.union(saved(_verified(_with_roots(pairs, components(links)).where("root_a != root_b"), sets)))
     groups = components(links)
-    for choose in (_one_per_pair_of_groups, lambda apart: apart.union(_apart_in_crowds(crowds, groups, sets))):
-        apart = _with_roots(pairs, groups).where("root_a != root_b").select("a", "b", "meetings", "root_a", "root_b")
-        more = saved(_verified(choose(apart).select("a", "b").distinct(), sets))
-        if more.limit(1).count():
-            links = links.union(more)
-            groups = components(links)
+    apart = saved(_apart_in_crowds(crowds, groups, brief))
+    more = saved(_verified(apart, _sets_of(apart, rows, texts)))
+    if more.limit(1).count():
+        groups = components(links.union(more))
     labelled = rows.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = labelled.groupBy("root").agg(F.min("id").alias("component_id"))
     return labelled.join(least.where("root is not null"), "root", "left").select(
