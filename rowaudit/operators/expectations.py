@@ -32,7 +32,6 @@ from rowaudit.operators.joins import HOT_KEY_ROWS, salted_join
 KINDS = ("not_null", "unique", "between", "in_set")
 
 # A suite table larger than this is a mistake, not configuration.
-MAX_EXPECTATIONS = 10_000
 SAMPLE_SIZE = 20
 
 
@@ -62,9 +61,7 @@ def load_suite(suite_table: DataFrame, suites: Sequence[str] | None = None,
         df = df.where(F.col("suite_name").isin(list(suites)))
     if tables is not None:
         df = df.where(F.col("table_name").isin(list(tables)))
-    rows = df.dropDuplicates(["suite_name", "position"]).limit(MAX_EXPECTATIONS + 1).collect()
-    if len(rows) > MAX_EXPECTATIONS:
-        raise ValueError(f"expectation suite has more than {MAX_EXPECTATIONS} rows")
+    rows = df.dropDuplicates(["suite_name", "position"]).collect()
     out = []
     for r in sorted(rows, key=lambda r: (r["suite_name"], r["position"])):
         if r["kind"] not in KINDS:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from rowaudit.sources.storage import checkpoint_dir
 
-MAX_ROUNDS = 64
 
 
 def shared_key_edges(edges: DataFrame) -> DataFrame:
@@ -25,12 +24,12 @@ def shared_key_edges(edges: DataFrame) -> DataFrame:
     return e.join(multi, "key", "left_semi")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges``; component is the smallest node id."""
     checkpoint_dir(edges.sparkSession)
     e = shared_key_edges(edges).checkpoint()
     labels = e.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_min = e.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         node_min = e.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("label"))
         jumped = (node_min.join(node_min.select(F.col("node").alias("label"), F.col("label").alias("__via")),
@@ -42,7 +41,6 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         labels = new
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def clusters(edges: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowaudit import preset
-from rowaudit.operators.joins import bounded_rows
 from rowaudit.sources.storage import checkpoint_dir
 
 # Clean domains of generated timesheets.
@@ -39,7 +38,6 @@ BLOCK_ROWS = 2500
 BLOCK_DUPLICATES = 12
 BAD_CAMPUS = "Campus Z"
 BAD_STATUS = "Unknown"
-MAX_LOOKUP_ROWS = 10_000
 
 
 def draw(seed: int, row: Column, field: str, modulus: int) -> Column:
@@ -52,10 +50,8 @@ def _pick(values: Sequence[str], idx: Column) -> Column:
 
 
 def campus_names(campuses: DataFrame, column: str = "campus") -> list[str]:
-    """The lookup's campus names, sorted (a small fixed table, checked before collecting)."""
+    """The lookup's campus names, sorted."""
     values = campuses.select(column).where(F.col(column).isNotNull()).distinct()
-    if not bounded_rows(values, MAX_LOOKUP_ROWS):
-        raise ValueError("campus lookup is too large to draw from")
     return sorted(r[0] for r in values.collect())
 
 

@@ -1,11 +1,9 @@
 """Incremental jobs: merging uploads into the stored table, and validating uploads one
 file after another with a log that survives a stop.
 
-The stored timesheet table is partitioned by a hash bucket of record_id. An upsert
-reads only the buckets its upload rows fall into, picks the newest version of each
-record with a ``groupBy`` (no window), cuts the lineage with a reliable checkpoint and
-rewrites just those buckets with dynamic partition overwrite, one file per bucket;
-every other bucket's files are left as they are.
+The stored timesheet table is partitioned by a hash bucket of record_id. An upsert takes
+the newest version of each record among the stored, the loaded and the uploaded rows with
+a ``groupBy`` (no window) and replaces the table after a reliable checkpoint.
 """
 
 from __future__ import annotations
@@ -60,31 +58,24 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 
 def upsert(spark: SparkSession, store: str, seed: DataFrame, incoming: DataFrame,
            buckets: int = KEY_BUCKETS) -> DataFrame:
-    """Merge ``incoming`` versions into the bucketed table at ``store`` and return it.
+    """Merge the versions ``seed`` and ``incoming`` into the bucketed table at ``store`` and return it.
 
-    ``seed`` (versions) creates the table when it does not exist yet; the first run merges
-    seed and incoming rows in one pass. Applying the same versions again changes nothing:
-    each record keeps the same winner. Rows with a NULL record_id live in their own bucket,
-    which an upsert never touches.
+    ``seed`` holds the loaded table's rows, also those added since the last run. Applying the
+    same versions again changes nothing: each record keeps the same winner. Rows with a NULL
+    record_id come from ``seed`` alone, each row_id once. Spark sizes the written files by
+    their bytes, so a large bucket is written by several tasks.
     """
     checkpoint_dir(spark)
-    incoming = (incoming.where(F.col("record_id").isNotNull())
-                .withColumn("key_bucket", key_bucket(F.col("record_id"), buckets)).checkpoint())
-    if not files.committed(spark, store):
-        seeded = seed.withColumn("key_bucket", key_bucket(F.col("record_id"), buckets))
-        keyed = seeded.where(F.col("record_id").isNotNull())
-        merged = newest_versions(keyed.unionByName(incoming.select(*keyed.columns)))
-        first = merged.select(*seeded.columns).unionByName(seeded.where(F.col("record_id").isNull()))
-        write_table(first.repartition("key_bucket"), store, partition_by=("key_bucket",))
-        return spark.read.parquet(store)
-    touched = [r["key_bucket"] for r in incoming.select("key_bucket").distinct().collect()]
-    if touched:
-        current = spark.read.parquet(store).where(F.col("key_bucket").isin(touched))
-        merged = newest_versions(current.unionByName(incoming.select(*current.columns))).checkpoint()
-        files.ensure_replaceable(spark, store)
-        (merged.repartition("key_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("key_bucket").parquet(store))
-    return spark.read.parquet(store)
+    keyed = lambda df: df.withColumn("key_bucket", key_bucket(F.col("record_id"), buckets))
+    versions = keyed(seed)
+    columns = versions.columns
+    if files.committed(spark, store):
+        versions = versions.unionByName(spark.read.parquet(store).select(*columns))
+    named = versions.where(F.col("record_id").isNotNull()).unionByName(
+        keyed(incoming).where(F.col("record_id").isNotNull()).select(*columns))
+    nameless = versions.where(F.col("record_id").isNull()).dropDuplicates(["row_id"])
+    merged = newest_versions(named).select(*columns).unionByName(nameless).checkpoint()
+    return write_table(merged.hint("rebalance", "key_bucket"), store, partition_by=("key_bucket",))
 
 
 def incremental_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

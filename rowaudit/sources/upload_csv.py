@@ -31,7 +31,7 @@ from rowaudit.operators.joins import HOT_KEY_ROWS, hot_keys, salted_join
 CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 # A decimal number: optional sign, digits with an optional fraction, optional exponent,
 # optional surrounding spaces. No thousands separators.
-DECIMAL_NUMBER = r"^\s*[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\s*$"
+DECIMAL_NUMBER = r"^ *[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)? *\z"
 
 REQUIRED = preset.TIMESHEET_COLUMNS
 NUMERIC = preset.NUMERIC_COLUMNS
@@ -44,7 +44,7 @@ REASON_NO_DATA = "no_data_lines"
 
 def without_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def unquote(field: Column) -> Column:

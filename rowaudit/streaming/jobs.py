@@ -19,7 +19,7 @@ from rowaudit.functions.columns import MICROS_PER_DAY, iso_date, utc_date, utc_d
 from rowaudit.sources import files, upload_csv
 from rowaudit.sources.storage import output_dir
 from rowaudit.sources.tables import TIMESHEETS, UPLOAD_LINES, VALID_CAMPUSES, read_table
-from rowaudit.streaming.runner import file_stream, read_batches, run_available, write_batch
+from rowaudit.streaming.runner import file_stream, read_batches, run_available, table_glob, write_batch
 
 INGEST_COLUMNS = ("upload_id", "line_no", "record_id", "hours_worked", "hourly_rate", "calculated_pay",
                   "received_at")
@@ -31,7 +31,7 @@ INGEST_SCHEMA = T.StructType([
 COUNT_SCHEMA = T.StructType([T.StructField("load_day", T.DateType()), T.StructField("check_name", T.StringType()),
                              T.StructField("failing_rows", T.LongType())])
 KEY_SCHEMA = T.StructType([T.StructField("record_id", T.StringType()), T.StructField("first_row_id", T.LongType()),
-                           T.StructField("key_bucket", T.IntegerType())])
+                           T.StructField("first_day", T.DateType()), T.StructField("key_bucket", T.IntegerType())])
 # First-seen keys are stored by hash bucket, so a micro-batch reads only its keys' buckets.
 KEY_BUCKETS = 256
 LATE_COUNT_SCHEMA = T.StructType([T.StructField("event_day", T.DateType()),
@@ -48,10 +48,10 @@ def _state(spark: SparkSession, job: str, tables_dir: str) -> str:
 # Upload ingestion.
 
 def ingest_uploads(spark: SparkSession, source: str, schema: T.StructType, state: str,
-                   files_per_batch: int = 1, name_glob: str | None = None) -> DataFrame:
+                   files_per_batch: int | None = 1, name_glob: str | None = None) -> DataFrame:
     """Load upload lines arriving as files in folder ``source`` exactly once; refused files go
     to a side output. Returns the loaded rows after processing everything available.
-    Each file must hold whole uploads (all lines of a file arrive together)."""
+    Each micro-batch must hold whole uploads: all lines of an upload arrive together."""
     loaded_root, refused_root = os.path.join(state, "loaded"), os.path.join(state, "refused")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -69,20 +69,24 @@ def ingest_uploads(spark: SparkSession, source: str, schema: T.StructType, state
 
 
 def streaming_upload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upload lines ingested as a stream into the loaded table, exactly once."""
+    """Upload lines ingested as a stream into the loaded table, exactly once.
+
+    The files of the stored table are one arrival, since an upload may lie in several of them.
+    """
     schema = read_table(spark, tables_dir, UPLOAD_LINES).schema
-    return ingest_uploads(spark, tables_dir, schema, _state(spark, "streaming_upload_ingest", tables_dir),
-                          name_glob=f"{UPLOAD_LINES}.parquet")
+    return ingest_uploads(spark, table_glob(tables_dir, UPLOAD_LINES), schema,
+                          _state(spark, "streaming_upload_ingest", tables_dir), files_per_batch=None)
 
 
 # Live check monitor.
 
 def monitor_checks(spark: SparkSession, source: str, schema: T.StructType, campuses: DataFrame, state: str,
-                   files_per_batch: int = 1, name_glob: str | None = None) -> DataFrame:
+                   files_per_batch: int | None = 1, name_glob: str | None = None) -> DataFrame:
     """Running per-day failing-row counts of each check over timesheets arriving as files.
 
     A row fails the duplicate check when its record_id was seen in a row with a smaller
-    row_id; the first row_id of every key seen so far is kept as per-batch key folders,
+    row_id. When one with a smaller row_id arrives later, the former first row is counted
+    on its own load day. The first row_id of every key seen so far is kept as per-batch key folders,
     partitioned by a hash bucket of the key, and each micro-batch reads back only the
     buckets of its own keys. Returns ``(load_day, check_name, failing_rows)`` with
     failing_rows > 0.
@@ -93,22 +97,25 @@ def monitor_checks(spark: SparkSession, source: str, schema: T.StructType, campu
         session = batch.sparkSession
         bucket = F.pmod(F.xxhash64("record_id"), F.lit(KEY_BUCKETS)).cast("int")
         firsts = (batch.where(F.col("record_id").isNotNull()).groupBy("record_id")
-                  .agg(F.min("row_id").alias("__batch_first")).withColumn("key_bucket", bucket))
+                  .agg(F.min(F.struct("row_id", utc_date("loaded_at").alias("day"))).alias("__now")).withColumn("key_bucket", bucket))
         touched = [r[0] for r in firsts.select("key_bucket").distinct().collect()]
         seen = (read_batches(session, keys_root, KEY_SCHEMA, before=batch_id)
-                .where(F.col("key_bucket").isin(touched)).drop("key_bucket"))
+                .where(F.col("key_bucket").isin(touched)).groupBy("record_id")
+                .agg(F.min(F.struct("first_row_id", "first_day")).alias("__was")))
         keyed = firsts.drop("key_bucket").join(seen, "record_id", "left").select(
-            "record_id", F.least(F.col("__batch_first"), F.coalesce(F.col("first_row_id"), F.col("__batch_first")))
-            .alias("__first"), F.col("first_row_id").isNull().alias("__new"), "__batch_first")
+            "record_id", "__now", "__was", F.least("__now.row_id", "__was.first_row_id").alias("__first"))
+        earlier = keyed.where(F.col("__was").isNull() | (F.col("__now.row_id") < F.col("__was.first_row_id")))
         t = preset.with_campus_flag(batch, campuses).join(
             keyed.select(F.col("record_id").alias("__rk"), "__first"), F.col("record_id") == F.col("__rk"), "left")
         dup = F.coalesce(F.col("row_id") > F.col("__first"), F.lit(False))
         hits = F.array(*[F.when(dup if c.fails is None else c.fails(), F.lit(c.name)) for c in preset.CHECKS])
-        counts = (t.select(utc_date("loaded_at").alias("load_day"), F.explode(hits).alias("check_name"))
+        duplicates = next(c.name for c in preset.CHECKS if c.fails is None)
+        overtaken = earlier.where(F.col("__was").isNotNull()).select("__was.first_day", F.lit(duplicates))
+        counts = (t.select(utc_date("loaded_at").alias("load_day"), F.explode(hits).alias("check_name")).union(overtaken)
                   .where(F.col("check_name").isNotNull())
                   .groupBy("load_day", "check_name").agg(F.count(F.lit(1)).alias("failing_rows")))
         write_batch(counts, counts_root, batch_id)
-        new_keys = keyed.where("__new").select("record_id", F.col("__batch_first").alias("first_row_id"))
+        new_keys = earlier.select("record_id", F.col("__now.row_id").alias("first_row_id"), F.col("__now.day").alias("first_day"))
         write_batch(new_keys.withColumn("key_bucket", bucket), keys_root, batch_id, partition_by=("key_bucket",))
 
     run_available(file_stream(spark, source, schema, files_per_batch, name_glob), process, os.path.join(state, "checkpoint"))
@@ -119,14 +126,14 @@ def monitor_checks(spark: SparkSession, source: str, schema: T.StructType, campu
 def streaming_check_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running per-day failing-row counts of each check as timesheet rows are loaded."""
     schema = read_table(spark, tables_dir, TIMESHEETS).schema
-    return monitor_checks(spark, tables_dir, schema, read_table(spark, tables_dir, VALID_CAMPUSES),
-                          _state(spark, "streaming_check_counts", tables_dir), name_glob=f"{TIMESHEETS}.parquet")
+    return monitor_checks(spark, table_glob(tables_dir, TIMESHEETS), schema, read_table(spark, tables_dir, VALID_CAMPUSES),
+                          _state(spark, "streaming_check_counts", tables_dir), files_per_batch=None)
 
 
 # Late loads.
 
 def account_late_loads(spark: SparkSession, source: str, schema: T.StructType, state: str,
-                       files_per_batch: int = 1, name_glob: str | None = None) -> DataFrame:
+                       files_per_batch: int | None = 1, name_glob: str | None = None) -> DataFrame:
     """Per submission day: rows loaded on time and rows loaded too late for the day's window.
 
     Late rows are written to a side output, never dropped silently.
@@ -152,5 +159,5 @@ def account_late_loads(spark: SparkSession, source: str, schema: T.StructType, s
 def streaming_late_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per submission day: timesheets loaded on time and those loaded too late."""
     schema = read_table(spark, tables_dir, TIMESHEETS).schema
-    return account_late_loads(spark, tables_dir, schema, _state(spark, "streaming_late_loads", tables_dir),
-                              name_glob=f"{TIMESHEETS}.parquet")
+    return account_late_loads(spark, table_glob(tables_dir, TIMESHEETS), schema,
+                              _state(spark, "streaming_late_loads", tables_dir), files_per_batch=None)

@@ -18,11 +18,18 @@ from pyspark.sql import types as T
 from rowaudit.sources import files
 
 
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1,
+def table_glob(tables_dir: str, table: str) -> str:
+    """A pattern for the stored table's own path, which streams from one file and from a folder of files alike."""
+    return f"{tables_dir.rstrip('/')}/[{table[0]}]{table[1:]}.parquet"
+
+
+def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = 1,
                 name_glob: str | None = None) -> DataFrame:
     """A stream of the Parquet files arriving in ``folder`` (those matching ``name_glob``),
-    a few files per micro-batch."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    a few files per micro-batch, or all that have arrived if ``files_per_batch`` is None."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     return reader.parquet(folder)

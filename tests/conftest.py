@@ -1,21 +1,12 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the same tables."""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
-import math
-import os
 import tempfile
-from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-SF = os.path.join(DATA_ROOT, "sf0.01")
-SF_SMALL = os.path.join(DATA_ROOT, "sf0.001")
-ODD = os.path.join(DATA_ROOT, "odd")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -35,38 +26,3 @@ def spark():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="rowaudit-test-", dir="/tmp")
-
-
-def duck_for(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for f in sorted(os.listdir(tables_dir)):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, f)}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return float(f"{v:.9g}")
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None) if v.utcoffset() is None else (v - v.utcoffset()).replace(tzinfo=None)
-    return v
-
-
-def rows_of(df) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in df.collect())
-
-
-def assert_same(spark_df, duck_rows, columns=None):
-    got = rows_of(spark_df)
-    want = Counter(tuple(_norm(v) for v in r) for r in duck_rows)
-    if got != want:
-        extra = list((got - want).items())[:5]
-        missing = list((want - got).items())[:5]
-        raise AssertionError(f"rows differ: {sum(got.values())} vs {sum(want.values())}; "
-                             f"unexpected {extra}; missing {missing}")

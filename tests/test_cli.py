@@ -4,7 +4,7 @@ import os
 
 from rowaudit.__main__ import main
 
-from conftest import SF
+from tables_and_rows import SF
 
 
 def test_list(capsys):

@@ -9,7 +9,7 @@ import pytest
 
 from rowaudit.plans import expectations as q
 
-from conftest import ODD, SF
+from tables_and_rows import ODD, SF
 
 TABLES = [SF, ODD]
 
@@ -173,7 +173,7 @@ def test_per_upload_validation_matches_whole_batches(spark):
 
 
 def test_validate_suite_rejects_unknown_column_end_to_end(spark, scratch):
-    from conftest import SF_SMALL
+    from tables_and_rows import SF_SMALL
     for t in ("timesheets", "employees"):
         spark.read.parquet(f"{SF_SMALL}/{t}.parquet").write.parquet(f"{scratch}/{t}.parquet")
     suite = spark.read.parquet(f"{SF_SMALL}/expectation_suite.parquet")

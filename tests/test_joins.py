@@ -7,7 +7,7 @@ from rowaudit.operators.expectations import flag_repeated
 from rowaudit.operators.joins import hot_keys, salted_join
 from rowaudit.sources.tables import read_table
 
-from conftest import ODD, SF
+from tables_and_rows import ODD, SF
 
 
 def test_salting_changes_nothing_but_placement(spark):

@@ -7,7 +7,7 @@ from rowaudit.operators import summaries
 from rowaudit.plans import checks, expectations, records
 from rowaudit.sources.tables import read_table
 
-from conftest import ODD, SF
+from tables_and_rows import ODD, SF
 
 
 def _plan(df) -> str:

@@ -7,7 +7,7 @@ import pytest
 from rowaudit import preset
 from rowaudit.plans import records
 
-from conftest import ODD, SF
+from tables_and_rows import ODD, SF
 
 
 @pytest.mark.parametrize("tables_dir", [SF, ODD], ids=["sf0.01", "odd"])

@@ -5,7 +5,7 @@ import pytest
 from rowaudit.plans import reference_sql
 from rowaudit.plans.catalog import QUERIES
 
-from conftest import ODD, SF, assert_same, duck_for
+from tables_and_rows import ODD, SF, assert_same, duck_for
 
 NAMES = [n for n in reference_sql.names() if n in QUERIES]
 

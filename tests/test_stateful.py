@@ -11,7 +11,7 @@ from rowaudit.plans import incremental, records, uploads
 from rowaudit.sources.tables import read_table
 from rowaudit.streaming import jobs as streaming
 
-from conftest import ODD, SF
+from tables_and_rows import ODD, SF, SF_SMALL
 
 
 def union_find_clusters(tables_dir):
@@ -204,3 +204,22 @@ def test_check_monitor_per_day_matches_batch(spark, scratch):
                   .count().collect()):
             want[(r.d, name)] = r["count"]
     assert got == want
+
+
+@pytest.mark.parametrize("job", [streaming.streaming_late_loads, streaming.streaming_check_counts, streaming.streaming_upload_ingest])
+def test_streams_read_tables_stored_as_folders(spark, scratch, job):
+    """Uploads are split over part files: neighbouring lines go to different ones."""
+    for name in ("timesheets", "upload_lines", "valid_campuses"):
+        spark.read.parquet(f"{SF_SMALL}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    want = {tuple(r) for r in job(spark, SF_SMALL).collect()}
+    assert want and {tuple(r) for r in job(spark, scratch).collect()} == want
+
+
+def test_upsert_rerun_after_the_table_has_grown(spark, scratch):
+    ts = incremental.existing_versions(read_table(spark, SF_SMALL, "timesheets"))
+    none = incremental.upload_versions(uploads.loaded_rows(read_table(spark, SF_SMALL, "upload_lines").limit(0)))
+    incremental.upsert(spark, f"{scratch}/a", ts.where("row_id % 2 = 0"), none)
+    rerun = incremental.upsert(spark, f"{scratch}/a", ts, none)
+    fresh = incremental.upsert(spark, f"{scratch}/b", ts, none)
+    rows = lambda df: sorted((str(r.record_id), r.row_id) for r in df.collect())
+    assert rows(rerun) == rows(fresh)

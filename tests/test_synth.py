@@ -7,7 +7,7 @@ from rowaudit.operators import summaries, synth
 from rowaudit.plans import synth as jobs
 from rowaudit.sources.tables import read_table
 
-from conftest import SF
+from tables_and_rows import SF
 
 
 @pytest.fixture(scope="module")

@@ -10,7 +10,7 @@ from rowaudit import preset
 from rowaudit.plans import uploads as q
 from rowaudit.sources import upload_csv
 
-from conftest import ODD, SF
+from tables_and_rows import ODD, SF
 
 NUMBER = re.compile(r"^\s*[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\s*$")
 
