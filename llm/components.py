@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from llm.tables import saved
 
+ROWS_PER_TASK = 200_000
+
 
 def components(links: DataFrame) -> DataFrame:
     """`links` (a, b) to (node, root): every linked node with the smallest node it can reach.
@@ -21,9 +23,10 @@ def components(links: DataFrame) -> DataFrame:
         if now == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
         before = now
+        edges = edges.coalesce(1 + now[0] // ROWS_PER_TASK)  # contraction leaves few rows in many parts
         both = edges.union(edges.select("b", "a"))
         larger = (both.join(both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")), "a")
-                  .where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+                  .where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")))
         low = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(low, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = saved(smaller.union(low.select("a", "low")).distinct())

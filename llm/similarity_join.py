@@ -245,13 +245,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pairs = saved(met.where("contents is null").groupBy("a", "b").agg(F.count("*").alias("meetings"))
                   .join(_side(brief, "a", *sides), "a").join(_side(brief, "b", *sides), "b").where(_may_link()).select("a", "b", "meetings"))
     sets = _sets_of(pairs, rows, texts)
-    links = saved(_verified(_best_partners(pairs), sets))
-    links = links.union(saved(_verified(_with_roots(pairs, components(links)).where("root_a != root_b"), sets)))
-    groups = components(links)
+    groups = components(_verified(_best_partners(pairs), sets))
+    merged = lambda more: components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    groups = merged(_verified(_with_roots(pairs, groups).where("root_a != root_b"), sets))
     apart = saved(_apart_in_crowds(crowds, groups, brief))
-    more = saved(_verified(apart, _sets_of(apart, rows, texts)))
-    if more.limit(1).count():
-        groups = components(links.union(more))
+    if apart.limit(1).count():
+        groups = merged(_verified(apart, _sets_of(apart, rows, texts)))
     labelled = rows.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = labelled.groupBy("root").agg(F.min("id").alias("component_id"))
     return labelled.join(least.where("root is not null"), "root", "left").select(
