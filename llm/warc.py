@@ -113,5 +113,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/warc-{uuid.uuid4().hex}"
     write_archives(read(spark, tables_dir, "pages"), path)
     found = read_captures(spark, path).select("capture", "answer.kind", "answer.refers_to", "answer.payload_digest", "metadata.page_id", F.coalesce("answer.payload_bytes", "metadata.payload_bytes").alias("payload_bytes"), "answer.uri")
-    originals = found.where("kind = 'response'").select(F.col("capture").alias("refers_to"), F.col("page_id").alias("original"))
-    return found.join(originals, "refers_to", "left").select("page_id", "payload_bytes", "payload_digest", F.col("kind").alias("record_type"), F.col("original").alias("refers_to"), "uri")
+    originals = found.where("kind = 'response'").select(F.col("capture").alias("kept"), F.col("page_id").alias("original"))
+    kept = F.coalesce("refers_to", "capture")  # a response stands for itself, so that no task gets all rows without a reference
+    return found.withColumn("kept", kept).join(originals, "kept", "left").select(
+        "page_id", "payload_bytes", "payload_digest", F.col("kind").alias("record_type"), F.when(F.col("kind") == "revisit", F.col("original")).alias("refers_to"), "uri")
