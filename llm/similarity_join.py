@@ -30,6 +30,7 @@ TINY, SMALL = 5, 127                # largest sets of one segment, and of one sh
 FILL = 0.4                          # shingles per segment in the largest sets of a band
 COMMON_LIMIT = 500_000              # entries of the table that puts common segments last
 ALL_PAIRS_UP_TO = 8
+CARRIED = 8                         # contents that tell where two nodes meet first
 FILTER_SLOTS = 1 << 20
 PARITY_WORDS = 16
 PARITIES = [f"p{i}" for i in range(PARITY_WORDS)]
@@ -211,12 +212,19 @@ def _with_roots(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _apart_in_crowds(crowds: DataFrame, groups: DataFrame, brief: DataFrame) -> DataFrame:
-    """Pairs of different groups that share contents indexed by many nodes and may link."""
+    """Pairs of different groups that share contents indexed by many nodes and may link.
+
+    Each node carries its few smallest contents. A pair is compared only at the smallest that
+    both carry, and at each shared one in the rare case that they carry none in common.
+    """
     crowd = crowds.join(groups, "node", "left").select("contents", "node", F.coalesce("root", "node").alias("root"))
     split = crowd.groupBy("contents").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("contents")
-    crowd = saved(crowd.join(split, "contents", "left_semi").join(brief, "node"))
-    one, two = (crowd.select("contents", *[F.col(c).alias(f"{c}_{side}") for c in crowd.columns if c != "contents"]) for side in "ab")
-    return (one.join(two, (one["contents"] == two["contents"]) & (F.col("root_a") < F.col("root_b")) & _may_link())
+    held = (crowd.join(split, "contents", "left_semi").groupBy("node", "root").agg(F.sort_array(F.collect_set("contents")).alias("held"))
+            .withColumn("first", F.slice("held", 1, CARRIED)))
+    held = saved(held.join(brief, "node"))
+    one, two = (held.select(F.explode("held").alias("contents"), *[F.col(c).alias(f"{c}_{side}") for c in held.columns if c != "held"]) for side in "ab")
+    meeting = F.coalesce(F.array_min(F.array_intersect("first_a", "first_b")), one["contents"])
+    return (one.join(two, (one["contents"] == two["contents"]) & (F.col("root_a") < F.col("root_b")) & _may_link() & (one["contents"] <= meeting))
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
 
 
