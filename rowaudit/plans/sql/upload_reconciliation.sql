@@ -8,7 +8,7 @@ WITH s AS (
 SELECT coalesce(u.upload_id, s.upload_id) AS upload_id, u.declared_rows,
        coalesce(s.received_rows, 0) AS received_rows, coalesce(s.deliveries, 0) AS deliveries,
        CASE WHEN u.upload_id IS NULL THEN 'unlisted'
-            WHEN coalesce(s.received_rows, 0) = 0 THEN 'missing'
+            WHEN s.upload_id IS NULL THEN 'missing'
             WHEN coalesce(s.received_rows, 0) < u.declared_rows THEN 'short'
             WHEN coalesce(s.received_rows, 0) > u.declared_rows THEN 'over'
             ELSE 'complete' END AS status

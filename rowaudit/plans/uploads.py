@@ -76,5 +76,6 @@ def timesheet_upload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         (upload_csv.reconciliation(read_table(spark, tables_dir, UPLOADS), lines),
          os.path.join(out, "reconciliation"))])
     parsed.unpersist()
-    write_table(table_counts({"loaded_timesheets": loaded, UPLOAD_LINES: lines}), os.path.join(out, "load_audit"))
+    stored = {t: read_table(spark, tables_dir, t) for t in AUDIT_TABLES}
+    write_table(table_counts(stored | {"loaded_timesheets": loaded}), os.path.join(out, "load_audit"))
     return loaded

@@ -108,18 +108,26 @@ def parse(lines: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
             .drop("__vid", "__bad_count", "__bad_num", "__bad_value"))
 
 
+def missing_columns(header: Column) -> Column:
+    """The required columns that a header lacks, in table order."""
+    return F.filter(F.array(*[F.lit(c) for c in REQUIRED]), lambda c: ~F.array_contains(header, c))
+
+
+def missing_detail(missing: Column) -> Column:
+    return F.concat(F.lit("missing columns: "), F.array_join(missing, ", "))
+
+
 def file_verdicts(wide: DataFrame) -> DataFrame:
     """Per upload: why it cannot be loaded (NULL when it can) and a detail text."""
     agg = wide.groupBy("upload_id").agg(
         F.first("header").alias("__header"),
         F.min(F.when(F.col("__bad_count"), F.col("line_no"))).alias("__count_line"),
         F.min(F.when(F.col("__bad_num"), F.struct("line_no", "__bad_value"))).alias("__num"))
-    missing = F.filter(F.array(*[F.lit(c) for c in REQUIRED]),
-                       lambda c: ~F.array_contains(F.col("__header"), c))
+    missing = missing_columns(F.col("__header"))
     reason = (F.when(F.size(missing) > 0, F.lit(REASON_MISSING_COLUMN))
               .when(F.col("__count_line").isNotNull(), F.lit(REASON_FIELD_COUNT))
               .when(F.col("__num").isNotNull(), F.lit(REASON_BAD_NUMBER)))
-    detail = (F.when(F.size(missing) > 0, F.concat(F.lit("missing columns: "), F.array_join(missing, ", ")))
+    detail = (F.when(F.size(missing) > 0, missing_detail(missing))
               .when(F.col("__count_line").isNotNull(),
                     F.concat(F.lit("line "), F.col("__count_line").cast("string"),
                              F.lit(": field count differs from the header")))
@@ -150,33 +158,42 @@ def typed(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def rejections(lines: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Every upload that loads no rows, with the reason and a detail for the sender."""
-    ids = distinct_lines(lines).groupBy("upload_id").agg(
-        F.max(F.col("line_no") == 0).alias("__has_header"))
+    """Every upload that loads no rows, with the reason and a detail for the sender.
+
+    The header is judged by itself, so a file without data lines can lack columns too.
+    """
+    header = F.max(F.when(F.col("line_no") == 0, F.col("line")))
+    ids = (distinct_lines(lines).groupBy("upload_id").agg(header.alias("__line"))
+           .withColumn("__missing", missing_columns(split_fields(without_cr(F.col("__line"))))))
     verdicts = (parsed.select("upload_id", "reason", "detail").dropDuplicates(["upload_id"])
                 .withColumn("__parsed", F.lit(True)))
     joined = ids.join(verdicts, "upload_id", "left")
-    reason = (F.when(~F.col("__has_header"), F.lit(REASON_MISSING_COLUMN))
-              .when(F.col("reason").isNotNull(), F.col("reason"))
-              .otherwise(F.lit(REASON_NO_DATA)))
-    detail = (F.when(~F.col("__has_header"), F.lit("no header line"))
-              .when(F.col("reason").isNotNull(), F.col("detail"))
-              .otherwise(F.lit("the file has no data lines")))
-    return (joined.where(~F.col("__has_header") | F.col("reason").isNotNull() | F.col("__parsed").isNull())
-            .select("upload_id", reason.alias("reason"), detail.alias("detail")))
+    no_header, lacking = F.col("__line").isNull(), F.size("__missing") > 0
+    reason = (F.when(no_header | lacking, F.lit(REASON_MISSING_COLUMN))
+              .when(F.col("__parsed").isNull(), F.lit(REASON_NO_DATA))
+              .otherwise(F.col("reason")))
+    detail = (F.when(no_header, F.lit("no header line"))
+              .when(lacking, missing_detail(F.col("__missing")))
+              .when(F.col("__parsed").isNull(), F.lit("the file has no data lines"))
+              .otherwise(F.col("detail")))
+    return joined.select("upload_id", reason.alias("reason"), detail.alias("detail")).where("reason is not null")
 
 
 def reconciliation(manifest: DataFrame, lines: DataFrame) -> DataFrame:
-    """Declared versus received data lines per upload, and how often the header arrived."""
+    """Declared versus received data lines per upload, and how often the header arrived.
+
+    An upload is missing when none of its lines arrived, not even a header.
+    """
     stats = lines.groupBy("upload_id").agg(
         F.count_distinct(F.when((F.col("line_no") >= 1) & (without_cr(F.col("line")) != F.lit("")),
                                 F.col("line_no"))).alias("received_rows"),
-        F.count_if(F.col("line_no") == 0).alias("deliveries"))
+        F.count_if(F.col("line_no") == 0).alias("deliveries"),
+        F.lit(True).alias("__arrived"))
     m = manifest.select("upload_id", "declared_rows", F.lit(True).alias("__listed"))
     joined = m.join(stats, "upload_id", "full")
     received = F.coalesce(F.col("received_rows"), F.lit(0)).cast("long")
     status = (F.when(F.col("__listed").isNull(), F.lit("unlisted"))
-              .when(received == 0, F.lit("missing"))
+              .when(F.col("__arrived").isNull(), F.lit("missing"))
               .when(received < F.col("declared_rows"), F.lit("short"))
               .when(received > F.col("declared_rows"), F.lit("over"))
               .otherwise(F.lit("complete")))

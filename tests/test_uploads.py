@@ -100,3 +100,16 @@ def test_malformed_numbers(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(upload_csv.malformed_number(df.v)).collect()]
     assert got == [False, False, False, False, False, False, True, True, True, True]
+
+
+def test_files_of_a_header_only_are_judged_by_the_header(spark):
+    # Made-up files for the test: a full header, one without its last column, blank data lines, no header.
+    full, short = ",".join(preset.TIMESHEET_COLUMNS), ",".join(preset.TIMESHEET_COLUMNS[:-1])
+    lines = spark.createDataFrame([(1, 0, full), (2, 0, short + "\r"), (3, 0, full), (3, 1, "\r"), (4, 1, "")],
+                                  "upload_id long, line_no int, line string").selectExpr("*", "current_timestamp() as received_at")
+    refused = {r.upload_id: (r.reason, r.detail) for r in upload_csv.rejections(lines, upload_csv.parse(lines)).collect()}
+    assert {k: v[0] for k, v in refused.items()} == {1: "no_data_lines", 2: "missing_column", 3: "no_data_lines", 4: "missing_column"}
+    assert preset.TIMESHEET_COLUMNS[-1] in refused[2][1]
+    manifest = spark.createDataFrame([(1, 5), (2, 0), (9, 3)], "upload_id long, declared_rows int")
+    status = {r.upload_id: r.status for r in upload_csv.reconciliation(manifest, lines).collect()}
+    assert status == {1: "short", 2: "complete", 3: "unlisted", 4: "unlisted", 9: "missing"}
