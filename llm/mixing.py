@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from llm.numbering import hash_order, running_total
 from llm.tables import read
+from rowaudit.operators.joins import bounded_rows
 
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_REPEATS = 3
+FEW_SOURCES = 100_000                # targets of no more sources are sent to every task
 WEIGHTS = (1, 2, 3)
 DRIFT = 0.5                          # by how much the heaviest sources' share rises from the middle to the end
 
@@ -51,6 +53,8 @@ def mixture(rows: DataFrame) -> DataFrame:
     documents that hold over a 32nd of their source go first: the one that ends the mix is small.
     """
     targets = source_targets(rows)
+    if bounded_rows(rows.select("no_source", "source").distinct(), FEW_SOURCES):
+        targets = F.broadcast(targets)
     spread = hash_order("doc_id", "size")
     early = F.shiftright(spread, 5)
     order = F.when(F.col("size") * 32 > F.col("source_size"), early).otherwise(spread - early + (1 << 57))
