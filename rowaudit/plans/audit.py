@@ -52,7 +52,7 @@ def full_audit_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     campuses = read_table(spark, tables_dir, VALID_CAMPUSES)
     out = output_dir(spark, "full_audit")
     rules = load_rules(spark, tables_dir)
-    tables = suite_tables(spark, tables_dir)
+    tables = suite_tables(spark, tables_dir, rules)
     counts = run_checks(ts, campuses, out)
     ranked_rows = summaries.ranked_defects(counts.select("check_no", "check_name", "failing_rows")).select(
         "rank", "check_name", "title", "failing_rows")

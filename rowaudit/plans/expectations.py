@@ -1,7 +1,8 @@
 """Expectation-suite jobs: metrics, verdicts, samples and result documents.
 
-Suites live in the ``expectation_suite`` table. Rules on ``timesheets`` may name the
-two derived rule flags, which are added to the table before evaluation.
+Suites live in the ``expectation_suite`` table and may name any table of the run folder.
+Rules on ``timesheets`` may also name the two derived rule flags, which are added to the
+table before evaluation.
 """
 
 from __future__ import annotations
@@ -16,15 +17,17 @@ from rowaudit import preset
 from rowaudit.operators import expectations as ex
 from rowaudit.sources.sinks import write_documents
 from rowaudit.sources.storage import output_dir, write_table
-from rowaudit.sources.tables import EMPLOYEES, EXPECTATION_SUITE, TIMESHEETS, read_table
+from rowaudit.sources.tables import EXPECTATION_SUITE, TIMESHEETS, read_table
 
 CORE_SUITE = "timesheet_core"
 
 
-def suite_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The tables a suite may name; timesheets carry the two rule flags."""
-    return {TIMESHEETS: preset.with_rule_flags(read_table(spark, tables_dir, TIMESHEETS)),
-            EMPLOYEES: read_table(spark, tables_dir, EMPLOYEES)}
+def suite_tables(spark: SparkSession, tables_dir: str, rules: Sequence[ex.Expectation]) -> dict[str, DataFrame]:
+    """Every table that a rule names; timesheets carry the two rule flags."""
+    tables = {name: read_table(spark, tables_dir, name) for name in {e.table_name for e in rules}}
+    if TIMESHEETS in tables:
+        tables[TIMESHEETS] = preset.with_rule_flags(tables[TIMESHEETS])
+    return tables
 
 
 def load_rules(spark: SparkSession, tables_dir: str, suites: Sequence[str] | None = None,
@@ -35,7 +38,7 @@ def load_rules(spark: SparkSession, tables_dir: str, suites: Sequence[str] | Non
 def _metrics(spark: SparkSession, tables_dir: str, kinds: Sequence[str] | None = None,
              suites: Sequence[str] | None = None) -> tuple[DataFrame, list[ex.Expectation]]:
     rules = [e for e in load_rules(spark, tables_dir, suites) if kinds is None or e.kind in kinds]
-    tables = suite_tables(spark, tables_dir)
+    tables = suite_tables(spark, tables_dir, rules)
     return ex.metrics(ex.raw_counts(rules, tables)), rules
 
 
@@ -99,7 +102,7 @@ def expectation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _timesheet_failures(spark: SparkSession, tables_dir: str, suites: Sequence[str] | None = None,
                         carry: Sequence[str] = ()) -> DataFrame:
     rules = load_rules(spark, tables_dir, suites, tables=[TIMESHEETS])
-    ts = suite_tables(spark, tables_dir)[TIMESHEETS]
+    ts = preset.with_rule_flags(read_table(spark, tables_dir, TIMESHEETS))
     return ex.unexpected_rows(ts, rules, "row_id", carry)
 
 
@@ -181,7 +184,7 @@ def expectation_audit_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     suites = [CORE_SUITE]
     rules = load_rules(spark, tables_dir, suites)
-    tables = suite_tables(spark, tables_dir)
+    tables = suite_tables(spark, tables_dir, rules)
     out = output_dir(spark, "expectation_audit")
     verdict_rows = write_table(ex.verdicts(ex.metrics(ex.raw_counts(rules, tables)), rules),
                                os.path.join(out, "verdicts"))
@@ -199,7 +202,22 @@ def expectation_audit_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_by_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The core suite evaluated on each load batch (upload_id) alone."""
     rules = load_rules(spark, tables_dir, [CORE_SUITE], tables=[TIMESHEETS])
-    tables = suite_tables(spark, tables_dir)
+    tables = suite_tables(spark, tables_dir, rules)
     counts = ex.raw_counts(rules, tables, by=["upload_id"])
     return ex.verdicts(ex.metrics(counts), rules).select(
         "upload_id", "position", "evaluated_count", "unexpected_count", "success")
+
+
+def validate_tables(spark: SparkSession, tables_dir: str, suite: DataFrame) -> DataFrame:
+    """Evaluate a suite over whatever tables its rules name, one row per rule.
+
+    A rule on an unknown column raises before any table is scanned. The verdict of each
+    suite is stored beside the rules' results; a failed rule is a result, not an error.
+    """
+    rules = ex.load_suite(suite)
+    counts = ex.raw_counts(rules, suite_tables(spark, tables_dir, rules))
+    out = output_dir(spark, "table_suites")
+    results = write_table(ex.verdicts(ex.metrics(counts), rules), os.path.join(out, "results"))
+    write_table(ex.suite_verdicts(results), os.path.join(out, "suite_verdicts"))
+    return results.select("table_name", "position", "kind", "column_name", "element_count", "missing_count",
+                          "unexpected_count", "success")

@@ -30,8 +30,11 @@ def write_csv_table(df: DataFrame, columns: Sequence[str], path: str) -> None:
 
 
 def read_csv_table(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = False) -> DataFrame:
-    """Read headered CSV as text, binding ``columns`` by header name (a missing one raises)."""
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option(
+    """Read headered CSV as text, binding ``columns`` by header name (a missing one raises).
+
+    The files of one folder must share a layout: one with another header raises when it is read.
+    """
+    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("enforceSchema", "false").option(
         "multiLine", str(multi_line).lower()).csv(path)
     missing = [c for c in columns if c not in raw.columns]
     if missing:
