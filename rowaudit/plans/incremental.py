@@ -8,6 +8,7 @@ a ``groupBy`` (no window) and replaces the table after a reliable checkpoint.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from rowaudit.sources.tables import TIMESHEETS, UPLOAD_LINES, VALID_CAMPUSES, re
 
 KEY_BUCKETS = 64
 NULL_KEY_BUCKET = -1
+MOST_BATCHES = 4  # steps in which one run of the resumable validation logs its files
 STORE_COLUMNS = ("record_id", "source", "row_id", "upload_id", "line_no", "event_time",
                  *[c for c in preset.TIMESHEET_COLUMNS if c != "record_id"])
 
@@ -106,45 +108,58 @@ def per_file_check_counts(rows: DataFrame, campuses: DataFrame) -> DataFrame:
     return grouped.select("upload_id", "received_at", F.inline(per_check))
 
 
+def _logged_batches(spark: SparkSession, log: str) -> list[str]:
+    return [os.path.join(log, d) for d in files.list_dirs(spark, log)
+            if d.startswith("batch=") and files.committed(spark, os.path.join(log, d))]
+
+
+def _not_logged(spark: SparkSession, lines: DataFrame, batches: list[str]) -> DataFrame:
+    """Lines of files that arrived after the last logged one, or with it but were not logged."""
+    if not batches:
+        return lines
+    logged = spark.read.parquet(*batches)
+    last = logged.agg(F.max("received_at")).first()[0]
+    recent = F.lit(True) if last is None else F.col("received_at").isNull() | (F.col("received_at") >= F.lit(last))
+    return lines.where(recent).join(logged.where(recent).select("upload_id").distinct(), "upload_id", "left_anti")
+
+
+def _arrival_spans(lines: DataFrame, files_per_batch: int) -> list[Column]:
+    """Conditions that cut ``lines`` by arrival time into up to ``MOST_BATCHES`` parts of similar size."""
+    shares = [i / MOST_BATCHES for i in range(1, MOST_BATCHES)]
+    n_files, times = lines.agg(F.count_distinct("upload_id"),
+                               F.percentile_approx(F.unix_micros("received_at"), shares, 10_000)).first()
+    n = min(MOST_BATCHES, math.ceil(n_files / files_per_batch))
+    ends = sorted({times[i * MOST_BATCHES // n - 1] for i in range(1, n)}) if times else []
+    arrived, at = F.col("received_at"), lambda end: F.timestamp_micros(F.lit(end))
+    if not ends:
+        return [F.lit(True)] * min(n, 1)
+    return [arrived.isNull() | (arrived <= at(ends[0])),
+            *[(arrived > at(low)) & (arrived <= at(high)) for low, high in zip(ends, ends[1:])],
+            arrived > at(ends[-1])]
+
+
 def validate_files_resumably(spark: SparkSession, lines: DataFrame, campuses: DataFrame, state: str,
-                             files_per_batch: int = 250, max_batches: int | None = None) -> DataFrame:
+                             files_per_batch: int = 20_000, max_batches: int | None = None) -> DataFrame:
     """Validate accepted upload files in arrival order, appending each batch of files'
     counts to a log at ``state``/log; a restart resumes after the last logged file.
 
     The log is its own progress record: a batch folder counts only once Spark has
     committed it, and a half-written batch is rewritten in place, so no file is logged
-    twice or skipped. The position reached is read from the log once at start and then
-    kept in memory. ``max_batches`` stops early, as an interrupted run would.
+    twice or skipped. A batch is a span of arrival times that is read and parsed on its own:
+    a restart parses no logged file again. However many files wait, a run takes at most
+    ``MOST_BATCHES`` batches, so its work grows in line with them. ``max_batches`` stops
+    early, as an interrupted run would.
     """
-    staged = write_table(per_file_check_counts(loaded_rows(lines), campuses), os.path.join(state, "staged"))
-    staged = staged.withColumn("__t", F.unix_micros("received_at"))
     log = os.path.join(state, "log")
-    done_batches = [d for d in files.list_dirs(spark, log)
-                    if d.startswith("batch=") and files.committed(spark, os.path.join(log, d))]
-    last = None
-    if done_batches:
-        logged = spark.read.parquet(*[os.path.join(log, d) for d in done_batches])
-        last = logged.agg(F.max(F.struct(F.unix_micros("received_at").alias("t"), "upload_id")).alias("m")).first()["m"]
-        last = (last["t"], last["upload_id"])
-    runs = 0
-    while max_batches is None or runs < max_batches:
-        pending = staged
-        if last is not None:
-            t = F.col("__t")
-            pending = staged.where((t > F.lit(last[0])) | ((t == F.lit(last[0])) & (F.col("upload_id") > F.lit(last[1]))))
-        batch_files = (pending.select("__t", "upload_id").distinct()
-                       .orderBy("__t", "upload_id").limit(files_per_batch).collect())
-        if not batch_files:
-            break
-        ids = [r["upload_id"] for r in batch_files]
-        name = f"batch={len(done_batches):06d}"
-        write_table(staged.where(F.col("upload_id").isin(ids)).drop("__t"), os.path.join(log, name))
-        done_batches.append(name)
-        last = (batch_files[-1]["__t"], batch_files[-1]["upload_id"])
-        runs += 1
-    if not done_batches:
-        return staged.limit(0).select("upload_id", "check_name", "failing_rows")
-    return spark.read.parquet(log).select("upload_id", "check_name", "failing_rows")
+    done = _logged_batches(spark, log)
+    pending = _not_logged(spark, lines, done)
+    counts = lambda part: per_file_check_counts(loaded_rows(part), campuses)
+    for span in _arrival_spans(pending, files_per_batch)[:max_batches]:
+        path = os.path.join(log, f"batch={len(done):06d}")
+        write_table(counts(pending.where(span)), path)
+        done.append(path)
+    result = spark.read.parquet(*done) if done else counts(pending)
+    return result.select("upload_id", "check_name", "failing_rows")
 
 
 def resumable_upload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
