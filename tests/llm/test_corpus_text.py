@@ -182,6 +182,17 @@ def test_language_model_counts_and_gain(spark):
     assert language_model.scored(docs, "false").count() == len(texts)
 
 
+def test_language_model_learns_which_word_follows(spark):
+    """Words with the same ending are followed by different ones; only the whole word before tells which."""
+    pick = random.Random(8)
+    line = lambda: " ".join(f"{i}same {i}next" for i in (pick.randrange(40) for _ in range(30)))
+    swapped = lambda: " ".join(f"{i}same {(i + 7) % 40}next" for i in (pick.randrange(40) for _ in range(30)))
+    docs = spark.createDataFrame([(i, line()) for i in range(250)] + [(i, swapped()) for i in range(250, 300)], "id long, text string")
+    got = {r.id: r.score / r.n_tokens for r in language_model.scored(docs, "id < 200").collect()}
+    right, wrong = (np.mean([got[i] for i in ids]) for ids in (range(200, 250), range(250, 300)))
+    assert right > -1.0 and right - wrong > 0.5
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert substring_dedup.remove_repeated_passages(none).count() == 0
