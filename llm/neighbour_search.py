@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from llm.tables import read, saved
-from llm.vectors import common_width, matrix, ranked, usable
+from llm.vectors import common_width, distinct_queries, matrix, ranked, usable
 
 SAMPLE, BRANCHES, LEAF_SAMPLE = 20_000, 8, 64
 TRIALS, RECALL = 200, 0.97
@@ -109,7 +109,7 @@ def _trial(ids: np.ndarray, queries: np.ndarray, k: int):
         for batch in batches:
             own, leaf = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             at, row, score = nearest(ids, queries, own, matrix(batch.column(1)), k)
-            yield pa.record_batch([pa.array(ids[at]), pa.array(own[row]), pa.array(score), pa.array(leaf[row])], names=["query_id", "vec_id", "score", "leaf"])
+            yield pa.record_batch([pa.array(ids[at]), pa.array(at), pa.array(own[row]), pa.array(score), pa.array(leaf[row])], names=["query_id", "query", "vec_id", "score", "leaf"])
     return run
 
 
@@ -118,27 +118,27 @@ def _visits(tree: Tree, n: int, sizes: dict[int, int], parts: dict[int, int], k:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, leaves, part = [], [], []
-            for i, query in enumerate(tree.fit(matrix(batch.column(1)))):
+            for i, (query, copies) in enumerate(zip(tree.fit(matrix(batch.column(1))), batch.column(3).to_pylist(), strict=True)):
                 seen = held = 0
                 for leaf in tree.walk(query):
-                    if seen >= n and held > k:
+                    if seen >= n and held >= k + copies:
                         break
                     seen, held = seen + 1, held + sizes.get(leaf, 0)
                     rows += [i] * parts.get(leaf, 0)
                     leaves += [leaf] * parts.get(leaf, 0)
                     part += range(parts.get(leaf, 0))
-            yield pa.record_batch([pa.array(leaves, pa.int32()), pa.array(part, pa.int32()), *(batch.column(j).take(pa.array(rows, pa.int64())) for j in (0, 1))], names=["leaf", "part", "query_id", "vector"])
+            yield pa.record_batch([pa.array(leaves, pa.int32()), pa.array(part, pa.int32()), *(batch.column(j).take(pa.array(rows, pa.int64())) for j in (0, 1, 2))], names=["leaf", "part", "query_id", "vector", "query"])
     return run
 
 
 def _search(k: int):
     def run(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+        found = [*[np.zeros(0, np.int64)] * 3, np.zeros(0)]
         if len(queries) and len(rows):
             query_ids, ids = queries["query_id"].to_numpy(), rows["vec_id"].to_numpy()
             at, row, score = nearest(query_ids, matrix(queries["vector"]), ids, matrix(rows["vector"]), k)
-            found = [query_ids[at], ids[row], score]
-        return pa.table(list(map(pa.array, found)), names=["query_id", "vec_id", "score"])
+            found = [query_ids[at], queries["query"].to_numpy()[at], ids[row], score]
+        return pa.table(list(map(pa.array, found)), names=["query_id", "query", "vec_id", "score"])
     return run
 
 
@@ -147,10 +147,12 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int, recall: f
 
     Both sides have vec_id and vector. Rows without an id, zero vectors and those with missing or
     non-finite components take no part. Equal cosines go to the smaller vec_id. `recall` is the
-    share of true neighbours that the trial queries must reach.
+    share of true neighbours that the trial queries must reach. Rows repeated in `queries` are one
+    query; different vectors under one id are queries of their own, each with k results.
     """
     fit = usable("vector") & F.exists("vector", lambda x: x != 0) & F.col("vec_id").isNotNull()
     queries, vectors = (x.where(fit).select("vec_id", "vector") for x in (queries, vectors))
+    queries = distinct_queries(queries, "vector")
     mixed = lambda rows, n: rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n).toArrow()
     sample, trials = mixed(vectors, SAMPLE), mixed(queries, TRIALS)
     tree = Tree(matrix(sample["vector"]))
@@ -159,16 +161,18 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int, recall: f
     parts = {leaf: math.ceil(n / BLOCK) for leaf, n in sizes.items()}
 
     ids, rows = trials["vec_id"].to_numpy(), matrix(trials["vector"])
-    found = filed.mapInArrow(_trial(ids, rows, k), "query_id long, vec_id long, score double, leaf int")
-    true = ranked(found, k).join(found.select("query_id", "vec_id", "leaf").distinct(), ["query_id", "vec_id"]).select("query_id", "leaf").toPandas()
-    order = {i: {leaf: n for n, leaf in enumerate(tree.walk(row), 1)} for i, row in zip(ids.tolist(), tree.fit(rows), strict=True)} if len(ids) else {}
+    found = filed.mapInArrow(_trial(ids, rows, k), "query_id long, query long, vec_id long, score double, leaf int")
+    true = ranked(found, k).join(found.select("query", "vec_id", "leaf").distinct(), ["query", "vec_id"]).select("query", "leaf").toPandas()
+    order = [{leaf: n for n, leaf in enumerate(tree.walk(row), 1)} for row in tree.fit(rows)] if len(ids) else []
     needed = sorted(order[i][leaf] for i, leaf in true.itertuples(index=False))
     n = needed[min(len(needed) - 1, math.ceil(recall * len(needed)))] if needed else 1
 
-    visits = queries.mapInArrow(_visits(tree, n, sizes, parts, k), "leaf int, part int, query_id long, vector array<float>")
+    copies = filed.groupBy("vec_id").agg(F.count("*").alias("copies"))
+    counted = queries.join(copies, "vec_id", "left").select("vec_id", "vector", "query", F.coalesce("copies", F.lit(0)).alias("copies"))
+    visits = counted.mapInArrow(_visits(tree, n, sizes, parts, k), "leaf int, part int, query_id long, vector array<float>, query long")
     split = vectors.sparkSession.createDataFrame(list(parts.items()), "leaf int, parts int")
     cut = filed.join(F.broadcast(split), "leaf").select("leaf", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"), "vec_id", "vector")
-    return ranked(visits.groupBy("leaf", "part").cogroup(cut.groupBy("leaf", "part")).applyInArrow(_search(k), "query_id long, vec_id long, score double"), k)
+    return ranked(visits.groupBy("leaf", "part").cogroup(cut.groupBy("leaf", "part")).applyInArrow(_search(k), "query_id long, query long, vec_id long, score double"), k).drop("query")
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

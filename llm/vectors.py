@@ -28,7 +28,12 @@ def common_width(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (a, b))
 
 
+def distinct_queries(queries: DataFrame, vector: str) -> DataFrame:
+    """Each id and vector once, with a `query` key that tells different vectors of one id apart."""
+    return queries.select("vec_id", vector).distinct().withColumn("query", F.xxhash64(vector))
+
+
 def ranked(found: DataFrame, k: int) -> DataFrame:
-    """The k best of (query_id, vec_id, score) per query with their rank; ties go to the smaller vec_id."""
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    """The k best of (query_id, query, vec_id, score) per query with their rank; ties go to the smaller vec_id."""
+    order = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score", "query")

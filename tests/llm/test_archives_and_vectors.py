@@ -57,6 +57,18 @@ def test_neighbours_reach_their_recall(spark):
     assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == 0] == [3000, 3001, 3002, 3003, 3004]
 
 
+def test_repeated_queries_search_once(spark):
+    rows = [(i, [float(i % 7 + 1), float(i)]) for i in range(40)]
+    table = spark.createDataFrame(rows + [rows[20]] * 30, "vec_id long, vector array<float>")
+    queries = table.where("vec_id = 20")
+    products = sorted(tuple(r) for r in exact_search.top_products(queries.withColumnRenamed("vector", "weights"), table.withColumnRenamed("vector", "weights"), 10).collect())
+    assert products == plain([(i, np.array(v)) for i, v in rows], [(20, np.array(rows[20][1]))], 10, lambda a, b: int(a @ b))
+    near = neighbour_search.nearest_neighbours(queries, table, 10).collect()
+    assert sorted(r["rank"] for r in near) == list(range(1, 11)) and len({r.vec_id for r in near} - {20}) == 10
+    two = spark.createDataFrame([(20, [1.0, 0.0]), (20, [0.0, 1.0])], "vec_id long, weights array<float>")
+    assert exact_search.top_products(two, table.withColumnRenamed("vector", "weights"), 10).count() == 20
+
+
 def test_vector_searches_with_few_or_no_rows(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (50, [1.0, 1.0])], "vec_id long, vector array<float>")
     assert neighbour_search.nearest_neighbours(few, few, 5).count() == 2
