@@ -76,7 +76,7 @@ def _indexed(shingles: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
 
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents to (id, size, node) and whether each of 1,024 classes has an odd number of their shingles, and segment contents that several sets of a batch have to (null, -count, contents)."""
+    """Documents to (id, key, size, node) and whether each of 1,024 classes has an odd number of their shingles, and segment contents that several sets of a batch have to (null, -count, contents)."""
     for batch in batches:
         sizes, nodes, contents = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64), {}
         odd = np.zeros((len(batch), PARITY_WORDS), np.int64)
@@ -86,7 +86,7 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 contents[nodes[i]] = np.concatenate([x for x, _ in _indexed(own)])
             classes = np.bincount((own % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
             odd[i] = np.packbits(classes.astype(np.uint8)).view(np.int64)
-        yield pa.record_batch([batch.column(0), pa.array(sizes), pa.array(nodes, mask=sizes == 0), *map(pa.array, odd.T)], names=["id", "n", "node", *PARITIES])
+        yield pa.record_batch([batch.column(0), batch.column(2), pa.array(sizes), pa.array(nodes, mask=sizes == 0), *map(pa.array, odd.T)], names=["id", "key", "n", "node", *PARITIES])
         if contents:
             every = np.concatenate(list(contents.values()))
             contents.clear()
@@ -94,7 +94,7 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = np.flatnonzero(np.r_[True, every[1:] != every[:-1]])
             count = np.diff(np.r_[first, len(every)])
             many = count > 1
-            yield pa.record_batch([pa.nulls(int(many.sum()), pa.int64()), pa.array(-count[many]), pa.array(every[first[many]].view(np.int64)), *[pa.nulls(int(many.sum()), pa.int64())] * PARITY_WORDS], names=["id", "n", "node", *PARITIES])
+            yield pa.record_batch([*[pa.nulls(int(many.sum()), pa.int64())] * 2, pa.array(-count[many]), pa.array(every[first[many]].view(np.int64)), *[pa.nulls(int(many.sum()), pa.int64())] * PARITY_WORDS], names=["id", "key", "n", "node", *PARITIES])
 
 
 def _index(common):
@@ -183,13 +183,13 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets_of(pairs: DataFrame, rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """(node, shingles) of the nodes in `pairs`, each from one text that has them."""
+    """(node, shingles) of the nodes in `pairs`, each from one text that has them, with an id if there is one."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    chosen = saved(rows.groupBy("node").agg(F.min("id").alias("id")).where("id is not null").join(wanted, "node", "left_semi").select("id"))
+    chosen = saved(rows.groupBy("node").agg(F.coalesce(F.min("id"), F.min("key")).alias("key")).join(wanted, "node", "left_semi").select("key"))
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_SLOTS))
-    slots = chosen.select(slot("id").alias("slot")).distinct()  # at most FILTER_SLOTS rows
-    near = texts.join(F.broadcast(slots), slot(texts["id"]) == slots["slot"], "left_semi")
-    return saved(near.join(chosen, "id", "left_semi").select("text").mapInArrow(_sets, "node long, shingles binary").dropDuplicates(["node"]))
+    slots = chosen.select(slot("key").alias("slot")).distinct()  # at most FILTER_SLOTS rows
+    near = texts.join(F.broadcast(slots), slot(texts["key"]) == slots["slot"], "left_semi")
+    return saved(near.join(chosen, "key", "left_semi").select("text").mapInArrow(_sets, "node long, shingles binary").dropDuplicates(["node"]))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -237,7 +237,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     but gives none its id; alone it has a null component.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profile = saved(texts.mapInArrow(_profile, f"id long, n long, node long, {' long, '.join(PARITIES)} long"))
+    texts = texts.withColumn("key", F.coalesce("id", F.xxhash64("text")))
+    profile = saved(texts.mapInArrow(_profile, f"id long, key long, n long, node long, {' long, '.join(PARITIES)} long"))
     rows = profile.where("n >= 0")
     common = profile.where("n < 0").groupBy("node").agg((-F.sum("n")).alias("n")).orderBy(F.desc("n"), "node").limit(COMMON_LIMIT).toPandas()
     value = common["node"].to_numpy(np.int64).view(np.uint64)

@@ -167,6 +167,16 @@ def test_classifiers_on_held_out_rows(spark):
     assert len(toxicity.fit(docs, empty.select("doc_id", F.col("toxic").alias("label")))[0]) == 0
 
 
+def test_a_text_without_id_joins_its_neighbours(spark):
+    """Each of the outer texts is near the middle one, which has no id, but not near the other."""
+    base = words_of(21, 200)
+    left, right = (base[:at] + [f"x{at + i}" for i in range(16)] + base[at + 16:] for at in (20, 150))
+    docs = frame(spark, [(1, " ".join(left)), (None, " ".join(base)), (3, " ".join(right))])
+    assert {r.component_id for r in similarity_join.similar_groups(docs).collect()} == {1}
+    apart = similarity_join.similar_groups(docs.where("doc_id is not null"))
+    assert {r.component_id for r in apart.collect()} == {1, 3}
+
+
 def test_language_model_counts_and_gain(spark):
     texts = [(i, " ".join(words_of(i, 80, 50))) for i in range(300)] + [(1000, None), (1001, ""), (1002, "never seen before")]
     docs = spark.createDataFrame(texts, "id long, text string")
