@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+EXACT_DOUBLES = 2.0 ** 53
+
 
 def usable(vector: str) -> Column:
     """Whether a vector is there, not empty, and all of its components are finite numbers."""
@@ -28,6 +30,14 @@ def common_width(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (a, b))
 
 
+def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """a @ b of whole numbers, exactly; doubles are used where they hold every sum."""
+    largest = lambda x: float(np.abs(x).max(initial=0))
+    if largest(a) * largest(b) * max(1, a.shape[-1]) < EXACT_DOUBLES:
+        return np.rint(a.astype(float) @ b.astype(float)).astype(np.int64)
+    return a.astype(np.int64) @ b.astype(np.int64)
+
+
 def distinct_queries(queries: DataFrame, vector: str) -> DataFrame:
     """Each id and vector once, with a `query` key that tells different vectors of one id apart."""
     return queries.select("vec_id", vector).distinct().withColumn("query", F.xxhash64(vector))
