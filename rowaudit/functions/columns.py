@@ -67,6 +67,19 @@ def round2(c: Column) -> Column:
     return F.round(c, 2)
 
 
+def exact_total(c: str | Column, decimals: int = 6) -> Column:
+    """Aggregate: the sum of present values, rounded half away from zero, whatever order they come in.
+
+    Doubles add up differently in another order. Here each is taken at its shortest decimal
+    form, to twelve places, and these are added exactly. Only a group with a value of 10^26 or
+    more, which has no such form, is added in doubles.
+    """
+    value = present_double(c)
+    exact = value.try_cast("decimal(38,12)")
+    rounded = F.round(F.sum(exact), decimals).cast("double")
+    return F.when(F.count_if(value.isNotNull() & exact.isNull()) > 0, F.round(F.sum(value), decimals)).otherwise(rounded)
+
+
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of a timestamp in UTC, independent of the session time zone."""
     micros = F.unix_micros(col(ts))

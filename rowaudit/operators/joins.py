@@ -67,9 +67,11 @@ def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame
 
 
 def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str,
-                hot: DataFrame, salts: int = SALTS) -> DataFrame:
+                hot: DataFrame, salts: int = SALTS, also: Column | None = None) -> DataFrame:
     """Equi-join ``big[big_key] == small[small_key]`` that spreads hot and NULL keys.
 
+    ``also`` is a further condition on the joined rows, such as an interval that must hold.
+
     ``hot`` is a one-column frame ``__hot_key`` of hot key values. Rows of ``big`` with a
     hot or NULL key get a salt from a hash of the whole row (deterministic, so a retried
     task reproduces it); other rows get salt 0. Rows of ``small`` with a hot key are
@@ -87,5 +89,6 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     s = (small.join(marks_small, F.col(small_key) == F.col("__hot_key_s"), "left")
          .withColumn("__salt_s", F.explode(F.when(F.col("__is_hot_s"), every).otherwise(F.array(F.lit(0)))))
          .drop("__hot_key_s", "__is_hot_s"))
-    joined = b.join(s, (F.col(big_key) == F.col(small_key)) & (F.col("__salt") == F.col("__salt_s")), how)
+    on = (F.col(big_key) == F.col(small_key)) & (F.col("__salt") == F.col("__salt_s"))
+    joined = b.join(s, on if also is None else on & also, how)
     return joined.drop("__salt", "__salt_s")

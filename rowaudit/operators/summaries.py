@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rowaudit import preset
 from rowaudit.functions import rules
 from rowaudit.functions.columns import percent
+from rowaudit.operators import findings
 from rowaudit.operators.checks import duplicate_keys
 from rowaudit.operators.expectations import flag_repeated
 
@@ -108,6 +109,11 @@ def digest(check_rows: dict[str, DataFrame], totals: DataFrame, limit: int = 5)
     for c in preset.CHECKS:
         part = first_rows(check_rows[c.name], c.no, limit)
         listed = part if listed is None else listed.unionByName(part)
+    return with_titles(totals, listed, limit)
+
+
+def with_titles(totals: DataFrame, listed: DataFrame, limit: int) -> DataFrame:
+    """The digest's rows: each check's title and total beside its ``listed`` rows, if any."""
     titles = F.element_at(F.array(*[F.lit(t) for t in preset.CHECK_TITLES]), F.col("check_no"))
     heads = totals.select(F.col("check_no").cast("int").alias("check_no"), titles.alias("title"),
                           F.col("failing_rows").alias("rows_returned"))
@@ -117,16 +123,23 @@ def digest(check_rows: dict[str, DataFrame], totals: DataFrame, limit: int = 5)
 
 
 def findings_digest(ts: DataFrame, campuses: DataFrame, limit: int = 5) -> DataFrame:
-    """Per check: total failing rows and its first ``limit`` result rows as JSON."""
-    return digest({c.name: c.rows(ts, campuses) for c in preset.CHECKS}, defect_rollup(ts, campuses), limit)
+    """Per check: total failing rows and its first ``limit`` result rows as JSON.
+
+    All row-level checks share one scan for the rows and one for the totals; each task keeps
+    ``limit`` rows per check before anything is shuffled.
+    """
+    return with_titles(defect_rollup(ts, campuses), findings.first(findings.all_findings(ts, campuses), limit), limit)
+
+
+def failed_checks() -> Column:
+    """The names of the checks a row fails, in rollup order, over the columns of ``with_check_failures``."""
+    return F.array_compact(F.array(*[F.when(F.col(fail_column(n)), F.lit(n)) for n in preset.CHECK_NAMES]))
 
 
 def row_defect_labels(failures: DataFrame) -> DataFrame:
     """Per row: the names of the checks it fails, in rollup order, and how many."""
-    names = F.filter(F.array(*[F.when(F.col(fail_column(n)), F.lit(n)) for n in preset.CHECK_NAMES]),
-                     lambda x: x.isNotNull())
-    return failures.select("row_id", "record_id", names.alias("failed_checks"),
-                           F.size(names).cast("int").alias("defect_count"))
+    return failures.select("row_id", "record_id", failed_checks().alias("failed_checks"),
+                           F.size(failed_checks()).cast("int").alias("defect_count"))
 
 
 def rates_by(failures: DataFrame, group: Column, group_name: str, keep_zero: bool = True) -> DataFrame:
@@ -151,16 +164,18 @@ def rates_by(failures: DataFrame, group: Column, group_name: str, keep_zero: boo
 BLOCKERS = ("null_record_id", "duplicate_record_id", "missing_hourly_rate", "pay_not_reconciled")
 
 
-def with_blockers(ts: DataFrame) -> DataFrame:
-    """Add ``blockers``: the stop-ship rules a row fails, in order (empty when none)."""
-    t = flag_repeated(ts, "record_id", DUP_FLAG)
-    hits = [
+def blockers(repeated: str) -> Column:
+    """The stop-ship rules a row fails, in order; ``repeated`` marks rows of repeated record_ids."""
+    return F.array_compact(F.array(
         F.when(F.col("record_id").isNull(), F.lit(BLOCKERS[0])),
-        F.when(F.col(DUP_FLAG), F.lit(BLOCKERS[1])),
+        F.when(F.col(repeated), F.lit(BLOCKERS[1])),
         F.when(rules.fails_missing(["hourly_rate"], []), F.lit(BLOCKERS[2])),
-        F.when(~rules.reconciles_flag("calculated_pay", "hours_worked", "hourly_rate"), F.lit(BLOCKERS[3])),
-    ]
-    return t.withColumn("blockers", F.filter(F.array(*hits), lambda x: x.isNotNull())).drop(DUP_FLAG)
+        F.when(~rules.reconciles_flag("calculated_pay", "hours_worked", "hourly_rate"), F.lit(BLOCKERS[3]))))
+
+
+def with_blockers(ts: DataFrame) -> DataFrame:
+    """Add ``blockers``: the stop-ship rules a row fails, in order (empty when none)."""
+    return flag_repeated(ts, "record_id", DUP_FLAG).withColumn("blockers", blockers(DUP_FLAG)).drop(DUP_FLAG)
 
 
 def clean_rows(failures: DataFrame) -> DataFrame:

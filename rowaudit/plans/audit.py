@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rowaudit import preset
 from rowaudit.operators import expectations as ex
-from rowaudit.operators import summaries
+from rowaudit.operators import findings, summaries
 from rowaudit.plans.expectations import load_rules, result_documents, suite_tables
 from rowaudit.sources.sinks import lookup_values, write_csv, write_documents
 from rowaudit.sources.storage import output_dir, write_table, write_tables
@@ -45,6 +45,17 @@ def sql_audit_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(run_checks(ts, campuses, out), os.path.join(out, "counts"))
 
 
+def full_findings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every result row of every check with its place in the findings report, gravest first.
+
+    The full result rows are stored per check; its files, taken by name, read in report order.
+    """
+    found = findings.all_findings(read_table(spark, tables_dir, TIMESHEETS), read_table(spark, tables_dir, VALID_CAMPUSES))
+    ordered = findings.positioned(found).sortWithinPartitions("check_no", "position")
+    report = write_table(ordered, os.path.join(output_dir(spark, "findings_report"), "findings"), partition_by=("check_no",))
+    return report.select("check_no", "position", "row_id", "record_id")
+
+
 def full_audit_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scheduled run: checks, every suite, summaries and result documents; returns the ranked
     defect chart data. Independent outputs are written side by side."""

@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowaudit.plans import audit, checks, expectations, incremental, records, shared, synth, uploads
+from rowaudit.plans import (alerts, audit, checks, corrections, expectations, incremental, layers, payroll, records,
+                            shared, synth, uploads)
 from rowaudit.streaming import jobs as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -49,6 +50,15 @@ QUERIES: dict[str, Query] = {
     "conflicting_duplicates": records.conflicting_duplicates,
     "duplicate_pay_exposure": records.duplicate_pay_exposure,
     "resubmitted_periods": records.resubmitted_periods,
+    "resubmission_chains": records.resubmission_chains,
+    "self_approved_timesheets": records.self_approved_timesheets,
+    "suite_failure_alerts": alerts.suite_failure_alerts,
+    "suite_history_run": alerts.suite_history_run,
+    "full_findings_report": audit.full_findings_report,
+    "check_layer_differences": layers.check_layer_differences,
+    "correction_effects_run": corrections.correction_effects_run,
+    "payroll_register_run": payroll.payroll_register_run,
+    "defect_rates_by_sending_site": uploads.defect_rates_by_sending_site,
     "employee_period_hours_over_cap": records.employee_period_hours_over_cap,
     "current_roster": records.current_roster,
     "roster_dates_out_of_order": records.roster_dates_out_of_order,

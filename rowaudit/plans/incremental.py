@@ -45,13 +45,18 @@ def upload_versions(rows: DataFrame) -> DataFrame:
                        "upload_id", "line_no", F.col("received_at").alias("event_time"), *STORE_COLUMNS[6:])
 
 
+def version_order() -> list[Column]:
+    """What the newest version of a record is the largest by."""
+    rank = F.when(F.col("source") == "upload", F.lit(1)).otherwise(F.lit(0))
+    seq = F.coalesce(F.col("line_no").cast("long"), F.col("row_id"))
+    return [F.col("event_time").alias("__t"), rank.alias("__r"), F.coalesce(F.col("upload_id"), F.lit(-1)).alias("__u"),
+            seq.alias("__s")]
+
+
 def newest_versions(versions: DataFrame) -> DataFrame:
     """One row per record_id: latest time; on a tie an upload beats a stored row, then the
     larger upload_id, then the larger line_no or row_id."""
-    rank = F.when(F.col("source") == "upload", F.lit(1)).otherwise(F.lit(0))
-    seq = F.coalesce(F.col("line_no").cast("long"), F.col("row_id"))
-    best = F.max(F.struct(F.col("event_time").alias("__t"), rank.alias("__r"),
-                          F.coalesce(F.col("upload_id"), F.lit(-1)).alias("__u"), seq.alias("__s"),
+    best = F.max(F.struct(*version_order(),
                           *[F.col(c).alias(f"__c_{c}") for c in STORE_COLUMNS if c != "record_id"]))
     return (versions.groupBy("record_id", "key_bucket").agg(best.alias("__b"))
             .select("record_id", "key_bucket",

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from rowaudit import preset
 from rowaudit.functions import rules
 from rowaudit.functions.columns import present_double
-from rowaudit.operators import checks, dedup, graph, profile, roster
+from rowaudit.operators import approvals, chains, checks, dedup, graph, profile, roster
 from rowaudit.operators.joins import HOT_KEY_ROWS
 from rowaudit.sources.storage import output_dir, write_table
-from rowaudit.sources.tables import EMPLOYEES, TIMESHEETS, VALID_CAMPUSES, read_table
+from rowaudit.sources.tables import EMPLOYEES, SUPERVISOR_ACCOUNTS, TIMESHEETS, VALID_CAMPUSES, read_table
 
 LATEST = ("loaded_at", "row_id")
 
@@ -46,6 +46,18 @@ def resubmitted_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup.keys_per_group(_ts(spark, tables_dir), ["employee_id", "pay_period_end"], "record_id")
 
 
+def resubmission_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which record_id replaced which: those of one employee and pay period in load order."""
+    return chains.replacement_chains(_ts(spark, tables_dir), ["employee_id", "pay_period_end"], "record_id", "row_id")
+
+
+def self_approved_timesheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timesheets approved under a supervisor id that the employee held on the approval day."""
+    return approvals.held_on_day(
+        _ts(spark, tables_dir).select("row_id", "record_id", "employee_id", "supervisor_id", "approved_date", "calculated_pay"),
+        read_table(spark, tables_dir, SUPERVISOR_ACCOUNTS), ["supervisor_id", "employee_id"], "approved_date")
+
+
 def employee_period_hours_over_cap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employees whose hours over the kept (deduplicated) sheets of one period exceed 40."""
     kept = dedup.latest_per_key(_ts(spark, tables_dir), "record_id", LATEST,

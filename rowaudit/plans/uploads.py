@@ -8,9 +8,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowaudit.operators import summaries
 from rowaudit.sources import upload_csv
 from rowaudit.sources.storage import output_dir, write_table, write_tables
-from rowaudit.sources.tables import AUDIT_TABLES, UPLOAD_LINES, UPLOADS, read_table
+from rowaudit.sources.tables import AUDIT_TABLES, UPLOAD_LINES, UPLOADS, VALID_CAMPUSES, read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,6 +49,16 @@ def loaded_rows(lines: DataFrame) -> DataFrame:
     return upload_csv.typed(upload_csv.parse(lines), keep=["received_at"])
 
 
+def defect_rates_by_sending_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per campus that sent the file and check: loaded rows, failing rows and failing percentage.
+
+    Rows of files that the manifest does not list form a group of their own (NULL).
+    """
+    senders = read_table(spark, tables_dir, UPLOADS).select("upload_id", F.col("campus").alias("sending_site"))
+    failures = summaries.with_check_failures(loaded_rows(_lines(spark, tables_dir)), read_table(spark, tables_dir, VALID_CAMPUSES))
+    return summaries.rates_by(failures.join(senders, "upload_id", "left"), F.col("sending_site"), "sending_site")
+
+
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, row_count)`` for each table, every row counted."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")

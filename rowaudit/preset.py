@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowaudit.functions import rules
+from rowaudit.functions.columns import round2
 from rowaudit.operators import checks
 from rowaudit.operators.joins import flag_membership
 
@@ -131,6 +132,30 @@ CHECKS: tuple[Check, ...] = (
 
 CHECKS_BY_NAME = {c.name: c for c in CHECKS}
 
+PAY = ("calculated_pay", "hours_worked", "hourly_rate")
+
+
+def result_columns(check: Check) -> list[str | Column]:
+    """The columns of a row-level check's result rows, as expressions over the timesheets."""
+    own: dict[int, list[str | Column]] = {
+        2: ["campus", "hourly_rate"],
+        3: ["hours_worked", rules.range_issue("hours_worked", HOURS_LOW, HOURS_HIGH).alias("issue_type")],
+        4: ["hourly_rate"],
+        5: ["hours_worked", "hourly_rate", "calculated_pay",
+            round2(rules.expected_amount("hours_worked", "hourly_rate")).alias("expected_pay"),
+            round2(rules.pay_difference(*PAY)).alias("variance")],
+        6: ["submitted_date", "approved_date",
+            rules.sequence_days("submitted_date", "approved_date").alias("days_variance")],
+        7: ["campus"],
+        8: ["pay_status"],
+    }
+    return [*KEEP, *own[check.no]]
+
+
+def gravity(check: Check) -> Column:
+    """What a row-level check's rows are ordered by, gravest first; NULL where load order is all."""
+    return F.abs(rules.pay_difference(*PAY)) if check.no == 5 else F.lit(None).cast("double")
+
 
 def with_campus_flag(ts: DataFrame, campuses: DataFrame) -> DataFrame:
     """Add the boolean membership of ``campus`` in the lookup (a broadcast left join)."""

@@ -17,6 +17,7 @@ EMPLOYEES = "employees"
 UPLOADS = "uploads"
 UPLOAD_LINES = "upload_lines"
 EXPECTATION_SUITE = "expectation_suite"
+SUPERVISOR_ACCOUNTS = "supervisor_accounts"
 
 # The six tables of a timesheet audit, in load-log order.
 AUDIT_TABLES = (TIMESHEETS, VALID_CAMPUSES, EMPLOYEES, UPLOADS, UPLOAD_LINES, EXPECTATION_SUITE)
