@@ -1,11 +1,18 @@
 """Headered CSV read by header name and typed with the load rules."""
 
+import csv
+import io
 import os
+import random
+import struct
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowaudit import preset
 from rowaudit.sources.csv_files import normalize, read_csv_table, write_csv_table
+from rowaudit.sources.sinks import csv_field
 
 HEADER_REORDERED = ("supervisor_id,record_id,employee_id,employee_name,campus,department,pay_period_end,"
                     "hours_worked,hourly_rate,calculated_pay,pay_status,submitted_date,approved_date,source_system")
@@ -62,3 +69,40 @@ def test_write_then_read_round_trip(spark, scratch):
     a = ts.select(*text).fillna("")
     b = back.select(*text)
     assert a.exceptAll(b).count() == 0
+
+
+def test_one_file_with_line_breaks_is_read_by_many_tasks(spark, scratch):
+    # Made-up rows; notes hold line breaks, quotes and commas, some longer than a split.
+    pick = random.Random(9)
+    pieces = ["a", ",", "\n", '"', "\r\n", " b ", "\n\n", "é", "1"]
+    rows = [(str(i), "".join(pick.choice(pieces) for _ in range(pick.choice([1, 5, 40]))) + "x", "end") for i in range(900)]
+    rows[450] = ("450", "long\n" * 3000 + "x", "end")
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\r\n").writerows([("id", "note", "last"), *rows])
+    path = os.path.join(_write(os.path.join(scratch, "broken"), "one.csv", text.getvalue() + "\r\n"), "one.csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+        assert spark.read.text(path).rdd.getNumPartitions() > 8
+        got = [tuple(r) for r in read_csv_table(spark, path, ["id", "note", "last"], multi_line=True).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(got) == sorted(rows)
+    assert [r[0] for r in got] == [r[0] for r in rows]
+
+
+def test_another_header_in_the_folder_raises(spark, scratch):
+    folder = os.path.join(scratch, "mixed")
+    _write(folder, "a.csv", "id,note\n1,x\n")
+    _write(folder, "b.csv", "note,id\nx,1\n")
+    with pytest.raises(Exception, match="unlike header"):
+        read_csv_table(spark, folder, ["id", "note"], multi_line=True).collect()
+
+
+def test_every_finite_double_survives_export(spark):
+    pick = random.Random(3)
+    values = [struct.unpack("<d", pick.randbytes(8))[0] for _ in range(3000)]
+    values = [v for v in values if v == v and abs(v) != float("inf")] + [1e-19, 1.2345678901234568e-05, 1e21, 1e7, 12345678.9, 5e-324, 1.7976931348623157e308, -0.0, 0.001, -2.5e-7]
+    got = spark.createDataFrame([(v,) for v in values], "v double").select(csv_field(F.col("v"), T.DoubleType()), "v").collect()
+    assert all(float(text) == v and "E" not in text for text, v in got)
+    assert {v: text for text, v in got if v in (1e-19, 1e21, 12345678.9, 1e7)} == {1e-19: "0." + "0" * 18 + "1", 1e21: "1" + "0" * 21 + ".0", 12345678.9: "12345678.9", 1e7: "10000000.0"}
