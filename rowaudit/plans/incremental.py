@@ -8,14 +8,12 @@ a ``groupBy`` (no window) and replaces the table after a reliable checkpoint.
 
 from __future__ import annotations
 
-import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowaudit import preset
-from rowaudit.operators.expectations import flag_repeated
 from rowaudit.plans.uploads import loaded_rows
 from rowaudit.sources import files
 from rowaudit.sources.storage import checkpoint_dir, output_dir, write_table
@@ -23,7 +21,9 @@ from rowaudit.sources.tables import TIMESHEETS, UPLOAD_LINES, VALID_CAMPUSES, re
 
 KEY_BUCKETS = 64
 NULL_KEY_BUCKET = -1
-MOST_BATCHES = 4  # steps in which one run of the resumable validation logs its files
+# Steps in which one run of the resumable validation logs its files: a stop loses at most the work on
+# about a tenth of them.
+BATCHES = 10
 STORE_COLUMNS = ("record_id", "source", "row_id", "upload_id", "line_no", "event_time",
                  *[c for c in preset.TIMESHEET_COLUMNS if c != "record_id"])
 
@@ -98,18 +98,18 @@ def incremental_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Resumable validation.
 
 def per_file_check_counts(rows: DataFrame, campuses: DataFrame) -> DataFrame:
-    """Eight failing-row counts per loaded file; duplicates are counted within the file."""
+    """Eight failing-row counts per loaded file; duplicates are counted within the file.
+
+    Rows are counted per file and record_id first, which gives the repeated ones without a join.
+    """
     t = preset.with_campus_flag(rows, campuses)
-    t = t.withColumn("__file_key", F.when(F.col("record_id").isNotNull(),
-                                          F.concat_ws("\u0000", F.col("upload_id").cast("string"),
-                                                      F.col("record_id"))))
-    t = flag_repeated(t, "__file_key", "__dup")
-    fails = [F.col("__dup") if c.fails is None else c.fails() for c in preset.CHECKS]
-    grouped = t.groupBy("upload_id", "received_at").agg(
-        *[F.count_if(f).alias(f"__f{i}") for i, f in enumerate(fails)])
+    file, row_level = ["upload_id", "received_at"], [c for c in preset.CHECKS if c.fails is not None]
+    records = t.groupBy(*file, "record_id").agg(F.count(F.lit(1)).alias("__n"),
+                                                *[F.count_if(c.fails()).alias(c.name) for c in row_level])
+    repeated = F.sum(F.when(F.col("record_id").isNotNull() & (F.col("__n") > 1), F.col("__n")).otherwise(0))
+    grouped = records.groupBy(*file).agg(*[(repeated if c.fails is None else F.sum(c.name)).alias(c.name) for c in preset.CHECKS])
     per_check = F.array(*[F.struct(F.lit(c.no).alias("check_no"), F.lit(c.name).alias("check_name"),
-                                   F.col(f"__f{i}").alias("failing_rows"))
-                          for i, c in enumerate(preset.CHECKS)])
+                                   F.col(c.name).alias("failing_rows")) for c in preset.CHECKS])
     return grouped.select("upload_id", "received_at", F.inline(per_check))
 
 
@@ -119,52 +119,53 @@ def _logged_batches(spark: SparkSession, log: str) -> list[str]:
 
 
 def _not_logged(spark: SparkSession, lines: DataFrame, batches: list[str]) -> DataFrame:
-    """Lines of files that arrived after the last logged one, or with it but were not logged."""
+    """Lines of files that no batch has logged, whenever they arrived."""
     if not batches:
         return lines
-    logged = spark.read.parquet(*batches)
-    last = logged.agg(F.max("received_at")).first()[0]
-    recent = F.lit(True) if last is None else F.col("received_at").isNull() | (F.col("received_at") >= F.lit(last))
-    return lines.where(recent).join(logged.where(recent).select("upload_id").distinct(), "upload_id", "left_anti")
+    return lines.join(spark.read.parquet(*batches).select("upload_id").distinct(), "upload_id", "left_anti")
 
 
-def _arrival_spans(lines: DataFrame, files_per_batch: int) -> list[Column]:
-    """Conditions that cut ``lines`` by arrival time into up to ``MOST_BATCHES`` parts of similar size."""
-    shares = [i / MOST_BATCHES for i in range(1, MOST_BATCHES)]
+def _arrival_spans(lines: DataFrame, batches: int) -> list[Column]:
+    """Conditions that cut ``lines`` by arrival time into up to ``batches`` parts of similar size."""
+    shares = [i / batches for i in range(1, batches)]
     n_files, times = lines.agg(F.count_distinct("upload_id"),
-                               F.percentile_approx(F.unix_micros("received_at"), shares, 10_000)).first()
-    n = min(MOST_BATCHES, math.ceil(n_files / files_per_batch))
-    ends = sorted({times[i * MOST_BATCHES // n - 1] for i in range(1, n)}) if times else []
+                               F.percentile_approx(F.unix_micros("received_at"), shares or [0.5], 10_000)).first()
+    ends = sorted(set(times or []) if shares else [])
     arrived, at = F.col("received_at"), lambda end: F.timestamp_micros(F.lit(end))
     if not ends:
-        return [F.lit(True)] * min(n, 1)
+        return [F.lit(True)] * min(n_files, 1)
     return [arrived.isNull() | (arrived <= at(ends[0])),
             *[(arrived > at(low)) & (arrived <= at(high)) for low, high in zip(ends, ends[1:])],
             arrived > at(ends[-1])]
 
 
 def validate_files_resumably(spark: SparkSession, lines: DataFrame, campuses: DataFrame, state: str,
-                             files_per_batch: int = 20_000, max_batches: int | None = None) -> DataFrame:
-    """Validate accepted upload files in arrival order, appending each batch of files'
-    counts to a log at ``state``/log; a restart resumes after the last logged file.
-
-    The log is its own progress record: a batch folder counts only once Spark has
-    committed it, and a half-written batch is rewritten in place, so no file is logged
-    twice or skipped. A batch is a span of arrival times that is read and parsed on its own:
-    a restart parses no logged file again. However many files wait, a run takes at most
-    ``MOST_BATCHES`` batches, so its work grows in line with them. ``max_batches`` stops
-    early, as an interrupted run would.
+                             batches: int = BATCHES, max_batches: int | None = None) -> DataFrame:
+    """Validate upload files in arrival order, appending each batch of files' counts to a log at
+    ``state``/log; a restart goes on with the files that are not logged.
+
+    The log is its own progress record: a batch folder counts only once Spark has committed it,
+    and a half-written batch is rewritten in place, so no file is logged twice or skipped. Files
+    stored late are validated by the next run, however early they arrived. Refused files are
+    logged too, without counts, and not parsed again. A run cuts the waiting files into
+    ``batches`` spans of arrival time with about as many lines each, which bounds what a stop
+    can lose at any size. ``max_batches`` stops early, as an interrupted run would.
     """
     log = os.path.join(state, "log")
     done = _logged_batches(spark, log)
     pending = _not_logged(spark, lines, done)
-    counts = lambda part: per_file_check_counts(loaded_rows(part), campuses)
-    for span in _arrival_spans(pending, files_per_batch)[:max_batches]:
+
+    def counts(part: DataFrame) -> DataFrame:
+        files_of = part.select(F.col("upload_id").alias("file")).distinct()
+        checked = per_file_check_counts(loaded_rows(part), campuses)
+        return files_of.join(checked, F.col("file") == F.col("upload_id"), "left").drop("upload_id").withColumnRenamed("file", "upload_id")
+
+    for span in _arrival_spans(pending, batches)[:max_batches]:
         path = os.path.join(log, f"batch={len(done):06d}")
         write_table(counts(pending.where(span)), path)
         done.append(path)
     result = spark.read.parquet(*done) if done else counts(pending)
-    return result.select("upload_id", "check_name", "failing_rows")
+    return result.where(F.col("check_name").isNotNull()).select("upload_id", "check_name", "failing_rows")
 
 
 def resumable_upload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

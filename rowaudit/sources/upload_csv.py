@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowaudit import preset
-from rowaudit.operators.joins import HOT_KEY_ROWS, hot_keys, salted_join
+from rowaudit.operators.joins import HOT_KEY_ROWS, salted_join
 
 # One CSV field after its comma: a quoted field (quotes doubled inside) or a run of
 # non-comma characters. The line is split with a comma put in front of it, so every
@@ -87,7 +87,8 @@ def parse(lines: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     through salted joins, so one very large file is spread over many tasks.
     """
     uniq = distinct_lines(lines)
-    hot = hot_keys(uniq, "upload_id", hot_rows)
+    # A file with that many lines has a line of that number: no need to count the lines of all files.
+    hot = lines.where(F.col("line_no") >= hot_rows).select(F.col("upload_id").alias("__hot_key")).distinct()
     headers = _headers(uniq)
     data = (uniq.where(F.col("line_no") > 0)
             .withColumn("__clean", without_cr(F.col("line")))

@@ -2,11 +2,13 @@
 
 import os
 import shutil
+from datetime import datetime
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from rowaudit import preset
 from rowaudit.plans import incremental, records, uploads
 from rowaudit.sources.tables import read_table
 from rowaudit.streaming import jobs as streaming
@@ -101,9 +103,9 @@ def test_resumable_validation_resumes_without_repeats(spark, scratch):
     campuses = read_table(spark, SF, "valid_campuses")
     whole = os.path.join(scratch, "whole")
     stopped = os.path.join(scratch, "stopped")
-    once = sorted(tuple(r) for r in incremental.validate_files_resumably(spark, lines, campuses, whole, 10).collect())
-    incremental.validate_files_resumably(spark, lines, campuses, stopped, 10, max_batches=2)
-    resumed = incremental.validate_files_resumably(spark, lines, campuses, stopped, 10)
+    once = sorted(tuple(r) for r in incremental.validate_files_resumably(spark, lines, campuses, whole, 3).collect())
+    incremental.validate_files_resumably(spark, lines, campuses, stopped, 3, max_batches=1)
+    resumed = incremental.validate_files_resumably(spark, lines, campuses, stopped, 2)
     assert sorted(tuple(r) for r in resumed.collect()) == once
     per_file = resumed.groupBy("upload_id").count().collect()
     assert {r["count"] for r in per_file} == {8}
@@ -111,6 +113,23 @@ def test_resumable_validation_resumes_without_repeats(spark, scratch):
     assert {r.upload_id for r in per_file} == accepted
 
 
+def test_files_stored_late_are_validated(spark, scratch):
+    """Made-up files with one row each; the file of 7 January is stored after later ones were logged."""
+    header, row = ",".join(preset.TIMESHEET_COLUMNS), "TS-{},E,N,C,D,2026-01-01,50,10,500,Approved,2026-01-02,2026-01-03,S"
+    bad = row.replace(",50,", ",n/a,")
+    day = lambda i, text: [(i, 0, header, datetime(2026, 1, i)), (i, 1, text.format(i), datetime(2026, 1, i)), (i, 2, text.format(i), datetime(2026, 1, i))]
+    files = lambda *parts: spark.createDataFrame([r for p in parts for r in p], "upload_id long, line_no int, line string, received_at timestamp")
+    campuses = spark.createDataFrame([("C",)], "campus string")
+    run = lambda lines: {(r.upload_id, r.check_name): r.failing_rows for r in incremental.validate_files_resumably(spark, lines, campuses, scratch, 2).collect()}
+    first = run(files(day(5, row), day(6, bad), day(9, row)))
+    assert {i for i, _ in first} == {5, 9} and first[5, "duplicate_record_id"] == first[5, "hours_worked_out_of_range"] == 2
+    batches = len(os.listdir(os.path.join(scratch, "log")))
+    assert run(files(day(5, row), day(6, bad), day(9, row))) == first
+    assert len(os.listdir(os.path.join(scratch, "log"))) == batches  # the refused file is not parsed again
+    later = run(files(day(5, row), day(6, bad), day(7, row), day(9, row), day(11, row)))
+    assert {i for i, _ in later} == {5, 7, 9, 11} and sum(later.values()) == 4 * 4
+
+
 def _landing(spark, src_table, folder, parts):
     """Write a table as several Parquet files, one per part, in arrival order."""
     os.makedirs(folder, exist_ok=True)
@@ -186,7 +205,6 @@ def test_late_loads_per_day_match_pandas(spark, scratch):
 def test_check_monitor_per_day_matches_batch(spark, scratch):
     from rowaudit.functions.columns import utc_date
     from rowaudit.operators import summaries
-    from rowaudit import preset
     ts = read_table(spark, ODD, "timesheets")
     campuses = read_table(spark, ODD, "valid_campuses")
     cut = ts.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY row_id)")).first()[0]
