@@ -3,7 +3,7 @@ file after another with a log that survives a stop.
 
 The stored timesheet table is partitioned by a hash bucket of record_id. An upsert takes
 the newest version of each record among the stored, the loaded and the uploaded rows with
-a ``groupBy`` (no window) and replaces the table after a reliable checkpoint.
+a ``groupBy`` (no window) and replaces only the buckets in which a record is new or changed.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rowaudit import preset
 from rowaudit.plans.uploads import loaded_rows
 from rowaudit.sources import files
-from rowaudit.sources.storage import checkpoint_dir, output_dir, write_table
+from rowaudit.sources.storage import checkpoint_dir, output_dir, replace_partitions, write_table
 from rowaudit.sources.tables import TIMESHEETS, UPLOAD_LINES, VALID_CAMPUSES, read_table
 
 KEY_BUCKETS = 64
@@ -63,26 +63,48 @@ def newest_versions(versions: DataFrame) -> DataFrame:
                     *[F.col(f"__b.__c_{c}").alias(c) for c in STORE_COLUMNS if c != "record_id"]))
 
 
+def touched_buckets(stored: DataFrame, versions: DataFrame) -> list[int]:
+    """Buckets of the stored table in which ``versions`` would add or replace a record.
+
+    One aggregate compares the stored winner of each record with the newest version; rows
+    without a record_id are told apart by row_id. There are at most as many buckets as the table has.
+    """
+    both = stored.withColumn("__stored", F.lit(True)).unionByName(versions.withColumn("__stored", F.lit(False)))
+    order = F.struct(*version_order())
+    nameless = F.when(F.col("record_id").isNull(), F.col("row_id")).alias("__row")
+    winners = both.groupBy("key_bucket", "record_id", nameless).agg(
+        F.max(order).alias("__best"), F.max(F.when(F.col("__stored"), order)).alias("__kept"))
+    changed = winners.where(F.col("__kept").isNull() | (F.col("__best") > F.col("__kept")))
+    return [r.key_bucket for r in changed.select("key_bucket").distinct().collect()]
+
+
 def upsert(spark: SparkSession, store: str, seed: DataFrame, incoming: DataFrame,
            buckets: int = KEY_BUCKETS) -> DataFrame:
     """Merge the versions ``seed`` and ``incoming`` into the bucketed table at ``store`` and return it.
 
-    ``seed`` holds the loaded table's rows, also those added since the last run. Applying the
-    same versions again changes nothing: each record keeps the same winner. Rows with a NULL
-    record_id come from ``seed`` alone, each row_id once. Spark sizes the written files by
-    their bytes, so a large bucket is written by several tasks.
+    ``seed`` holds the loaded table's rows, also those added since the last run. Only buckets
+    that gain or change a record are merged and written; the files of the others stay. Applying
+    the same versions again writes nothing: each record keeps the same winner. Should a run
+    be lost while it replaces buckets, the next one finds their records missing and writes
+    them again. Rows with a NULL record_id come from ``seed`` alone, each row_id once. Spark sizes
+    the written files by their bytes, so a large bucket is written by several tasks.
     """
     checkpoint_dir(spark)
-    keyed = lambda df: df.withColumn("key_bucket", key_bucket(F.col("record_id"), buckets))
+    keyed = lambda df: df.withColumn("key_bucket", key_bucket(F.col("record_id"), buckets).cast("int"))
     versions = keyed(seed)
-    columns = versions.columns
-    if files.committed(spark, store):
-        versions = versions.unionByName(spark.read.parquet(store).select(*columns))
-    named = versions.where(F.col("record_id").isNotNull()).unionByName(
-        keyed(incoming).where(F.col("record_id").isNotNull()).select(*columns))
+    versions = versions.unionByName(keyed(incoming).where(F.col("record_id").isNotNull()).select(*versions.columns))
+    known = files.committed(spark, store)
+    if known:
+        stored = spark.read.parquet(store).select(*versions.columns)
+        touched = touched_buckets(stored, versions)
+        if not touched:
+            return spark.read.parquet(store)
+        versions = versions.unionByName(stored).where(F.col("key_bucket").isin(touched))
     nameless = versions.where(F.col("record_id").isNull()).dropDuplicates(["row_id"])
-    merged = newest_versions(named).select(*columns).unionByName(nameless).checkpoint()
-    return write_table(merged.hint("rebalance", "key_bucket"), store, partition_by=("key_bucket",))
+    merged = newest_versions(versions.where(F.col("record_id").isNotNull())).select(*versions.columns).unionByName(nameless)
+    merged = merged.checkpoint().hint("rebalance", "key_bucket")
+    write = replace_partitions if known else write_table
+    return write(merged, store, partition_by=("key_bucket",))
 
 
 def incremental_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

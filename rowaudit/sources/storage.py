@@ -59,6 +59,18 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return spark.read.parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> DataFrame:
+    """Replace those partitions of the table at ``path`` that ``df`` has rows for and return the table.
+
+    The files of other partitions stay as they are.
+    """
+    spark = df.sparkSession
+    files.ensure_replaceable(spark, path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    files.mark_owned(spark, path)
+    return spark.read.parquet(path)
+
+
 def write_tables(items: list[tuple[DataFrame, str]], parallel: int = 4) -> list[DataFrame]:
     """Write independent tables with ``write_table``, submitting up to ``parallel`` Spark jobs
     at once from driver threads, and return the stored copies in the same order.

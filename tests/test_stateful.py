@@ -241,3 +241,24 @@ def test_upsert_rerun_after_the_table_has_grown(spark, scratch):
     fresh = incremental.upsert(spark, f"{scratch}/b", ts, none)
     rows = lambda df: sorted((str(r.record_id), r.row_id) for r in df.collect())
     assert rows(rerun) == rows(fresh)
+
+
+def test_small_upload_leaves_other_buckets_alone(spark, scratch):
+    ts = incremental.existing_versions(read_table(spark, SF_SMALL, "timesheets"))
+    store = os.path.join(scratch, "store")
+    none = ts.limit(0)
+    incremental.upsert(spark, store, ts, none)
+    files_of = lambda: {d: sorted(os.listdir(os.path.join(store, d))) for d in os.listdir(store) if d.startswith("key_bucket=")}
+    before = files_of()
+    assert len(before) > 60
+    incremental.upsert(spark, store, ts, none)
+    assert files_of() == before  # the same versions again write nothing
+    later = F.lit("2027-06-01").cast("timestamp")
+    corrected = ts.where("record_id is not null").orderBy("row_id").limit(3).withColumns(
+        {"source": F.lit("upload"), "line_no": F.col("row_id").cast("int"), "event_time": later, "hours_worked": F.lit(1.5)})
+    table = incremental.upsert(spark, store, ts, corrected)
+    changed = {d for d, names in files_of().items() if names != before.get(d)}
+    assert 0 < len(changed) <= 3
+    fresh = incremental.upsert(spark, os.path.join(scratch, "fresh"), ts, corrected)
+    rows = lambda df: sorted(str((r.record_id, r.row_id, r.source, r.hours_worked)) for r in df.collect())
+    assert rows(table) == rows(fresh) and table.where("hours_worked = 1.5 and source = 'upload'").count() == corrected.select("record_id").distinct().count()
