@@ -1,11 +1,13 @@
 """Expectations: metrics and pass/fail verdicts per rule, and suites of rules.
 
 An expectation suite is configuration, one row per rule, so it is read to the
-driver once (with a size limit) and turned into a plan. The data never leaves the
-executors:
+driver once and turned into a plan. The data never leaves the executors:
 
 * every ``not_null``, ``between`` and ``in_set`` rule on one table is counted by a
   single ``agg`` of ``count_if`` expressions, so ten rules cost one scan;
+* a table with more than ``COMPILED_RULES`` such rules gets them as data instead: one array
+  of rules per column, which each row's value is held against, so that the plan does not
+  grow with the rules;
 * each ``unique`` rule is one ``groupBy`` of its column, combined map-side, whose
   group counts give the missing and repeated rows;
 * samples keep the 20 smallest ``row_id`` per rule with a ``row_number`` limit that
@@ -19,10 +21,11 @@ kinds divide by ``n - m``. Each division happens before the ``* 100``.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,8 +34,10 @@ from rowaudit.operators.joins import HOT_KEY_ROWS, salted_join
 
 KINDS = ("not_null", "unique", "between", "in_set")
 
-# A suite table larger than this is a mistake, not configuration.
+# Unexpected rows kept per rule as examples.
 SAMPLE_SIZE = 20
+# Up to so many row-level rules on a table are compiled into expressions of their own.
+COMPILED_RULES = 50
 
 
 @dataclass(frozen=True)
@@ -158,6 +163,63 @@ def _count_rows(df: DataFrame, rules: Sequence[Expectation], by: Sequence[str] =
     return one.select(*by, F.inline(F.array(*structs)))
 
 
+_RULE = "array<struct<no:int,kind:string,low:double,high:double,strict_low:boolean,strict_high:boolean,allowed:array<string>>>"
+_STATS = ("element_count", "missing_count", "unexpected_count")
+
+
+def rule_table(spark: SparkSession, rules: Sequence[Expectation]) -> DataFrame:
+    """The rules as a small table: ``no`` numbers them in the given order. Configuration, so small."""
+    rows = [(i, e.suite_name, e.table_name, e.position, e.kind, e.column_name, e.min_value, e.max_value, e.strict_min,
+             e.strict_max, list(e.value_set) if e.value_set is not None else None, float(e.mostly)) for i, e in enumerate(rules)]
+    return spark.createDataFrame(rows, "no int, suite_name string, table_name string, position int, kind string, column_name string, "
+                                       "min_value double, max_value double, strict_min boolean, strict_max boolean, "
+                                       "value_set array<string>, mostly double")
+
+
+def _broken(rules: Sequence[tuple[int, Expectation]], df: DataFrame) -> Column:
+    """Numbers of the given rules, all on one column, that a row breaks; the rules are one literal."""
+    first = rules[0][1]
+    listed = F.from_json(F.lit(json.dumps([
+        {"no": i, "kind": e.kind, "low": e.min_value, "high": e.max_value, "strict_low": e.strict_min,
+         "strict_high": e.strict_max, "allowed": list(e.value_set or ())} for i, e in rules])), _RULE)
+    c, dtype = F.col(first.column_name), _dtype(df, first.column_name)
+    missing, text = is_missing(c, dtype), _as_text(c, dtype)
+    number = present_double(c) if any(e.kind == "between" for _, e in rules) else F.lit(None).cast("double")
+    outside = lambda r: (F.coalesce(F.when(r.strict_low, number <= r.low).otherwise(number < r.low), F.lit(False))
+                         | F.coalesce(F.when(r.strict_high, number >= r.high).otherwise(number > r.high), F.lit(False)))
+    unexpected = lambda r: (F.when(r.kind == "not_null", missing).when(r.kind == "between", outside(r))
+                            .otherwise(text.isNotNull() & ~F.coalesce(F.array_contains(r.allowed, text), F.lit(False))))
+    return F.transform(F.filter(listed, unexpected), lambda r: r.no)
+
+
+def _count_rules_as_data(df: DataFrame, rules: Sequence[Expectation], by: Sequence[str] = ()) -> DataFrame:
+    """As ``_count_rows``, with a plan whose size depends on the columns and not on the rules.
+
+    Rows and missing values are counted per column and kind of rule; broken rules are counted by
+    their number, combined on each task.
+    """
+    columns: dict[str, list[tuple[int, Expectation]]] = {}
+    for i, e in enumerate(rules):
+        columns.setdefault(e.column_name, []).append((i, e))
+    kinds = {(e.column_name, e.kind): e for e in rules}
+    base = df.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"), *[
+        F.count_if(missing_predicate(e, df)).alias(f"__m{i}") for i, e in enumerate(kinds.values())])
+    per_kind = base.select(*by, F.inline(F.array(*[
+        F.struct(F.lit(e.column_name).alias("column_name"), F.lit(e.kind).alias("kind"), F.col("__n").alias("element_count"),
+                 (F.lit(None).cast("long") if e.kind == "not_null" else F.col(f"__m{i}")).alias("missing_count"))
+        for i, e in enumerate(kinds.values())])))
+    table = rule_table(df.sparkSession, rules)
+    expected = per_kind.join(F.broadcast(table.select("no", "column_name", "kind")), ["column_name", "kind"]).select(
+        *by, "no", "element_count", "missing_count", F.lit(0).cast("long").alias("unexpected_count"))
+    broken = df.select(*by, F.explode(F.concat(*[_broken(own, df) for own in columns.values()])).alias("no")).groupBy(*by, "no").agg(
+        F.count(F.lit(1)).alias("unexpected_count"))
+    both = expected.unionByName(broken, allowMissingColumns=True).groupBy(*by, "no").agg(
+        F.max("element_count").alias("element_count"), F.max("missing_count").alias("missing_count"),
+        F.sum("unexpected_count").alias("unexpected_count"))
+    named = table.select("no", "suite_name", "table_name", "position", "kind", "column_name")
+    return both.join(F.broadcast(named), "no").select(*by, *named.columns[1:], *_STATS)
+
+
 def _count_unique(df: DataFrame, e: Expectation, by: Sequence[str] = ()) -> DataFrame:
     """Group counts of one column; repeated non-NULL values give the unexpected rows.
 
@@ -190,7 +252,8 @@ def raw_counts(expectations: Sequence[Expectation], tables: Mapping[str, DataFra
         df = tables[name]
         row_level = [e for e in rules if e.kind != "unique"]
         if row_level:
-            parts.append(_count_rows(df, row_level, by))
+            count = _count_rows if len(row_level) <= COMPILED_RULES else _count_rules_as_data
+            parts.append(count(df, row_level, by))
         parts.extend(_count_unique(df, e, by) for e in rules if e.kind == "unique")
     out = parts[0]
     for p in parts[1:]:
@@ -215,12 +278,9 @@ def metrics(counts: DataFrame) -> DataFrame:
 
 
 def with_mostly(df: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
-    """Attach each rule's ``mostly`` by a literal lookup (the rules are few and known)."""
-    expr = F.lit(None).cast("double")
-    for e in expectations:
-        expr = F.when((F.col("suite_name") == e.suite_name) & (F.col("position") == e.position),
-                      F.lit(float(e.mostly))).otherwise(expr)
-    return df.withColumn("mostly", expr)
+    """Attach each rule's ``mostly`` from the small table of rules."""
+    table = rule_table(df.sparkSession, expectations).select("suite_name", "position", "mostly")
+    return df.join(F.broadcast(table), ["suite_name", "position"], "left").select(*df.columns, "mostly")
 
 
 def verdicts(metric_rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:

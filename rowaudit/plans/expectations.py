@@ -126,19 +126,9 @@ def result_documents(verdict_rows: DataFrame, sample_rows: DataFrame | None,
                      rules: Sequence[ex.Expectation]) -> DataFrame:
     """One JSON document per suite: verdict, row count, and per rule its configuration,
     verdict, metrics and (for timesheet suites) its samples. NULL metrics are written as null."""
-    arg_expr = F.lit(None).cast(
-        "struct<min_value:double,max_value:double,strict_min:boolean,strict_max:boolean,"
-        "value_set:array<string>,mostly:double>")
-    for e in rules:
-        arg_expr = F.when(
-            (F.col("suite_name") == e.suite_name) & (F.col("position") == e.position),
-            F.struct(F.lit(e.min_value).cast("double").alias("min_value"),
-                     F.lit(e.max_value).cast("double").alias("max_value"),
-                     F.lit(e.strict_min).alias("strict_min"), F.lit(e.strict_max).alias("strict_max"),
-                     (F.array(*[F.lit(v) for v in e.value_set]) if e.value_set is not None
-                      else F.lit(None).cast("array<string>")).alias("value_set"),
-                     F.lit(e.mostly).cast("double").alias("mostly"))).otherwise(arg_expr)
-    rows = verdict_rows.withColumn("__args", arg_expr)
+    settings = ("min_value", "max_value", "strict_min", "strict_max", "value_set", "mostly")
+    args = ex.rule_table(verdict_rows.sparkSession, rules).select("suite_name", "position", F.struct(*settings).alias("__args"))
+    rows = verdict_rows.join(F.broadcast(args), ["suite_name", "position"], "left")
     if sample_rows is not None:
         grouped = (sample_rows.groupBy("suite_name", "position")
                    .agg(F.sort_array(F.collect_list(F.struct("sample_rank", "row_id", "value", "number")))

@@ -1,15 +1,21 @@
 """Expectation metrics, verdicts, samples and documents against a plain pandas recomputation."""
 
 import json
+import time
+from dataclasses import replace
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from rowaudit import preset
+from rowaudit.operators import expectations as ex
 from rowaudit.plans import expectations as q
+from rowaudit.sources.tables import read_table
 
-from tables_and_rows import ODD, SF
+from tables_and_rows import ODD, SF, rows_of
 
 TABLES = [SF, ODD]
 
@@ -184,3 +190,26 @@ def test_validate_suite_rejects_unknown_column_end_to_end(spark, scratch):
     suite.unionByName(bad).write.parquet(f"{scratch}/expectation_suite.parquet")
     with pytest.raises(ValueError, match="unknown column"):
         q.validate_suite(spark, scratch)
+
+
+def test_a_thousand_rules_plan_quickly_and_count_the_same(spark, monkeypatch):
+    ts = preset.with_rule_flags(read_table(spark, ODD, "timesheets")).withColumn("half", F.when(F.col("row_id") % 3 > 0, F.col("row_id") % 3))
+    few = [ex.Expectation("s", "timesheets", i, kind, column, low, high, strict, not strict, values)
+           for i, (kind, column, low, high, strict, values) in enumerate([
+               ("not_null", "hourly_rate", None, None, False, None), ("not_null", "campus", None, None, False, None),
+               ("between", "hours_worked", 0.0, 40.0, True, None), ("between", "hours_worked", None, 7.25, True, None),
+               ("between", "calculated_pay", 100.0, None, False, None), ("between", "row_id", 10.0, float("inf"), True, None),
+               ("in_set", "campus", None, None, False, ("Northgate Campus", "it's \"quoted\"")), ("in_set", "pay_status", None, None, False, ()),
+               ("in_set", "pay_reconciles", None, None, False, ("true",)), ("in_set", "pay_status", None, None, False, None)])]
+    for by in ([], ["half"]):  # a group column with NULLs
+        compiled = rows_of(ex.raw_counts(few, {"timesheets": ts}, by))
+        with monkeypatch.context() as patch:
+            patch.setattr(ex, "COMPILED_RULES", 0)
+            assert rows_of(ex.raw_counts(few, {"timesheets": ts}, by)) == compiled
+    many = [replace(few[i % len(few)], position=i) for i in range(1000)]
+    began = time.monotonic()
+    verdicts = ex.verdicts(ex.metrics(ex.raw_counts(many, {"timesheets": ts})), many)
+    verdicts._jdf.queryExecution().executedPlan()
+    assert time.monotonic() - began < 10
+    counts = {r.position: r.unexpected_count for r in verdicts.collect()}
+    assert len(counts) == 1000 and all(counts[i] == counts[i % len(few)] for i in counts)
