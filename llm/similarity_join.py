@@ -32,6 +32,7 @@ COMMON_LIMIT = 500_000              # entries of the table that puts common segm
 ALL_PAIRS_UP_TO = 8
 CARRIED = 8                         # contents that tell where two nodes meet first
 FILTER_SLOTS = 1 << 20
+PART_MEMBERS = 200                  # sets that a task compares with one lead
 PARITY_WORDS = 16
 PARITIES = [f"p{i}" for i in range(PARITY_WORDS)]
 
@@ -154,10 +155,24 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(node[large]), pa.array(size[large]), pa.array(contents[large])], names=["a", "b", "contents"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _placed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(text, node, places) to one row per place with the node's shingles, a few megabytes at a time."""
     for batch in batches:
-        rows = [(node_of(own), own.tobytes()) for _, own in shingle_sets(batch.column(0))]
-        yield pa.record_batch([pa.array([x[0] for x in rows], pa.int64()), pa.array([x[1] for x in rows], pa.binary())], names=["node", "shingles"])
+        rows, held = [], 0
+        nodes, places = batch.column(1).to_numpy(), batch.column(2).to_pylist()
+        for i, own in shingle_sets(batch.column(0)):
+            if node_of(own) == nodes[i]:  # several texts may share an id
+                rows += [(x["lead"], x["part"], x["first"], int(nodes[i]), own.tobytes()) for x in places[i]]
+                held += own.nbytes * len(places[i])
+            if held > words.SLICE_BYTES:
+                yield _placed(rows)
+                rows, held = [], 0
+        yield _placed(rows)
+
+
+def _placed(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.binary()]
+    return pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names=["lead", "part", "first", "node", "shingles"])
 
 
 def _may_link() -> Column:
@@ -171,30 +186,72 @@ def _side(sets: DataFrame, side: str, *columns: str) -> DataFrame:
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sets sorted by lead, each lead's own set first, to the pairs (a, b) of leads and similar sets."""
+    lead, leading = None, np.zeros(0, np.uint64)
     for batch in batches:
-        keep = np.zeros(len(batch), bool)
-        for i, (one, two) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (one, two))
-            both = np.r_[x, y]
-            both.sort()
-            shared = int((both[1:] == both[:-1]).sum())
-            keep[i] = 100 * shared >= PERCENT * (len(x) + len(y) - shared)
-        yield batch.select(["a", "b"]).filter(pa.array(keep))
-
-
-def _sets_of(pairs: DataFrame, rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """(node, shingles) of the nodes in `pairs`, each from one text that has them, with an id if there is one."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    chosen = saved(rows.groupBy("node").agg(F.coalesce(F.min("id"), F.min("key")).alias("key")).join(wanted, "node", "left_semi").select("key"))
+        found = []
+        for at, first, node, own in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3)), batch.column(4), strict=True):
+            own = np.frombuffer(own.as_buffer(), np.uint64)
+            if first:
+                lead, leading = at, own.copy()
+            elif at == lead:
+                both = np.r_[leading, own]
+                both.sort()
+                shared = int((both[1:] == both[:-1]).sum())
+                if 100 * shared >= PERCENT * (len(both) - shared):
+                    found.append((lead, node))
+        yield pa.record_batch([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+
+def _comparisons(pairs: DataFrame) -> DataFrame:
+    """(node, places) for each node of `pairs`: the leads it is compared with, or leads itself.
+
+    Of a pair, the node with more pairs leads. So a node is sent to no more leads than the square
+    root of twice the pairs, and mostly to one. Leads with many partners are split into parts.
+    """
+    pairs = saved(pairs.select("a", "b"))
+    degree = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n"))
+    for side in "ab":
+        pairs = pairs.join(degree.select(F.col("node").alias(side), F.struct("n", "node").alias(f"rank_{side}")), side)
+    ranked = saved(pairs.select(F.greatest("rank_a", "rank_b")["node"].alias("lead"), F.least("rank_a", "rank_b")["node"].alias("node")))
+    parts = ranked.groupBy("lead").agg(F.ceil(F.count("*") / PART_MEMBERS).cast("int").alias("parts"))
+    place = lambda part, first: F.struct("lead", part.alias("part"), F.lit(first).alias("first")).alias("place")
+    members = ranked.join(parts, "lead").select("node", place(F.pmod(F.xxhash64("node"), "parts").cast("int"), False))
+    leads = parts.select("lead", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).select(F.col("lead").alias("node"), place(F.col("part"), True))
+    return members.union(leads).groupBy("node").agg(F.collect_list("place").alias("places"))
+
+
+def _verified(pairs: DataFrame, rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) that link, by their full sets; each set is sent straight to its leads' tasks.
+
+    A node's set comes from one text that has it, with an id if there is one.
+    """
+    chosen = saved(rows.groupBy("node").agg(F.coalesce(F.min("id"), F.min("key")).alias("key")).join(_comparisons(pairs), "node"))
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_SLOTS))
     slots = chosen.select(slot("key").alias("slot")).distinct()  # at most FILTER_SLOTS rows
     near = texts.join(F.broadcast(slots), slot(texts["key"]) == slots["slot"], "left_semi")
-    return saved(near.join(chosen, "key", "left_semi").select("text").mapInArrow(_sets, "node long, shingles binary").dropDuplicates(["node"]))
+    sets = near.join(chosen, "key").select("text", "node", "places").mapInArrow(_placed_sets, "lead long, part int, first boolean, node long, shingles binary")
+    return sets.repartition("lead", "part").sortWithinPartitions("lead", "part", F.desc("first")).mapInArrow(_similar, "a long, b long")
+
 
+def _commonest(contents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted contents (node) with the largest counts (n), at most COMMON_LIMIT, and their ranks by count.
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    return (pairs.select("a", "b").join(_side(sets, "b", "shingles"), "b").join(_side(sets, "a", "shingles"), "a")
-            .select("a", "b", "shingles_a", "shingles_b").mapInArrow(_similar, "a long, b long"))
+    The least count is read off a histogram of eight classes per doubling, so that no task or
+    driver sorts more than the result.
+    """
+    level = F.floor(F.log2("n") * 8).cast("int")
+    counted = saved(contents.groupBy("node").agg((-F.sum("n")).alias("n")).withColumn("level", level))
+    total, least = 0, 1 << 30
+    for row in sorted(counted.groupBy("level").count().collect(), reverse=True):
+        total += row["count"]
+        if total > COMMON_LIMIT:
+            break
+        least = row.level
+    common = counted.where(F.col("level") >= least).select("node", "n").toArrow()
+    value, n = common["node"].to_numpy().view(np.uint64), common["n"].to_numpy().astype(np.uint64)
+    order = np.argsort(value)
+    return value[order], np.uint64(1 << 50) + n[order] * np.uint64(COMMON_LIMIT) + np.arange(len(order), dtype=np.uint64)
 
 
 def _best_partners(pairs: DataFrame) -> DataFrame:
@@ -240,11 +297,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = texts.withColumn("key", F.coalesce("id", F.xxhash64("text")))
     profile = saved(texts.mapInArrow(_profile, f"id long, key long, n long, node long, {' long, '.join(PARITIES)} long"))
     rows = profile.where("n >= 0")
-    common = profile.where("n < 0").groupBy("node").agg((-F.sum("n")).alias("n")).orderBy(F.desc("n"), "node").limit(COMMON_LIMIT).toPandas()
-    value = common["node"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(value)
-    rank = np.uint64(1 << 50) + common["n"].to_numpy(np.uint64)[order] * np.uint64(COMMON_LIMIT) + order.astype(np.uint64)
-    shared = docs.sparkSession.sparkContext.broadcast((value[order], rank))
+    shared = docs.sparkSession.sparkContext.broadcast(_commonest(profile.where("n < 0").select("node", "n")))
     index = texts.select("text").mapInArrow(_index(shared), "contents long, node long, size int")
     met = saved(index.repartition(partitions_for(texts), "contents").mapInArrow(_meet, "a long, b long, contents long"))
 
@@ -253,13 +306,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     crowds = met.where("contents is not null").select("contents", F.col("a").alias("node"))
     pairs = saved(met.where("contents is null").groupBy("a", "b").agg(F.count("*").alias("meetings"))
                   .join(_side(brief, "a", *sides), "a").join(_side(brief, "b", *sides), "b").where(_may_link()).select("a", "b", "meetings"))
-    sets = _sets_of(pairs, rows, texts)
-    groups = components(_verified(_best_partners(pairs), sets))
+    groups = components(_verified(_best_partners(pairs), rows, texts))
     merged = lambda more: components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
-    groups = merged(_verified(_with_roots(pairs, groups).where("root_a != root_b"), sets))
+    groups = merged(_verified(_with_roots(pairs, groups).where("root_a != root_b"), rows, texts))
     apart = saved(_apart_in_crowds(crowds, groups, brief))
     if apart.limit(1).count():
-        groups = merged(_verified(apart, _sets_of(apart, rows, texts)))
+        groups = merged(_verified(apart, rows, texts))
     labelled = rows.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = labelled.groupBy("root").agg(F.min("id").alias("component_id"))
     return labelled.join(least.where("root is not null"), "root", "left").select(
