@@ -35,6 +35,8 @@ FILTER_SLOTS = 1 << 20
 PART_MEMBERS = 200                  # sets that a task compares with one lead
 PARITY_WORDS = 16
 PARITIES = [f"p{i}" for i in range(PARITY_WORDS)]
+PROFILE = ["id", "key", "n", "node", "fine", *PARITIES]
+LARGE = 32 * PARITY_WORDS           # sets of more shingles have finer parities too, two classes a shingle or more
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[tuple[int, np.ndarray]]:
@@ -53,6 +55,12 @@ def node_of(shingles: np.ndarray) -> int:
     return int(words.mix(words.mix(shingles).sum(keepdims=True) + np.uint64(len(shingles)))[0].view(np.int64))
 
 
+def _parities(shingles: np.ndarray, classes: int) -> np.ndarray:
+    """Whether each class, by the last bits of the hash, has an odd number of shingles; eight to a byte."""
+    counts = np.bincount((shingles % np.uint64(classes)).astype(np.int64), minlength=classes)
+    return np.packbits((counts & 1).astype(np.uint8))
+
+
 def _indexed(shingles: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
     """(segment contents, number of them that must be indexed) for each size band a partner may share.
 
@@ -77,17 +85,19 @@ def _indexed(shingles: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
 
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents to (id, key, size, node) and whether each of 1,024 classes has an odd number of their shingles, and segment contents that several sets of a batch have to (null, -count, contents)."""
+    """Documents to (id, key, size, node) and the parities of 1,024 classes of their shingles, finer ones for large
+    sets, and segment contents that several sets of a batch have to (null, -count, contents)."""
     for batch in batches:
         sizes, nodes, contents = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64), {}
-        odd = np.zeros((len(batch), PARITY_WORDS), np.int64)
+        odd, fine = np.zeros((len(batch), PARITY_WORDS), np.int64), [None] * len(batch)
         for i, own in shingle_sets(batch.column(1)):
             sizes[i], nodes[i] = len(own), node_of(own)
             if nodes[i] not in contents:
                 contents[nodes[i]] = np.concatenate([x for x, _ in _indexed(own)])
-            classes = np.bincount((own % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
-            odd[i] = np.packbits(classes.astype(np.uint8)).view(np.int64)
-        yield pa.record_batch([batch.column(0), batch.column(2), pa.array(sizes), pa.array(nodes, mask=sizes == 0), *map(pa.array, odd.T)], names=["id", "key", "n", "node", *PARITIES])
+            odd[i] = _parities(own, 64 * PARITY_WORDS).view(np.int64)
+            if len(own) > LARGE:
+                fine[i] = _parities(own, 2 << len(own).bit_length()).tobytes()
+        yield pa.record_batch([batch.column(0), batch.column(2), pa.array(sizes), pa.array(nodes, mask=sizes == 0), pa.array(fine, pa.binary()), *map(pa.array, odd.T)], names=PROFILE)
         if contents:
             every = np.concatenate(list(contents.values()))
             contents.clear()
@@ -95,7 +105,7 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = np.flatnonzero(np.r_[True, every[1:] != every[:-1]])
             count = np.diff(np.r_[first, len(every)])
             many = count > 1
-            yield pa.record_batch([*[pa.nulls(int(many.sum()), pa.int64())] * 2, pa.array(-count[many]), pa.array(every[first[many]].view(np.int64)), *[pa.nulls(int(many.sum()), pa.int64())] * PARITY_WORDS], names=["id", "key", "n", "node", *PARITIES])
+            yield pa.record_batch([*[pa.nulls(int(many.sum()), pa.int64())] * 2, pa.array(-count[many]), pa.array(every[first[many]].view(np.int64)), pa.nulls(int(many.sum()), pa.binary()), *[pa.nulls(int(many.sum()), pa.int64())] * PARITY_WORDS], names=PROFILE)
 
 
 def _index(common):
@@ -221,12 +231,35 @@ def _comparisons(pairs: DataFrame) -> DataFrame:
     return members.union(leads).groupBy("node").agg(F.collect_list("place").alias("places"))
 
 
+def _close_parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(a, b, their sizes, their finer parities) to the pairs that may link; the finer of two is folded to the other's classes."""
+    for batch in batches:
+        keep = np.ones(len(batch), bool)
+        sizes = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+        for i, both in enumerate(zip(batch.column(4), batch.column(5), strict=True)):
+            one, two = sorted((np.frombuffer(x.as_buffer(), np.uint8) for x in both), key=len)
+            differing = int(np.unpackbits(one ^ np.bitwise_xor.reduce(two.reshape(-1, len(one)), axis=0)).sum())
+            keep[i] = differing * (100 + PERCENT) <= sizes[i] * (100 - PERCENT)
+        yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+
+def _not_too_different(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """`pairs` (a, b) without those of large sets that differ in more classes than similar sets can."""
+    pairs = saved(pairs.select("a", "b"))
+    large = rows.where("fine is not null").select("node", "n", "fine").dropDuplicates(["node"])
+    known = large.select("node")
+    both = pairs.join(_side(known, "a"), "a", "left_semi").join(_side(known, "b"), "b", "left_semi")
+    judged = (both.join(_side(large, "b", "n", "fine"), "b").join(_side(large, "a", "n", "fine"), "a")
+              .select("a", "b", "n_a", "n_b", "fine_a", "fine_b").mapInArrow(_close_parities, "a long, b long"))
+    return judged.union(pairs.join(both, ["a", "b"], "left_anti").select("a", "b"))
+
+
 def _verified(pairs: DataFrame, rows: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) that link, by their full sets; each set is sent straight to its leads' tasks.
 
     A node's set comes from one text that has it, with an id if there is one.
     """
-    chosen = saved(rows.groupBy("node").agg(F.coalesce(F.min("id"), F.min("key")).alias("key")).join(_comparisons(pairs), "node"))
+    chosen = saved(rows.groupBy("node").agg(F.coalesce(F.min("id"), F.min("key")).alias("key")).join(_comparisons(_not_too_different(pairs, rows)), "node"))
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_SLOTS))
     slots = chosen.select(slot("key").alias("slot")).distinct()  # at most FILTER_SLOTS rows
     near = texts.join(F.broadcast(slots), slot(texts["key"]) == slots["slot"], "left_semi")
@@ -295,7 +328,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     texts = texts.withColumn("key", F.coalesce("id", F.xxhash64("text")))
-    profile = saved(texts.mapInArrow(_profile, f"id long, key long, n long, node long, {' long, '.join(PARITIES)} long"))
+    profile = saved(texts.mapInArrow(_profile, f"id long, key long, n long, node long, fine binary, {' long, '.join(PARITIES)} long"))
     rows = profile.where("n >= 0")
     shared = docs.sparkSession.sparkContext.broadcast(_commonest(profile.where("n < 0").select("node", "n")))
     index = texts.select("text").mapInArrow(_index(shared), "contents long, node long, size int")
