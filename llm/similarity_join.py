@@ -301,6 +301,13 @@ def _with_roots(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs
 
 
+def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each two groups that pairs lie between, the pair that met most often: one link joins them."""
+    apart = _with_roots(pairs, groups).where("root_a != root_b")
+    both = apart.groupBy(F.least("root_a", "root_b").alias("low"), F.greatest("root_a", "root_b").alias("high"))
+    return both.agg(F.max_by(F.struct("a", "b"), F.struct("meetings", "a", "b")).alias("pair")).select("pair.a", "pair.b")
+
+
 def _apart_in_crowds(crowds: DataFrame, groups: DataFrame, brief: DataFrame) -> DataFrame:
     """Pairs of different groups that share contents indexed by many nodes and may link.
 
@@ -341,7 +348,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                   .join(_side(brief, "a", *sides), "a").join(_side(brief, "b", *sides), "b").where(_may_link()).select("a", "b", "meetings"))
     groups = components(_verified(_best_partners(pairs), rows, texts))
     merged = lambda more: components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
-    groups = merged(_verified(_with_roots(pairs, groups).where("root_a != root_b"), rows, texts))
+    likely = saved(_between_groups(pairs, groups))
+    groups = merged(_verified(likely, rows, texts))
+    left = _with_roots(pairs, groups).where("root_a != root_b").join(likely, ["a", "b"], "left_anti")
+    groups = merged(_verified(left, rows, texts))
     apart = saved(_apart_in_crowds(crowds, groups, brief))
     if apart.limit(1).count():
         groups = merged(_verified(apart, rows, texts))
