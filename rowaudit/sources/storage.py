@@ -56,7 +56,7 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     files.mark_owned(spark, path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)  # a partitioned table without rows has no files to tell it
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowaudit import preset
 from rowaudit.operators import approvals, chains, findings, summaries
-from rowaudit.plans import alerts, audit, checks
+from rowaudit.plans import alerts, audit, checks, layers, payroll
 from rowaudit.sources.storage import OUTPUT_DIR_CONF
 from rowaudit.sources.tables import read_table
 
@@ -91,3 +91,12 @@ def test_digest_reads_the_table_for_rows_totals_and_keys(spark):
     digest.collect()
     plan = digest._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("timesheets.parquet") == 3
+
+
+def test_reports_on_tables_without_findings(spark, scratch):
+    for name in ("timesheets", "valid_campuses", "expectation_suite"):
+        df = read_table(spark, SF_SMALL, name)
+        (df.limit(0) if name == "timesheets" else df).write.parquet(f"{scratch}/{name}.parquet")
+    assert audit.full_findings_report(spark, scratch).count() == payroll.payroll_register_run(spark, scratch).count() == 0
+    assert alerts.suite_failure_alerts(spark, scratch).count() == alerts.suite_history_run(spark, scratch).count() == 0
+    assert {tuple(r)[1:] for r in layers.check_layer_differences(spark, scratch).collect()} == {(0, 0, 0)}
