@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,44 +26,70 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 REMEMBERED_WORDS = 600_000
 
+_MARK, _PLAIN = (np.isin(np.arange(256), np.frombuffer(own, np.uint8)) for own in (b",.;:!?", b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
 _tokenizers: dict[str, "WordTokens"] = {}
 
 
 class WordTokens:
-    """Token ids of texts, from those of their words: this vocabulary never joins across white space."""
+    """Token ids of texts, put together from those of their words.
 
-    def __init__(self, path: str):
+    The vocabulary lower-cases, never joins across white space and parts letters from punctuation,
+    so "Word," has the ids of "word" and of ",". Ids are remembered by the word's hash, in sorted
+    arrays; when there are too many words, those that occurred in one slice only are forgotten.
+    """
+
+    def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
-        self.model = Tokenizer.from_file(path)
-        self.clear()
-
-    def clear(self) -> None:
-        self.index, self.ids = {}, [np.zeros(0, np.uint32)]
-        self.ends = [0]
+        self.model, self.remembered = Tokenizer.from_file(path), remembered
+        self.hashes, self.again = np.zeros(0, np.uint64), np.zeros(0, bool)
+        self.start, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
+
+    def forget(self) -> None:
+        """Keep only words that came up again after their first slice."""
+        start, length = self.start[self.again], self.length[self.again]
+        begins = np.cumsum(length) - length
+        kept = self.ids[np.repeat(start - begins, length) + np.arange(length.sum())]
+        self.ids[: len(kept)], self.used = kept, len(kept)
+        self.hashes, self.start, self.length = self.hashes[self.again], begins, length
+        self.again = np.zeros(len(begins), bool)
+
+    def learn(self, hashes: np.ndarray, texts: list[str]) -> None:
+        """Remember the ids of new words, given in order of their hashes."""
+        found = [x.ids for x in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+        length = np.fromiter(map(len, found), np.int64, len(found))
+        end = self.used + int(length.sum())
+        if end > len(self.ids):
+            self.ids = np.concatenate([self.ids[: self.used], np.zeros(2 * end - self.used, np.uint32)])
+        self.ids[self.used: end] = np.fromiter(chain.from_iterable(found), np.uint32, end - self.used)
+        at = np.searchsorted(self.hashes, hashes)
+        self.start = np.insert(self.start, at, self.used + np.cumsum(length) - length)
+        self.hashes, self.length = np.insert(self.hashes, at, hashes), np.insert(self.length, at, length)
+        self.again, self.used = np.insert(self.again, at, False), end
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the n + 1 places where each text's ids begin."""
         data, offsets = words.text_bytes(texts)
         first, last, places = words.word_spans(data, offsets)
-        hashes, _ = words.word_hashes(texts)
-        kinds, example, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.index) + len(kinds) > REMEMBERED_WORDS:
-            self.clear()
-        kinds = kinds.tolist()
-        new = [i for i, kind in enumerate(kinds) if kind not in self.index]
-        if new:
+        marked = (last - first > 1) & _MARK[data[last - 1]] & _PLAIN[data[last - 2]]
+        word_of = np.repeat(np.arange(len(first)), 1 + marked)
+        tail = np.r_[False, word_of[1:] == word_of[:-1]][: len(word_of)]
+        first = np.where(tail, last[word_of] - 1, first[word_of])
+        last = last[word_of] - (marked[word_of] & ~tail)
+        places = places + np.r_[0, np.cumsum(marked)][places]
+        kinds, example, which = np.unique(words.span_hashes(words.LOWER[data], first, last), return_index=True, return_inverse=True)
+        if len(self.hashes) > self.remembered:
+            self.forget()
+        known = np.isin(kinds, self.hashes, assume_unique=True)
+        if not known.all():
             raw = data.tobytes()
-            found = self.model.encode_batch_fast([raw[first[j]: last[j]].decode() for j in example[new].tolist()], add_special_tokens=False)
-            ids = [x.ids for x in found]
-            self.index.update(zip((kinds[i] for i in new), range(len(self.index), len(self.index) + len(new)), strict=True))
-            self.ends.extend((np.cumsum([len(x) for x in ids]) + self.ends[-1]).tolist())
-            self.ids = [np.concatenate([*self.ids, np.fromiter((i for x in ids for i in x), np.uint32)])]
-        at = np.fromiter(map(self.index.__getitem__, kinds), np.int64, len(kinds))
-        ends = np.array(self.ends)
-        start, length = ends[at][which], (ends[at + 1] - ends[at])[which]
+            self.learn(kinds[~known], [raw[first[j]: last[j]].decode() for j in example[~known].tolist()])
+        at = np.searchsorted(self.hashes, kinds)
+        self.again[at[known]] = True
+        start, length = self.start[at][which], self.length[at][which]
         begins = np.r_[0, np.cumsum(length)]
-        return self.ids[0][np.repeat(start - begins[:-1], length) + np.arange(begins[-1])], begins[places]
+        return self.ids[np.repeat(start - begins[:-1], length) + np.arange(begins[-1])], begins[places]
 
 
 def _pieces(path: str, limit: int):

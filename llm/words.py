@@ -71,6 +71,14 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return first, last, np.searchsorted(first, offsets)
 
 
+def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of bytes from `first` to before `last`."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODE[data] * powers(_BASE, len(data)), out=total[1:])
+    hashes = (total[last] - total[first]) * powers(_INVERSE, len(data))[first]
+    return mix(hashes + (last - first).astype(np.uint64))
+
+
 def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word in order, and the n + 1 places where each text's words begin.
 
@@ -82,10 +90,7 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
         return np.zeros(0, np.uint64), places
     if lower:
         data = LOWER[data]
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[data] * powers(_BASE, len(data)), out=total[1:])
-    hashes = (total[last] - total[first]) * powers(_INVERSE, len(data))[first]
-    return mix(hashes + (last - first).astype(np.uint64)), places
+    return span_hashes(data, first, last), places
 
 
 def rolling(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -128,6 +128,19 @@ def test_packing_keeps_every_token_once(spark):
         assert [at for at, _ in places] == [sum(n for _, n in places[:k]) for k in range(len(places))] and sum(n for _, n in places) <= 512
 
 
+def test_remembered_words_keep_their_ids():
+    """Every text has the ids of the vocabulary itself, also after words were forgotten and come back."""
+    import pyarrow as pa
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokens = packing.WordTokens(path, remembered=40)
+    odd = ["It's, it'S. don't! a.. b.) (c). 3, x3. 3x. É, é. e\u0301, a.\u0301 ,", None, "", ",", "Word, word WORD. w?", "\U0001f600. \U0001f600a."]
+    for round_ in range(6):
+        texts = odd + [" ".join(words_of(round_ % 3, 60))]
+        ids, places = tokens.encode(pa.array(texts))
+        got = [ids[a:b].tolist() for a, b in zip(places[:-1], places[1:], strict=True)]
+        assert got == [tokens.model.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_best_fit_plan_uses_as_many_sequences_as_placing_one_by_one():
     pick = random.Random(3)
     for _ in range(20):
