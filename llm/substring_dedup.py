@@ -1,12 +1,18 @@
 """Remove passages that an earlier document already holds.
 
-A passage is a window of consecutive words. Every word position that starts a window is a
-suffix; two documents share a passage where their suffixes run through the same node of a
-suffix tree at window depth. The tree is never built whole: suffixes are split into groups
-by a phrase that lies within their first `window` words (the one with the smallest hash, so
-its distance from the start varies), and neighbouring suffixes with the same phrase travel
-as one run. A group holds all suffixes of its phrase, so each task finds the deep nodes of
-its own subtrees by sorting, and chained nodes give the maximal repeats.
+A passage is a window of consecutive words. Two documents share one where their suffixes, the
+texts from some word on, run through the same node of a suffix tree at window depth. The tree
+is never built whole: suffixes are split into groups by a word prefix, and each task builds the
+subtrees of its own groups.
+
+- The prefix of a suffix starts at an anchor, the 8-word phrase with the smallest hash among its
+  first `window` words. Neighbouring suffixes with one anchor travel as one run of text, not as
+  a text each.
+- Prefixes vary in length. Groups are counted first; suffixes of a crowded one are split further
+  by a prefix of the full window. So a short phrase in very many texts fills no task.
+- Runs whose prefix no other document has are dropped before any text is sent.
+- A subtree is built from the root down, with exact words, in levels of twice the depth. Nodes at
+  window depth with suffixes of several documents are repeats, and chained ones the maximal ones.
 
 Copies within a slice of a task are settled before the shuffle: only the smallest document
 of a node needs to be sent, so a passage of very many documents arrives as one suffix per
@@ -19,12 +25,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from llm import words
-from llm.tables import partitions_for, read
+from llm.tables import PARTITION_BYTES, partitions_for, read
 
-PHRASE_WORDS = 8
+PREFIX_WORDS = 8
+CROWD_RUNS = 2_000                   # a prefix with fewer runs is never split
+MOST_CROWDS = 1_000_000              # prefixes that can be crowded at most; 8 bytes each are sent to the tasks
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -56,9 +65,13 @@ def spans_of(flags: np.ndarray, run_starts: np.ndarray) -> tuple[np.ndarray, np.
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
-def _suffix_runs(window: int):
-    """(id, key, text) rows to runs of suffixes: phrase, packed nodes, and spans settled here (phrase null)."""
-    phrase_words = min(PHRASE_WORDS, window)
+RUN_NAMES = ["prefix", "owner", "row_key", "begin", "n"]
+RUN_SCHEMA = "prefix long, owner long, row_key long, begin int, n int"
+
+
+def _suffix_runs(window: int, crowds: np.ndarray):
+    """(id, key, text) rows to runs of suffixes with one prefix; runs that are settled here have a null prefix."""
+    short = min(PREFIX_WORDS, window)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,58 +82,79 @@ def _suffix_runs(window: int):
                 if not len(at):
                     continue
                 nodes = words.rolling(hashes, window)[at]
-                phrases = sliding_min(words.rolling(hashes, phrase_words), window - phrase_words + 1)[at]
+                prefixes = sliding_min(words.rolling(hashes, short), window - short + 1)[at]
+                if len(crowds):
+                    prefixes = np.where(np.isin(prefixes, crowds), nodes, prefixes)
                 row = np.searchsorted(places, at, "right") - 1
                 owners = ids[start:end][row]
-                starts = np.flatnonzero(np.r_[True, (at[1:] != at[:-1] + 1) | (phrases[1:] != phrases[:-1])])
-                repeated = first_owner(nodes, owners) < owners
-                settled = np.logical_and.reduceat(repeated, starts)
-                lengths = np.diff(np.r_[starts, len(at)])
-                sent = np.repeat(~settled, lengths)
-                keep = starts[~settled]
-                offsets = np.r_[0, np.cumsum(lengths[~settled])].astype(np.int32) * 8
-                packed = pa.Array.from_buffers(pa.binary(), len(keep), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(nodes[sent])])
-                begin = at - places[row]
-                yield _run_batch(phrases[keep].view(np.int64), owners[keep], keys[start:end][row[keep]], begin[keep], lengths[~settled], packed)
-                done = starts[settled]
-                if len(done):
-                    yield _run_batch(None, owners[done], keys[start:end][row[done]], begin[done], lengths[settled], None)
+                starts = np.flatnonzero(np.r_[True, (at[1:] != at[:-1] + 1) | (prefixes[1:] != prefixes[:-1])])
+                settled = np.logical_and.reduceat(first_owner(nodes, owners) < owners, starts)
+                columns = owners[starts], keys[start:end][row[starts]], (at - places[row])[starts].astype(np.int32), np.diff(np.r_[starts, len(at)]).astype(np.int32)
+                yield pa.record_batch([pa.array(prefixes[starts].view(np.int64), mask=settled), *map(pa.array, columns)], names=RUN_NAMES)
     return run
 
 
-RUN_SCHEMA = "phrase long, owner long, row_key long, begin int, n int, nodes binary"
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All runs of some prefixes to those whose prefix several documents have, and the settled ones."""
+    batches = list(batches)
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches).select(RUN_NAMES)
+    yield from table.filter(pc.is_null(table["prefix"])).to_batches()
+    table = table.filter(pc.is_valid(table["prefix"]))
+    if len(table):
+        prefix, owner = (table[name].to_numpy() for name in ("prefix", "owner"))
+        yield from table.filter(pa.array((first_owner(prefix, owner) < owner) | (first_owner(prefix, -owner) < -owner))).to_batches()
+
+
+def _with_words(window: int):
+    """Texts with their runs to one row per run, with the words that its suffixes need."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                own, runs = batch.column(1)[i].as_py().encode().split(), batch.column(2)[i].values
+                prefix, owner, begin, n = (runs.field(name) for name in ("prefix", "owner", "begin", "n"))
+                text = [None if p is None else b" ".join(own[b: b + k + window - 1]) for p, b, k in zip(prefix.to_pylist(), begin.to_pylist(), n.to_pylist(), strict=True)]
+                yield pa.record_batch([prefix, owner, pa.array(np.full(len(runs), batch.column(0)[i].as_py())), begin, n, pa.array(text, pa.binary())], names=[*RUN_NAMES, "words"])
+    return run
+
 
+def nodes_at(depth: int, text: np.ndarray) -> np.ndarray:
+    """The suffix tree's node at `depth` for each suffix of the word numbers `text` that is so long.
 
-def _run_batch(phrase, owner, key, begin, n, nodes) -> pa.RecordBatch:
-    none = lambda kind: pa.nulls(len(owner), kind)
-    return pa.record_batch([none(pa.int64()) if phrase is None else pa.array(phrase), pa.array(owner, pa.int64()), pa.array(key, pa.int64()),
-                            pa.array(begin.astype(np.int32)), pa.array(n.astype(np.int32)), none(pa.binary()) if nodes is None else nodes],
-                           names=["phrase", "owner", "row_key", "begin", "n", "nodes"])
+    Suffixes share a node if their first `depth` words are equal. Levels are built from the root
+    down: a node is known by its parent, and by the node where the parent's words end.
+    """
+    node, reach = text.astype(np.int64), 1
+    while reach < depth:
+        step = min(reach, depth - reach)
+        node = np.unique(node[:-step] * (node.max() + 1) + node[step:], return_inverse=True)[1]
+        reach += step
+    return node
 
 
-def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All runs of some groups to the spans (in window starts) whose node a smaller document owns too."""
-    parts: dict[str, list[np.ndarray]] = {name: [] for name in ("owner", "row_key", "begin", "n", "nodes")}
-    names = ["row_key", "begin", "n"]
-    for batch in batches:
-        column = lambda name: batch.column(batch.schema.get_field_index(name))
-        ready = column("phrase").is_null()
-        if ready.true_count:
-            yield pa.record_batch([column(name).filter(ready) for name in names], names=names)
-            batch = batch.filter(column("phrase").is_valid())
-        for name in ("owner", "row_key", "begin", "n"):
-            parts[name].append(column(name).to_numpy())
-        if len(batch):
-            parts["nodes"].append(np.frombuffer(b"".join(column("nodes").to_pylist()), np.uint64))
-    if not parts["nodes"]:
-        return
-    owner, key, begin, n, nodes = (np.concatenate(parts[name]) for name in ("owner", "row_key", "begin", "n", "nodes"))
-    parts.clear()
-    starts = np.r_[0, np.cumsum(n)[:-1]].astype(np.int64)
-    owners = np.repeat(owner, n)
-    first, last = spans_of(first_owner(nodes, owners) < owners, starts)
-    run = np.searchsorted(starts, first, "right") - 1
-    yield pa.record_batch([pa.array(key[run]), pa.array((begin[run] + first - starts[run]).astype(np.int32)), pa.array((last - first).astype(np.int32))], names=names)
+def _repeats(window: int):
+    """All runs of some prefixes to the spans (in window starts) whose node a smaller document has too."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches)
+        names = ["row_key", "begin", "n"]
+        yield from table.filter(pc.is_null(table["prefix"])).select(names).to_batches()
+        table = table.filter(pc.is_valid(table["prefix"]))
+        if not len(table):
+            return
+        owner, key, begin, n = (table[name].to_numpy() for name in RUN_NAMES[1:])
+        split = pc.split_pattern(table["words"].cast(pa.large_binary()).combine_chunks(), b" ")
+        text = split.flatten().dictionary_encode().indices.to_numpy()
+        starts = np.r_[0, np.cumsum(n)[:-1]].astype(np.int64)
+        suffix = np.arange(n.sum()) + np.repeat(np.arange(len(n)) * (window - 1), n)
+        nodes, owners = nodes_at(window, text)[suffix], np.repeat(owner, n)
+        first, last = spans_of(first_owner(nodes, owners) < owners, starts)
+        at = np.searchsorted(starts, first, "right") - 1
+        yield pa.record_batch([pa.array(key[at]), pa.array((begin[at] + first - starts[at]).astype(np.int32)), pa.array((last - first).astype(np.int32))], names=names)
+    return run
 
 
 def _cut(window: int):
@@ -145,22 +179,31 @@ def _cut(window: int):
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50, crowd_runs: int = CROWD_RUNS) -> DataFrame:
     """One row per row of `docs`: `row` (its columns), `n_words`, `n_removed` and `kept`, the words left, joined by one space.
 
     A word goes if a window of `window` words around it also starts in a row with a smaller id.
     Windows are judged on the input, so a passage survives once, in its smallest document.
     Null or empty texts give no words; rows with a null id lose nothing and take nothing from
     others; repeated rows keep the same words as each other. Texts without any removal are
-    returned with their white space normalised too.
+    returned with their white space normalised too. Prefixes with more than `crowd_runs` runs are
+    split further, which changes the groups but not the result.
     """
     n = partitions_for(docs, text_col)
-    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.xxhash64(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
-    runs = keyed.where("id is not null").select("id", "row_key", "text").mapInArrow(_suffix_runs(window), RUN_SCHEMA)
-    group = F.coalesce("phrase", "row_key")
-    spans = (runs.repartition(n, group).mapInArrow(_repeats, "row_key long, begin int, n int")
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("row_key"))
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.xxhash64(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
+    runs = lambda crowds: texts.mapInArrow(_suffix_runs(window, crowds), RUN_SCHEMA)
+    # A text has a run for every second byte at most, so fewer than MOST_CROWDS prefixes pass this limit.
+    crowded = max(crowd_runs, n * PARTITION_BYTES // (2 * MOST_CROWDS))
+    crowds = runs(np.zeros(0, np.uint64)).where("prefix is not null").groupBy("prefix").count().where(F.col("count") > crowded).select("prefix").toArrow()
+    crowds = np.sort(crowds["prefix"].to_numpy().view(np.uint64))
+    group = F.coalesce("prefix", "row_key")
+    shared = (runs(crowds).repartition(n, group).mapInArrow(_shared, RUN_SCHEMA)
+              .groupBy("row_key").agg(F.collect_set(F.struct("prefix", "owner", "begin", "n")).alias("runs")))
+    spans = (keyed.join(shared, "row_key").select("row_key", f"row.`{text_col}`", "runs").mapInArrow(_with_words(window), f"{RUN_SCHEMA}, words binary")
+             .repartition(n, group).mapInArrow(_repeats(window), "row_key long, begin int, n int")
              .groupBy("row_key").agg(F.collect_set(F.struct("begin", "n")).alias("spans")))
-    joined = keyed.join(spans, "row_key", "left").select("row", "text", "spans")
+    joined = keyed.join(spans, "row_key", "left").select("row", f"row.`{text_col}`", "spans")
     schema = T.StructType([keyed.schema["row"]]).add("n_words", "long").add("n_removed", "long").add("kept", "string")
     return joined.mapInArrow(_cut(window), schema)
 

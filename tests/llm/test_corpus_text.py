@@ -32,8 +32,15 @@ def odd_texts():
             (12, " ".join(words_of(5, 9000))), (None, " ".join(base)), (13, " ".join(words_of(6, 49)))]
 
 
-def test_repeated_passages_match_a_plain_search(spark):
-    texts = odd_texts()
+def crowd_of_texts():
+    """Texts with one short phrase each in common, some with a longer passage around it."""
+    phrase, passage = words_of(20, 40), words_of(21, 30)
+    return [(i, " ".join(words_of(1000 + i, 30) + phrase + (passage if i % 5 == 0 else words_of(2000 + i, 30)))) for i in range(20, 140)]
+
+
+@pytest.mark.parametrize("crowd_runs", [2000, 20])
+def test_repeated_passages_match_a_plain_search(spark, crowd_runs):
+    texts = odd_texts() + crowd_of_texts()
     split = {(i, t): (t or "").encode().split() for i, t in texts}
     first = {}
     for (i, _), own in split.items():
@@ -49,7 +56,7 @@ def test_repeated_passages_match_a_plain_search(spark):
             if i is not None and first[tuple(own[p: p + 50])] < i:
                 gone[p: p + 50] = [True] * 50
         want.append((i, len(own), sum(gone), b" ".join(w for w, g in zip(own, gone) if not g).decode()))
-    got = substring_dedup.remove_repeated_passages(frame(spark, texts)).select("row.doc_id", "n_words", "n_removed", "kept").collect()
+    got = substring_dedup.remove_repeated_passages(frame(spark, texts), crowd_runs=crowd_runs).select("row.doc_id", "n_words", "n_removed", "kept").collect()
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
 
 
