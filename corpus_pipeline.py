@@ -17,11 +17,12 @@ def good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near copies, once; documents without an id all stay."""
+    """Keep the smallest doc_id of each group of near copies, and repeated rows once; documents without an id all stay."""
     copies = similarity_join.similar_groups(docs).where("doc_id != component_id").select("doc_id")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    left = docs.join(copies, "doc_id", "left_anti").select(F.struct(*docs.columns).alias("row"), "doc_id").withColumn("place", place)
-    return left.where("place = 1 or doc_id is null").select("row.*")
+    place = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
+    named = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti")
+    once = named.select(F.struct(*docs.columns).alias("row"), "doc_id", "text").withColumn("place", place).where("place = 1")
+    return once.select("row.*").unionByName(docs.where("doc_id is null"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,8 +39,8 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
-    return packing.packed_documents(docs)
+    """Place every piece of every document, with its token ids, in a training sequence; sequence ids follow the training order."""
+    return packing.packed_in_order(docs)
 
 
 STAGES = [

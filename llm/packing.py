@@ -25,11 +25,18 @@ from llm.tables import read, saved
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 REMEMBERED_WORDS = 600_000
+MOST_SPANS = 32                      # parts of the training time that are packed apart
+LEAST_SPAN_ROWS = 2_000
 
 _MARK, _PLAIN = (np.isin(np.arange(256), np.frombuffer(own, np.uint8)) for own in (b",.;:!?", b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
 _tokenizers: dict[str, "WordTokens"] = {}
 
 
+def stored_ids(vocabulary: int) -> str:
+    """The smallest number type for the ids of a vocabulary, in which pieces are kept between steps."""
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
+
+
 class WordTokens:
     """Token ids of texts, put together from those of their words.
 
@@ -42,6 +49,7 @@ class WordTokens:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.model, self.remembered = Tokenizer.from_file(path), remembered
+        self.stored = stored_ids(self.model.get_vocab_size())
         self.hashes, self.again = np.zeros(0, np.uint64), np.zeros(0, bool)
         self.start, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
@@ -92,20 +100,21 @@ class WordTokens:
         return self.ids[np.repeat(start - begins[:-1], length) + np.arange(begins[-1])], begins[places]
 
 
-def _pieces(path: str, limit: int):
+def _pieces(path: str, limit: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizers.get(path) or _tokenizers.setdefault(path, WordTokens(path))
         for batch in batches:
             for begin, end in words.slices(batch.column(1), 1 << 20):
                 ids, places = tokenizer.encode(batch.column(1)[begin:end])
-                rows = []
+                rows, parts = [], []
                 for row, (a, b) in enumerate(zip(places[:-1].tolist(), places[1:].tolist(), strict=True)):
                     own = np.append(ids[a:b], np.uint32(END_OF_DOCUMENT)).astype("<u4")
                     for piece, start in enumerate(range(0, len(own), limit)):
                         part = own[start: start + limit]
                         rows.append((row, piece, start, len(part), zlib.crc32(part)))
+                        parts.append(part.astype(tokenizer.stored).tobytes() if with_ids else None)
                 row, *columns = map(np.array, zip(*rows, strict=True))
-                yield pa.record_batch([batch.column(0)[begin:end].take(pa.array(row)), pa.array(columns[0].astype(np.int32)), *map(pa.array, columns[1:])], names=["row", "piece", "start", "length", "ids_crc32"])
+                yield pa.record_batch([batch.column(0)[begin:end].take(pa.array(row)), pa.array(columns[0].astype(np.int32)), *map(pa.array, columns[1:]), pa.array(parts, pa.binary())], names=["row", "piece", "start", "length", "ids_crc32", "ids"])
     return run
 
 
@@ -165,41 +174,73 @@ def best_fit_plan(counts: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(sorted(plan), np.int64).reshape(-1, 5)
 
 
-def _placed(plan: np.ndarray):
+def _placed(plan: np.ndarray, stored: str):
+    """Give each piece its sequence and offset by the rows of `plan`, in order of kind and first piece."""
+    keys = plan[:, 0] << 40 | plan[:, 1]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = plan[:, 0] << 40 | plan[:, 1]
         for batch in batches:
-            length, number = (batch.column(batch.schema.get_field_index(c)).to_numpy() for c in ("length", "number"))
-            _, begin, first, each, used = plan[np.searchsorted(keys, length << 40 | number, "right") - 1].T
-            place = number - begin
-            yield batch.drop_columns(["number"]).append_column("sequence_id", pa.array(first + place // each)).append_column("offset", pa.array(used + place % each * length))
+            length, kind, number = (batch.column(batch.schema.get_field_index(c)).to_numpy() for c in ("length", "kind", "number"))
+            _, begin, first, each, used = plan[np.searchsorted(keys, kind << 40 | number, "right") - 1].T
+            place, at = number - begin, batch.schema.get_field_index("ids")
+            ids = pa.array([None if x is None else np.frombuffer(x, stored).astype(np.int32) for x in batch.column(at).to_pylist()], pa.list_(pa.int32()))
+            yield (batch.set_column(at, "ids", ids).drop_columns(["kind", "number"])
+                   .append_column("sequence_id", pa.array(first + place // each)).append_column("offset", pa.array(used + place % each * length)))
     return run
 
 
-def packed(docs: DataFrame, tokenizer_path: str, keep: tuple[str, ...] = ("doc_id",), limit: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per piece of each row of `docs`: `row` (the columns `keep`), piece, start, length, ids_crc32, sequence_id, offset.
+def packed(docs: DataFrame, tokenizer_path: str, keep: tuple[str, ...] = ("doc_id",), limit: int = SEQUENCE_TOKENS,
+           span: str | None = None, with_ids: bool = False) -> DataFrame:
+    """One row per piece of each row of `docs`: `row` (the columns `keep`), piece, start, length, ids_crc32, ids, sequence_id, offset.
 
     Documents are their token ids and an end mark; only longer ones than `limit` are cut. Null and
     empty texts are the end mark alone. Repeated rows are packed as often as they occur.
+    `span`, one of `keep`, numbers the parts of the training time from 0, at most MOST_SPANS: no
+    sequence mixes parts, and sequence ids grow from part to part. `ids` is null unless `with_ids`.
     """
     rows = docs.select(F.struct(*keep).alias("row"), "text")
-    kinds = [("piece", "integer"), ("start", "long"), ("length", "long"), ("ids_crc32", "long")]
     schema = T.StructType([rows.schema["row"]])
-    for name, kind in kinds:
-        schema = schema.add(name, kind)
-    pieces = saved(rows.mapInArrow(_pieces(tokenizer_path, limit), schema))
-    counts = {x.length: x["count"] for x in pieces.groupBy("length").count().collect()}  # at most `limit` rows
-    numbered = running_total(pieces.withColumn("one", F.lit(1)), ["length"], hash_order("row", "piece"), ["row", "piece"], "one", "number")
-    numbered = numbered.select("row", *[name for name, _ in kinds], "number")
-    return numbered.mapInArrow(_placed(best_fit_plan(counts, limit)), schema.add("sequence_id", "long").add("offset", "long"))
-
-
-def packed_documents(docs: DataFrame) -> DataFrame:
-    """Where every piece of every document goes, by the vocabulary in TOKENIZER_DIR."""
-    out = packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for name, type_ in [("piece", "integer"), ("start", "long"), ("length", "long"), ("ids_crc32", "long"), ("ids", "binary")]:
+        schema = schema.add(name, type_)
+    part = F.col(f"row.`{span}`") if span else F.lit(0)
+    pieces = saved(rows.mapInArrow(_pieces(tokenizer_path, limit, with_ids), schema)).withColumn("kind", part.cast("long") * (limit + 1) + F.col("length"))
+    parts: dict[int, dict[int, int]] = {}
+    for x in pieces.groupBy("kind").count().collect():  # at most `limit` rows a part
+        parts.setdefault(x.kind // (limit + 1), {})[x.kind % (limit + 1)] = x["count"]
+    plans = [best_fit_plan(counts, limit) + np.array([at * (limit + 1), 0, at << 40, 0, 0]) for at, counts in sorted(parts.items())]
+    numbered = running_total(pieces.withColumn("one", F.lit(1)), ["kind"], hash_order("row", "piece"), ["row", "piece"], "one", "number")
+    numbered = numbered.select(*schema.names, "kind", "number")
+    out = T.StructType([f if f.name != "ids" else T.StructField("ids", T.ArrayType(T.IntegerType())) for f in schema]).add("sequence_id", "long").add("offset", "long")
+    from tokenizers import Tokenizer
+    stored = stored_ids(Tokenizer.from_file(tokenizer_path).get_vocab_size())
+    return numbered.mapInArrow(_placed(np.concatenate([np.zeros((0, 5), np.int64), *plans]), stored), out)
+
+
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def file_spans(docs: DataFrame) -> DataFrame:
+    """Append `span` to rows read from files written in training order: which part of that order a row is in.
+
+    Parts have equally many rows, at least LEAST_SPAN_ROWS. Files follow each other by name.
+    """
+    placed = docs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    files = sorted((x["_file"], x["count"]) for x in placed.groupBy("_file").count().collect())  # one row a file
+    total = sum(n for _, n in files)
+    spans = max(1, min(MOST_SPANS, total // LEAST_SPAN_ROWS))
+    begins = [(name, sum_before) for (name, _), sum_before in zip(files, np.cumsum([0, *(n for _, n in files)]).tolist())]
+    before = docs.sparkSession.createDataFrame(begins, "_file string, _before long")
+    return placed.join(F.broadcast(before), "_file").withColumn("span", F.floor((F.col("_before") + F.col("_at")) * spans / total).cast("long")).drop("_file", "_at", "_before")
+
+
+def packed_in_order(docs: DataFrame) -> DataFrame:
+    """Training sequences with their token ids, of documents read from files written in training order."""
+    out = packed(file_spans(docs.select("doc_id", "text", "_metadata")).drop("_metadata"), default_tokenizer(), ("doc_id", "span"), span="span", with_ids=True)
     return out.select("row.doc_id", *out.columns[1:])
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in as few training sequences as best-fit packing finds."""
-    return packed_documents(read(spark, tables_dir, "documents"))
+    out = packed(read(spark, tables_dir, "documents"), default_tokenizer())
+    return out.select("row.doc_id", *[c for c in out.columns[1:] if c != "ids"])

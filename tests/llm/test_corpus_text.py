@@ -228,7 +228,7 @@ def test_empty_tables(spark):
     assert substring_dedup.remove_repeated_passages(none).count() == 0
     assert similarity_join.similar_groups(none).count() == 0
     assert mixing.mixed_documents(none).count() == 0
-    assert packing.packed_documents(none).count() == 0
+    assert packing.packed(none, packing.default_tokenizer()).count() == 0
     assert language_model.scored(none.select(F.col("doc_id").alias("id"), "text"), "true").count() == 0
 
 
