@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from rowaudit.operators import roster
 from rowaudit.operators.expectations import flag_repeated
-from rowaudit.operators.joins import hot_keys, salted_join
+from rowaudit.operators.joins import hot_keys, salted_join, split_repeats
 from rowaudit.sources.tables import read_table
 
 from tables_and_rows import ODD, SF
@@ -28,6 +28,20 @@ def test_repeated_flag_with_every_key_hot(spark):
     assert cold.exceptAll(hot).count() == 0 and hot.exceptAll(cold).count() == 0
 
 
+def test_rows_with_unique_values_need_no_comparison(spark):
+    # Made-up rows: 5,000 values of their own, one value 40 times, two values twice, three NULLs.
+    keys = [f"k{i}" for i in range(5000)] + ["many"] * 40 + ["a", "a", "b", "b"] + [None] * 3
+    df = spark.createDataFrame(list(enumerate(keys)), "row_id long, k string")
+    again, once = split_repeats(df, "k")
+    compared = [r.k for r in again.collect()]
+    assert {k: compared.count(k) for k in ("many", "a", "b", None)} == {"many": 40, "a": 2, "b": 2, None: 0}
+    assert len(compared) < 100 and len(compared) + once.count() == len(keys)
+    crowded, _ = split_repeats(df, "k", words=1)  # the filter lets unique values pass, never holds back repeated ones
+    assert crowded.where(F.col("k").isin("many", "a", "b")).count() == 44
+    flagged = flag_repeated(df, "k", "rep")
+    assert flagged.count() == len(keys) and flagged.where("rep").count() == 44
+
+
 def test_hot_key_rows_spread_over_salts(spark):
     # Made-up rows: one key holds most rows, others are rare, some keys are NULL.
     rows = [(i, "hot" if i % 10 else f"k{i}") for i in range(4000)] + [(5000 + i, None) for i in range(400)]
