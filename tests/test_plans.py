@@ -101,3 +101,8 @@ def test_findings_digest_lists_first_rows(spark):
     later = sorted(by_check[2], key=lambda r: r.position)
     assert [r.row_id for r in later] == sorted(
         checks.missing_required_fields(spark, SF).toPandas().row_id)[:5]
+
+
+def test_check_failures_compare_only_rows_that_may_be_repeated(spark):
+    failures = summaries.with_check_failures(read_table(spark, SF, "timesheets"), read_table(spark, SF, "valid_campuses"))
+    assert "getbit" in _plan(failures)
