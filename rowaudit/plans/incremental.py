@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowaudit import preset
+from rowaudit.operators.joins import split_repeats
 from rowaudit.plans.uploads import loaded_rows
 from rowaudit.sources import files
-from rowaudit.sources.storage import checkpoint_dir, output_dir, replace_partitions, write_table
+from rowaudit.sources.storage import output_dir, replace_partitions, write_table
 from rowaudit.sources.tables import TIMESHEETS, UPLOAD_LINES, VALID_CAMPUSES, read_table
 
 KEY_BUCKETS = 64
@@ -86,10 +87,10 @@ def upsert(spark: SparkSession, store: str, seed: DataFrame, incoming: DataFrame
     that gain or change a record are merged and written; the files of the others stay. Applying
     the same versions again writes nothing: each record keeps the same winner. Should a run
     be lost while it replaces buckets, the next one finds their records missing and writes
-    them again. Rows with a NULL record_id come from ``seed`` alone, each row_id once. Spark sizes
+    them again. Records with one version are written without being compared. ``incoming`` is read
+    several times, so it should be a stored table. Rows with a NULL record_id come from ``seed`` alone, each row_id once. Spark sizes
     the written files by their bytes, so a large bucket is written by several tasks.
     """
-    checkpoint_dir(spark)
     keyed = lambda df: df.withColumn("key_bucket", key_bucket(F.col("record_id"), buckets).cast("int"))
     versions = keyed(seed)
     versions = versions.unionByName(keyed(incoming).where(F.col("record_id").isNotNull()).select(*versions.columns))
@@ -101,8 +102,9 @@ def upsert(spark: SparkSession, store: str, seed: DataFrame, incoming: DataFrame
             return spark.read.parquet(store)
         versions = versions.unionByName(stored).where(F.col("key_bucket").isin(touched))
     nameless = versions.where(F.col("record_id").isNull()).dropDuplicates(["row_id"])
-    merged = newest_versions(versions.where(F.col("record_id").isNotNull())).select(*versions.columns).unionByName(nameless)
-    merged = merged.checkpoint().hint("rebalance", "key_bucket")
+    again, once = split_repeats(versions.where(F.col("record_id").isNotNull()), "record_id")
+    merged = newest_versions(again).select(*versions.columns).unionByName(once).unionByName(nameless)
+    merged = merged.hint("rebalance", "key_bucket")
     write = replace_partitions if known else write_table
     return write(merged, store, partition_by=("key_bucket",))
 
@@ -110,9 +112,9 @@ def upsert(spark: SparkSession, store: str, seed: DataFrame, incoming: DataFrame
 def incremental_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the loaded upload rows into the stored timesheets by record_id, newest winning."""
     ts = read_table(spark, tables_dir, TIMESHEETS)
-    store = os.path.join(output_dir(spark, "incremental_upsert"), files.run_key(tables_dir), TIMESHEETS)
-    incoming = upload_versions(loaded_rows(read_table(spark, tables_dir, UPLOAD_LINES)))
-    table = upsert(spark, store, existing_versions(ts), incoming)
+    state = os.path.join(output_dir(spark, "incremental_upsert"), files.run_key(tables_dir))
+    incoming = write_table(upload_versions(loaded_rows(read_table(spark, tables_dir, UPLOAD_LINES))), os.path.join(state, "incoming"))
+    table = upsert(spark, os.path.join(state, TIMESHEETS), existing_versions(ts), incoming)
     return table.where(F.col("record_id").isNotNull()).select(
         "record_id", "source", "row_id", "upload_id", "line_no", "hours_worked", "calculated_pay")
 

@@ -262,3 +262,12 @@ def test_small_upload_leaves_other_buckets_alone(spark, scratch):
     fresh = incremental.upsert(spark, os.path.join(scratch, "fresh"), ts, corrected)
     rows = lambda df: sorted(str((r.record_id, r.row_id, r.source, r.hours_worked)) for r in df.collect())
     assert rows(table) == rows(fresh) and table.where("hours_worked = 1.5 and source = 'upload'").count() == corrected.select("record_id").distinct().count()
+
+
+def test_upsert_keeps_no_second_copy_of_the_table(spark, scratch):
+    ts = incremental.existing_versions(read_table(spark, SF, "timesheets"))
+    kept = lambda: {f for _, dirs, _ in os.walk(spark.sparkContext.getCheckpointDir().removeprefix("file:")) for f in dirs if f.startswith("rdd-")}
+    before = kept()
+    table = incremental.upsert(spark, f"{scratch}/store", ts, ts.limit(0))
+    assert kept() == before
+    assert table.where("record_id is not null").count() == ts.select("record_id").where("record_id is not null").distinct().count()
