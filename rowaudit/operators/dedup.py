@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowaudit.functions.columns import present_double
+from rowaudit.operators.joins import split_repeats
 
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str],
@@ -31,13 +32,15 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str], carry: Sequenc
 def conflicting_copies(df: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
     """Keys carried by two or more rows whose content differs, with the differing columns.
 
-    NULL equals NULL and NaN equals NaN. Distinct versions come from a first ``groupBy`` of
+    NULL equals NULL and NaN equals NaN. Rows whose key is certainly unique are left out before
+    any content is shuffled. Distinct versions come from a first ``groupBy`` of
     key and content; a second ``groupBy`` of the key takes per-column minimum, maximum and
     NULL count, which shows whether a column takes more than one value. Both steps
     aggregate partially on each task, so a key held by many rows never lands whole in one
     task.
     """
-    versions = (df.where(F.col(key).isNotNull()).groupBy(key, *[c for c in content if c != key])
+    again, _ = split_repeats(df, key)
+    versions = (again.groupBy(key, *[c for c in content if c != key])
                 .agg(F.count(F.lit(1)).alias("__rows")))
     aggs = [F.sum("__rows").alias("copies"), F.count(F.lit(1)).alias("versions")]
     for i, c in enumerate(content):

@@ -106,3 +106,7 @@ def test_findings_digest_lists_first_rows(spark):
 def test_check_failures_compare_only_rows_that_may_be_repeated(spark):
     failures = summaries.with_check_failures(read_table(spark, SF, "timesheets"), read_table(spark, SF, "valid_campuses"))
     assert "getbit" in _plan(failures)
+
+
+def test_conflicts_shuffle_only_content_that_may_be_repeated(spark):
+    assert "getbit" in _plan(records.conflicting_duplicates(spark, SF))
