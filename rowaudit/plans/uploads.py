@@ -55,7 +55,10 @@ def defect_rates_by_sending_site(spark: SparkSession, tables_dir: str) -> DataFr
     Rows of files that the manifest does not list form a group of their own (NULL).
     """
     senders = read_table(spark, tables_dir, UPLOADS).select("upload_id", F.col("campus").alias("sending_site"))
-    failures = summaries.with_check_failures(loaded_rows(_lines(spark, tables_dir)), read_table(spark, tables_dir, VALID_CAMPUSES))
+    # Stored once, as finding repeated record_ids reads the rows several times.
+    loaded = write_table(loaded_rows(_lines(spark, tables_dir)).drop("line_no", "received_at", "employee_name", "department"),
+                         os.path.join(output_dir(spark, "sending_sites"), "loaded"))
+    failures = summaries.with_check_failures(loaded, read_table(spark, tables_dir, VALID_CAMPUSES))
     return summaries.rates_by(failures.join(senders, "upload_id", "left"), F.col("sending_site"), "sending_site")
 
 

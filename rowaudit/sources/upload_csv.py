@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowaudit import preset
-from rowaudit.operators.joins import HOT_KEY_ROWS, salted_join
+from rowaudit.operators.joins import HOT_KEY_ROWS
 
 # One CSV field after its comma: a quoted field (quotes doubled inside) or a run of
 # non-comma characters. The line is split with a comma put in front of it, so every
@@ -83,30 +83,36 @@ def parse(lines: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every non-empty data line with its file's verdict and its 13 fields as text.
 
     Columns: upload_id, line_no, received_at, the 13 timesheet fields, ``reason``
-    (NULL when the file loads) and ``detail``. Lines meet their file's header and verdict
-    through salted joins, so one very large file is spread over many tasks.
+    (NULL when the file loads) and ``detail``. Lines are dealt out once, by file and block of
+    ``hot_rows`` line numbers, so one very large file is spread over many tasks; repeats are dropped
+    and lines meet their file's header and verdict, copied for each block, where they are.
     """
-    uniq = distinct_lines(lines)
-    # A file with that many lines has a line of that number: no need to count the lines of all files.
-    hot = lines.where(F.col("line_no") >= hot_rows).select(F.col("upload_id").alias("__hot_key")).distinct()
-    headers = _headers(uniq)
-    data = (uniq.where(F.col("line_no") > 0)
+    block = F.floor(F.col("line_no") / F.lit(hot_rows)).cast("int")
+    last = lines.groupBy(F.col("upload_id").alias("__file")).agg(F.max(block).alias("__last"))
+
+    def per_block(files: DataFrame, key: str) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0), F.greatest(F.col("__last"), F.lit(0))))
+        return files.join(last, F.col(key) == F.col("__file")).withColumn("__of", every).drop("__file", "__last")
+
+    data = (lines.where(F.col("line_no") > 0).withColumn("__block", block).repartition("upload_id", "__block")
+            .dropDuplicates(["upload_id", "__block", "line_no"])
             .withColumn("__clean", without_cr(F.col("line")))
             .where(F.col("__clean") != F.lit(""))
             .withColumn("__fields", split_fields(F.col("__clean"))))
-    joined = salted_join(data, headers, "upload_id", "__hid", "left", hot)
+    headers = per_block(_headers(distinct_lines(lines)), "__hid")
+    joined = data.join(headers, (F.col("upload_id") == F.col("__hid")) & (F.col("__block") == F.col("__of")), "left")
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
     bound = {c: _bound(header, F.col("__fields"), c) for c in REQUIRED}
-    wide = joined.select("upload_id", "line_no", "received_at", header.alias("header"),
+    wide = joined.select("upload_id", "__block", "line_no", "received_at", header.alias("header"),
                          (F.size("__fields") != F.size(header)).alias("__bad_count"),
                          *[v.alias(c) for c, v in bound.items()])
     bad_num = [F.coalesce(malformed_number(F.col(c)), F.lit(False)) for c in NUMERIC]
     first_bad_value = F.coalesce(*[F.when(b, F.col(c)) for b, c in zip(bad_num, NUMERIC)])
     wide = wide.withColumns({"__bad_num": bad_num[0] | bad_num[1] | bad_num[2],
                              "__bad_value": first_bad_value})
-    verdicts = file_verdicts(wide).withColumnRenamed("upload_id", "__vid")
-    return (salted_join(wide, verdicts, "upload_id", "__vid", "left", hot)
-            .drop("__vid", "__bad_count", "__bad_num", "__bad_value"))
+    verdicts = per_block(file_verdicts(wide).withColumnRenamed("upload_id", "__vid"), "__vid")
+    return (wide.join(verdicts, (F.col("upload_id") == F.col("__vid")) & (F.col("__block") == F.col("__of")), "left")
+            .drop("__vid", "__of", "__block", "__bad_count", "__bad_num", "__bad_value"))
 
 
 def missing_columns(header: Column) -> Column:

@@ -9,6 +9,7 @@ import pytest
 from rowaudit import preset
 from rowaudit.plans import uploads as q
 from rowaudit.sources import upload_csv
+from rowaudit.sources.tables import read_table
 
 from tables_and_rows import ODD, SF
 
@@ -113,3 +114,15 @@ def test_files_of_a_header_only_are_judged_by_the_header(spark):
     manifest = spark.createDataFrame([(1, 5), (2, 0), (9, 3)], "upload_id long, declared_rows int")
     status = {r.upload_id: r.status for r in upload_csv.reconciliation(manifest, lines).collect()}
     assert status == {1: "short", 2: "complete", 3: "unlisted", 4: "unlisted", 9: "missing"}
+
+
+def test_lines_are_dealt_out_once_for_verdicts_and_once_for_rows(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as for files too many to broadcast their headers
+    try:
+        rows = upload_csv.typed(upload_csv.parse(read_table(spark, SF, "upload_lines")), keep=["received_at"])
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert len(re.findall(r"Exchange hashpartitioning\(upload_id#\d+L?, (?:__|line_no)[^\n]*", plan)) == 4  # two of them for headers
