@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rowaudit.functions import rules
 from rowaudit.functions.columns import col, round2
-from rowaudit.operators.joins import BROADCAST_MAX_ROWS, checked_broadcast, distinct_values, hot_keys, salted_join
+from rowaudit.operators.joins import BROADCAST_MAX_ROWS, checked_broadcast, distinct_values, flag_held
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "occurrence_count") -> DataFrame:
@@ -87,16 +87,16 @@ def orphan_keys(df: DataFrame, lookup: DataFrame, on: str, lookup_column: str |
     """Rows whose non-NULL ``on`` value equals no lookup value exactly (a left anti-join).
 
     NULL keys are filtered first: an anti-join would keep them. A lookup that grows with
-    the data should pass ``max_broadcast_rows=None``; with ``hot_rows`` the anti-join is
-    salted so a key held by many rows of ``df`` is spread over many tasks.
+    the data should pass ``hot_rows``: then only rows whose key may be missing are shuffled,
+    and a key held by at least that many rows of ``df`` is spread over many tasks.
     """
     lookup_column = lookup_column or on
     marker = f"__{on}_lookup"
-    values = checked_broadcast(distinct_values(lookup, lookup_column, marker), max_broadcast_rows)
     out = list(keep) + ([on] if on not in keep else [])
     rows = df.where(F.col(on).isNotNull())
     if hot_rows is not None:
-        return salted_join(rows, values, on, marker, "left_anti", hot_keys(rows, on, hot_rows)).select(*out)
+        return flag_held(rows.select(*out), on, lookup, lookup_column, marker, hot_rows).where(~F.col(marker)).select(*out)
+    values = checked_broadcast(distinct_values(lookup, lookup_column, marker), max_broadcast_rows)
     return rows.join(values, F.col(on) == F.col(marker), "left_anti").select(*out)
 
 

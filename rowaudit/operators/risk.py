@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rowaudit import preset
 from rowaudit.functions import rules
 from rowaudit.functions.columns import iso_date, present_double
-from rowaudit.operators.joins import HOT_KEY_ROWS, hot_keys, salted_join
+from rowaudit.operators.joins import HOT_KEY_ROWS, flag_held
 from rowaudit.operators.summaries import fail_column
 
 DECIDED = ("Approved", "Rejected")
@@ -31,8 +31,7 @@ POSITIVE = "Rejected"
 
 def risk_features(failures: DataFrame, roster_ids: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Numeric feature columns (prefixed ``f_``) for every row of a table with check failures."""
-    on_roster = roster_ids.select(F.col("employee_id").alias("__emp")).distinct().withColumn("__on", F.lit(1.0))
-    t = salted_join(failures, on_roster, "employee_id", "__emp", "left", hot_keys(failures, "employee_id", hot_rows))
+    t = flag_held(failures, "employee_id", roster_ids, "employee_id", "__on", hot_rows)
     hours, rate, pay = present_double("hours_worked"), present_double("hourly_rate"), present_double("calculated_pay")
     expected = hours * rate
     variance = F.when(F.abs(expected) > 0, (pay - expected) / F.abs(expected))
@@ -45,9 +44,9 @@ def risk_features(failures: DataFrame, roster_ids: DataFrame, hot_rows: int = HO
         "f_rate": F.coalesce(rate, F.lit(0.0)),
         "f_pay_variance": F.coalesce(F.least(F.greatest(variance, F.lit(-1.0)), F.lit(1.0)), F.lit(0.0)),
         "f_latency": F.coalesce(F.least(F.greatest(latency, F.lit(-30)), F.lit(30)).cast("double"), F.lit(0.0)),
-        "f_on_roster": F.coalesce(F.col("__on"), F.lit(0.0)),
+        "f_on_roster": F.col("__on").cast("double"),
     })
-    return t.withColumns(feats).drop("__emp", "__on")
+    return t.withColumns(feats).drop("__on")
 
 
 def feature_names(df: DataFrame) -> list[str]:

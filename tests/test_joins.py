@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from rowaudit.operators import roster
 from rowaudit.operators.expectations import flag_repeated
-from rowaudit.operators.joins import hot_keys, salted_join, split_repeats
+from rowaudit.operators.joins import flag_held, hot_keys, salted_join, split_repeats
 from rowaudit.sources.tables import read_table
 
 from tables_and_rows import ODD, SF
@@ -42,6 +42,18 @@ def test_rows_with_unique_values_need_no_comparison(spark):
     assert flagged.count() == len(keys) and flagged.where("rep").count() == 44
 
 
+def test_only_rows_whose_key_may_be_missing_are_joined_with_a_lookup(spark):
+    # Made-up rows: 300 keys of the lookup ten times each, one missing key 40 times, one once, three NULLs.
+    keys = [f"k{i % 300}" for i in range(3000)] + ["lost"] * 40 + ["gone"] + [None] * 3
+    df = spark.createDataFrame(list(enumerate(keys)), "row_id long, k string")
+    lookup = spark.createDataFrame([(f"k{i}",) for i in range(400)] + [("k1",), (None,)], "id string")
+    for hot_rows in (10**6, 5):
+        flagged = flag_held(df, "k", lookup, "id", "held", hot_rows)
+        assert sorted(r.row_id for r in flagged.where("held").collect()) == list(range(3000))
+        assert sorted(r.row_id for r in flagged.where("not held").collect()) == list(range(3000, 3044))
+    assert flag_held(df, "k", lookup.limit(0), "id", "held").where("held").count() == 0
+
+
 def test_hot_key_rows_spread_over_salts(spark):
     # Made-up rows: one key holds most rows, others are rare, some keys are NULL.
     rows = [(i, "hot" if i % 10 else f"k{i}") for i in range(4000)] + [(5000 + i, None) for i in range(400)]

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rowaudit import preset
 from rowaudit.operators import summaries
 from rowaudit.plans import checks, expectations, records
 from rowaudit.sources.tables import read_table
@@ -108,5 +109,11 @@ def test_check_failures_compare_only_rows_that_may_be_repeated(spark):
     assert "getbit" in _plan(failures)
 
 
+def test_risk_features_join_only_rows_that_may_be_off_the_roster(spark):
+    from rowaudit.operators import risk
+    ts = read_table(spark, SF, "timesheets").withColumns({f"fails_{n}": F.lit(False) for n in preset.CHECK_NAMES})
+    assert "getbit" in _plan(risk.risk_features(ts, read_table(spark, SF, "employees")))
+
+
 def test_conflicts_shuffle_only_content_that_may_be_repeated(spark):
     assert "getbit" in _plan(records.conflicting_duplicates(spark, SF))
