@@ -37,6 +37,15 @@ def stored_ids(vocabulary: int) -> str:
     return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
 
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different hashes in order, a place where each occurs, and which of them each entry is."""
+    coded = pa.array(hashes).dictionary_encode()
+    kinds, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    order, example, rank = np.argsort(kinds), np.empty(len(kinds), np.int64), np.empty(len(kinds), np.int64)
+    example[which], rank[order] = np.arange(len(which)), np.arange(len(kinds))
+    return kinds[order], example[order], rank[which]
+
+
 class WordTokens:
     """Token ids of texts, put together from those of their words.
 
@@ -47,8 +56,10 @@ class WordTokens:
 
     def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.model, self.remembered = Tokenizer.from_file(path), remembered
+        self.letters = Tokenizer(self.model.model)  # the same vocabulary without clean-up and splitting
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.stored = stored_ids(self.model.get_vocab_size())
         self.hashes, self.again = np.zeros(0, np.uint64), np.zeros(0, bool)
         self.start, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -63,9 +74,16 @@ class WordTokens:
         self.hashes, self.start, self.length = self.hashes[self.again], begins, length
         self.again = np.zeros(len(begins), bool)
 
+    def ids_of(self, texts: list[str]) -> list[list[int]]:
+        """The ids of each word. Clean-up and splitting leave words of small Latin-1 letters as they are, so these skip both."""
+        plain = [x.isalpha() and x.islower() and max(x) <= "\xff" for x in texts]
+        found = {kind: iter(model.encode_batch_fast([x for x, own in zip(texts, plain, strict=True) if own is kind], add_special_tokens=False))
+                 for kind, model in ((True, self.letters), (False, self.model))}
+        return [next(found[kind]).ids for kind in plain]
+
     def learn(self, hashes: np.ndarray, texts: list[str]) -> None:
         """Remember the ids of new words, given in order of their hashes."""
-        found = [x.ids for x in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+        found = self.ids_of(texts)
         length = np.fromiter(map(len, found), np.int64, len(found))
         end = self.used + int(length.sum())
         if end > len(self.ids):
@@ -86,12 +104,15 @@ class WordTokens:
         first = np.where(tail, last[word_of] - 1, first[word_of])
         last = last[word_of] - (marked[word_of] & ~tail)
         places = places + np.r_[0, np.cumsum(marked)][places]
-        kinds, example, which = np.unique(words.span_hashes(words.LOWER[data], first, last), return_index=True, return_inverse=True)
+        lower = words.LOWER[data]
+        kinds, example, which = distinct(words.span_hashes(lower, first, last))
         if len(self.hashes) > self.remembered:
             self.forget()
-        known = np.isin(kinds, self.hashes, assume_unique=True)
+        at = np.searchsorted(self.hashes, kinds)
+        known = at < len(self.hashes)
+        known[known] = self.hashes[at[known]] == kinds[known]
         if not known.all():
-            raw = data.tobytes()
+            raw = lower.tobytes()
             self.learn(kinds[~known], [raw[first[j]: last[j]].decode() for j in example[~known].tolist()])
         at = np.searchsorted(self.hashes, kinds)
         self.again[at[known]] = True

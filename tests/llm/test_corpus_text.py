@@ -148,6 +148,23 @@ def test_remembered_words_keep_their_ids():
         assert got == [tokens.model.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_only_words_that_need_it_are_cleaned_and_split():
+    import pyarrow as pa
+    tokens = packing.WordTokens(packing.default_tokenizer())
+    whole, asked = tokens.model, []
+
+    class Recorded:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    tokens.model = Recorded()
+    text = "Plain words, na\u00efve \u00c9t\u00e9 it's x3 \u01c6 \u00aa\u00b5\u00df e\u0301a"
+    ids, _ = tokens.encode(pa.array([text]))
+    assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert sorted(asked) == sorted([",", "\u00c9t\u00e9", "it's", "x3", "\u01c6", "e\u0301a"])
+
+
 def test_best_fit_plan_uses_as_many_sequences_as_placing_one_by_one():
     pick = random.Random(3)
     for _ in range(20):
