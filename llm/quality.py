@@ -24,6 +24,7 @@ STATISTICS = ("n_words", "word_length", "upper", "digits", "symbols", "pipes", "
 LABEL_LIMIT = 20_000                # labelled rows used for fitting, chosen by a hash of their id
 TREES, DEPTH, PENALTY = 20, 3, 0.002
 ACCEPT = 0.3
+SLICE_BYTES = 1 << 20               # text whose statistics are taken at once; the arrays made of it take about 35 times as much
 
 _BYTES = np.arange(256)
 _CLASSES = {
@@ -65,14 +66,18 @@ def statistics(texts: pa.Array) -> dict[str, np.ndarray]:
 
 
 def with_statistics(rows: DataFrame) -> DataFrame:
-    """Append STATISTICS to (row, text), a struct and the text it stands for; the text is dropped."""
+    """Append STATISTICS to (row, text), a struct and the text it stands for; the text is dropped.
+
+    Without a column `text`, it is the field of that name in `row`, so that tasks hold it once.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in words.slices(batch.column(1)):
-                found = statistics(batch.column(1)[start:end])
+            texts = batch.column(1) if batch.num_columns > 1 else batch.column(0).field("text")
+            for start, end in words.slices(texts, SLICE_BYTES):
+                found = statistics(texts[start:end])
                 yield pa.record_batch([batch.column(0)[start:end], *(pa.array(found[name], pa.float64()) for name in STATISTICS)], names=["row", *STATISTICS])
     schema = T.StructType([rows.schema["row"], *(T.StructField(name, T.DoubleType()) for name in STATISTICS)])
-    return rows.select("row", "text").mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def rules_of(tree: str) -> list[tuple[tuple[int, str, float], ...]]:
@@ -133,7 +138,7 @@ def scored(docs: DataFrame, labels: DataFrame, limit: int = LABEL_LIMIT) -> Data
     empty ones; repeated rows score alike; rows of `labels` without a document are passed over.
     """
     score = fit_rules(_training_rows(docs.select("doc_id", "text"), labels, limit))
-    return with_statistics(docs.select(F.struct("*").alias("row"), "text")).select("row", score.alias("score"))
+    return with_statistics(docs.select(F.struct("*").alias("row"))).select("row", score.alias("score"))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

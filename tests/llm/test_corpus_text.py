@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -204,6 +205,15 @@ def test_classifiers_on_held_out_rows(spark):
     assert len(toxicity.fit(docs, empty.select("doc_id", F.col("toxic").alias("label")))[0]) == 0
 
 
+def test_scoring_hands_each_text_to_a_task_once(spark):
+    docs = frame(spark, [(1, "some text"), (2, None)])
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    good = quality.good_documents(docs, labels)
+    plan = good._jdf.queryExecution().analyzed().toString()
+    assert "MapInArrow run(row#" in plan and not re.search(r"MapInArrow run\(row#\d+, text#", plan)
+    assert sorted(good.collect(), key=str) == sorted(docs.collect(), key=str)
+
+
 def test_a_text_without_id_joins_its_neighbours(spark):
     """Each of the outer texts is near the middle one, which has no id, but not near the other."""
     base = words_of(21, 200)
