@@ -32,6 +32,7 @@ from llm import words
 from llm.tables import PARTITION_BYTES, partitions_for, read
 
 PREFIX_WORDS = 8
+HASHED_TEXT = 512 << 10              # bytes of text that are hashed at once
 CROWD_RUNS = 2_000                   # a prefix with fewer runs is never split
 MOST_CROWDS = 1_000_000              # prefixes that can be crowded at most; 8 bytes each are sent to the tasks
 
@@ -69,6 +70,19 @@ RUN_NAMES = ["prefix", "owner", "row_key", "begin", "n"]
 RUN_SCHEMA = "prefix long, owner long, row_key long, begin int, n int"
 
 
+def _windows(texts: pa.Array, window: int, short: int) -> tuple[np.ndarray, ...]:
+    """Node, prefix, row and first word of each window. Texts are hashed a few at a time, as that takes far more memory than the result."""
+    parts = [[np.zeros(0, kind) for kind in (np.uint64, np.uint64, np.int32, np.int32)]]
+    for start, end in words.slices(texts, HASHED_TEXT):
+        hashes, places = words.word_hashes(texts[start:end])
+        at = np.flatnonzero(words.inside(places, window))
+        if len(at):
+            row = np.searchsorted(places, at, "right") - 1
+            prefixes = sliding_min(words.rolling(hashes, short), window - short + 1)[at]
+            parts.append([words.rolling(hashes, window)[at], prefixes, (start + row).astype(np.int32), (at - places[row]).astype(np.int32)])
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+
 def _suffix_runs(window: int, crowds: np.ndarray):
     """(id, key, text) rows to runs of suffixes with one prefix; runs that are settled here have a null prefix."""
     short = min(PREFIX_WORDS, window)
@@ -77,19 +91,15 @@ def _suffix_runs(window: int, crowds: np.ndarray):
         for batch in batches:
             ids, keys = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             for start, end in words.slices(batch.column(2)):
-                hashes, places = words.word_hashes(batch.column(2)[start:end])
-                at = np.flatnonzero(words.inside(places, window))
-                if not len(at):
+                nodes, prefixes, row, begin = _windows(batch.column(2)[start:end], window, short)
+                if not len(nodes):
                     continue
-                nodes = words.rolling(hashes, window)[at]
-                prefixes = sliding_min(words.rolling(hashes, short), window - short + 1)[at]
                 if len(crowds):
                     prefixes = np.where(np.isin(prefixes, crowds), nodes, prefixes)
-                row = np.searchsorted(places, at, "right") - 1
                 owners = ids[start:end][row]
-                starts = np.flatnonzero(np.r_[True, (at[1:] != at[:-1] + 1) | (prefixes[1:] != prefixes[:-1])])
+                starts = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (prefixes[1:] != prefixes[:-1])])
                 settled = np.logical_and.reduceat(first_owner(nodes, owners) < owners, starts)
-                columns = owners[starts], keys[start:end][row[starts]], (at - places[row])[starts].astype(np.int32), np.diff(np.r_[starts, len(at)]).astype(np.int32)
+                columns = owners[starts], keys[start:end][row[starts]], begin[starts], np.diff(np.r_[starts, len(row)]).astype(np.int32)
                 yield pa.record_batch([pa.array(prefixes[starts].view(np.int64), mask=settled), *map(pa.array, columns)], names=RUN_NAMES)
     return run
 
@@ -157,10 +167,11 @@ def _repeats(window: int):
     return run
 
 
-def _cut(window: int):
+def _cut(window: int, text_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, text, spans = batch.column(0), batch.column(1), batch.column(2)
+            row, spans = batch.column(0), batch.column(1)
+            text = row.field(text_col)
             kept, total, removed = [], np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             for i in range(len(batch)):
                 own = (text[i].as_py() or "").encode().split()
@@ -203,9 +214,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     spans = (keyed.join(shared, "row_key").select("row_key", f"row.`{text_col}`", "runs").mapInArrow(_with_words(window), f"{RUN_SCHEMA}, words binary")
              .repartition(n, group).mapInArrow(_repeats(window), "row_key long, begin int, n int")
              .groupBy("row_key").agg(F.collect_set(F.struct("begin", "n")).alias("spans")))
-    joined = keyed.join(spans, "row_key", "left").select("row", f"row.`{text_col}`", "spans")
+    joined = keyed.join(spans, "row_key", "left").select("row", "spans")
     schema = T.StructType([keyed.schema["row"]]).add("n_words", "long").add("n_removed", "long").add("kept", "string")
-    return joined.mapInArrow(_cut(window), schema)
+    return joined.mapInArrow(_cut(window, text_col), schema)
 
 
 def passage_digest(spark: SparkSession, tables_dir: str) -> DataFrame:

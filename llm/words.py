@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 4 << 20
+HASHED_BYTES = 256 << 10
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -39,7 +40,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the n + 1 places where its texts begin; null reads as empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = texts.cast(pa.large_string())
+    if texts.null_count:
+        texts = texts.fill_null("")  # a copy of all texts
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
@@ -48,7 +51,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of whole texts that hold about `limit` bytes; a longer text has a range of its own."""
-    _, offsets = text_bytes(texts)
+    offsets = text_bytes(texts)[1]
     start = 0
     while start < len(texts):
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
@@ -72,11 +75,20 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each stretch of bytes from `first` to before `last`."""
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[data] * powers(_BASE, len(data)), out=total[1:])
-    hashes = (total[last] - total[first]) * powers(_INVERSE, len(data))[first]
-    return mix(hashes + (last - first).astype(np.uint64))
+    """A 64-bit hash of each stretch of bytes from `first`, in ascending order, to before `last`.
+
+    The sums over bytes take some 30 times the text, so they are made for a small piece at a time.
+    """
+    out = np.empty(len(first), np.uint64)
+    cuts = np.searchsorted(first, np.arange(0, len(data) + HASHED_BYTES, HASHED_BYTES))
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        if a < b:
+            start, end = first[a], last[a:b].max()
+            begins, ends = first[a:b] - start, last[a:b] - start
+            total = np.zeros(end - start + 1, np.uint64)
+            np.cumsum(_BYTE_CODE[data[start:end]] * powers(_BASE, end - start), out=total[1:])
+            out[a:b] = (total[ends] - total[begins]) * powers(_INVERSE, end - start)[begins] + (ends - begins).astype(np.uint64)
+    return mix(out)
 
 
 def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:

@@ -61,6 +61,20 @@ def test_repeated_passages_match_a_plain_search(spark, crowd_runs):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
 
 
+def test_search_for_passages_takes_little_memory():
+    """The arrays made of a large batch stay small beside it, whatever the number of its texts."""
+    import tracemalloc
+    import pyarrow as pa
+    texts = pa.array([" ".join(words_of(i % 50, 400)) for i in range(4000)])
+    ids = pa.array(range(len(texts)))
+    batch = pa.record_batch([ids, ids, texts], names=["id", "row_key", "text"])
+    tracemalloc.start()
+    runs = sum(len(x) for x in substring_dedup._suffix_runs(50, np.zeros(0, np.uint64))(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert runs and peak < 70 << 20, peak
+
+
 def brute_groups(texts):
     sets = {}
     for i, t in texts:
