@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from llm import words
-from llm.tables import partitions_for, read, saved
+from llm.tables import bundle, partitions_for, read, saved, saved_small
 
 KINDS = 64                           # endings in 63 classes, and the end of a text
 KIND_BIT = np.uint64(58)             # the upper bits of a word's key are its ending
@@ -89,13 +89,25 @@ def unpacked(x: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd", asbytes=True), kind)
 
 
+def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with the number of their block to one compressed row for each block."""
+    for batch in batches:
+        blocks = batch.column(0).unique()
+        rows = batch.select(["learned", "id", "text"])
+        yield pa.record_batch([blocks, pa.array([bundle(rows.filter(pa.compute.equal(batch.column(0), block))) for block in blocks], pa.binary())], names=["block", "texts"])
+
+
+def _texts_of(bundles: pa.ChunkedArray) -> pa.Table:
+    return pa.concat_tables([pa.ipc.open_stream(x.as_buffer()).read_all() for x in bundles]).combine_chunks()
+
+
 def _sent(shards: int):
     """Texts by block to one row for each block and shard, with the pairs of the block and how often they are learned."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [x for x in batches if len(x)]
         table = pa.Table.from_batches(parts) if parts else None
         for block in table["block"].unique().to_pylist() if parts else []:
-            own = table.filter(pa.compute.equal(table["block"], block)).combine_chunks()
+            own = _texts_of(table.filter(pa.compute.equal(table["block"], block))["texts"])
             key, places = _all_tokens(own["text"].combine_chunks())
             word, before, order, starts = distinct_pairs(key, shards)
             learned = np.repeat(own["learned"].to_numpy().astype(np.int64), np.diff(places))
@@ -108,7 +120,7 @@ def _sent(shards: int):
 
 # What a shard keeps, also of words and pairs that blocks asked for but the model never learned.
 SHARD = {"blocks": np.int32, "sizes": np.int64, "steps": np.int32, "word": np.uint64, "word_n": np.int64, "kind": np.uint8, "kind_word": np.int32,
-         "kind_n": np.int64, "pair_kind": np.int32, "pair_n": np.int64, "before": np.uint64}
+         "kind_n": np.int64, "pair_kind": np.int32, "pair_n": np.int64, "contexts": np.uint64, "context": np.int32}
 
 
 def _kept(table: pa.Table) -> pa.Table:
@@ -123,9 +135,10 @@ def _kept(table: pa.Table) -> pa.Table:
     n, word, context = summed(n[order], starts), word[order[starts]], context[order[starts]]
     kind = (context >> KIND_BIT).astype(np.uint8)
     kinds, own = starts_of(word, kind), starts_of(word)
+    contexts, before = np.unique(context[n > 1], return_inverse=True)
     shard = {"blocks": table["block"].to_numpy(), "sizes": sizes, "steps": np.diff(place, prepend=0), "word": word[own], "word_n": summed(n, own),
              "kind": kind[kinds], "kind_word": numbered(own, len(word))[kinds], "kind_n": summed(n, kinds), "pair_kind": np.diff(numbered(kinds, len(word)), prepend=0),
-             "pair_n": n, "before": context[n > 1]}
+             "pair_n": n, "contexts": contexts, "context": before}
     return pa.table([pa.array([table["shard"][0].as_py()], pa.int32()), *(pa.array([packed(shard[name].astype(kind))], pa.binary()) for name, kind in SHARD.items())], names=["shard", *SHARD])
 
 
@@ -179,6 +192,7 @@ class Shard:
             setattr(self, name, unpacked(row[name], SHARD[name]))
         self.pair_kind = np.cumsum(self.pair_kind, dtype=np.int64)
         self.again = np.flatnonzero(self.pair_n > 1)
+        self.before = self.contexts[self.context]
 
     def sweep(self, s: Seating, context_tables: np.ndarray, seed: int):
         """(tables of repeated pairs, customers and tables by kind, customers and tables of words in the shared restaurant)."""
@@ -207,7 +221,7 @@ def _introduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             x = Shard(row)
-            asked, known = np.unique(x.before), x.word_n > 0
+            asked, known = x.contexts, x.word_n > 0
             yield _message(x.number, asked, np.zeros(len(asked)), np.zeros(len(asked)))
             yield _message(TOTALS - 1, x.word[known], x.word_n[known], np.zeros(known.sum()))
             kinds = np.bincount(x.kind, x.kind_n, KINDS)
@@ -251,18 +265,20 @@ def _answered(samples: list[tuple[int, Seating, Seating]]):
         out = []
         for block, a, b in zip(x.blocks.tolist(), ends - x.sizes, ends, strict=True):
             pair = rows[a:b]
-            word = word_of[pair][starts_of(word_of[pair])]
-            out.append((block, x.number, packed(x.word_n[word]), packed(tables[word].astype(np.float32)), packed(value[pair].astype(np.float32)), packed(of_kind[x.pair_kind[pair]].astype(np.float32))))
+            word, kind = (own[starts_of(own)] for own in (word_of[pair], x.pair_kind[pair]))
+            out.append((block, x.number, packed(x.word_n[word]), packed(tables[word].astype(np.float32)), packed(value[pair].astype(np.float32)), packed(of_kind[kind].astype(np.float32))))
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out), [pa.int32(), pa.int32(), *[pa.binary()] * 4], strict=True)], names=["block", "shard", "n", "tables", "value", "of_kind"])
     return run
 
 
 def _scores(shards: int, n_words: int, n_tokens: int, discount: float):
-    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    def run(bundles: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = _texts_of(bundles["texts"])
         key, places = _all_tokens(texts["text"].combine_chunks())
         word, before, order, starts = distinct_pairs(key, shards)
         answers = answers.sort_by("shard")
         count, tables, value, of_kind = (np.concatenate([unpacked(x, kind) for x in answers[name].to_pylist()]) for name, kind in (("n", np.int64), ("tables", np.float32), ("value", np.float32), ("of_kind", np.float32)))
+        of_kind = of_kind[numbered(starts_of(word, before >> KIND_BIT), len(word))]
         first = starts_of(word)
         by_key = np.argsort(word[first])
         context = by_key[np.searchsorted(word[first], before, sorter=by_key)]
@@ -283,8 +299,9 @@ def scored(docs: DataFrame, learn: str) -> DataFrame:
     Null texts are an end token alone; repeated rows count and are scored as often as they occur.
     """
     shards, blocks = partitions_for(docs), partitions_for(docs, per_partition=BLOCK_BYTES)
-    texts = docs.select(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int").alias("block"), F.coalesce(F.expr(learn), F.lit(False)).alias("learned"), "id", "text").repartition(blocks, "block")
-    sent = texts.select("block", "learned", "text").mapInArrow(_sent(shards), "shard int, word binary, context binary, n binary, block int")
+    texts = docs.select(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int").alias("block"), F.coalesce(F.expr(learn), F.lit(False)).alias("learned"), "id", "text")
+    texts = texts.mapInArrow(_bundled, "block int, texts binary").repartition(blocks, "block")
+    sent = texts.mapInArrow(_sent(shards), "shard int, word binary, context binary, n binary, block int")
     table = saved(sent.groupBy("shard").applyInArrow(_kept, "shard int, " + ", ".join(f"{name} binary" for name in SHARD)))
 
     def totals(messages: DataFrame, n: int) -> np.ndarray:
@@ -300,7 +317,7 @@ def scored(docs: DataFrame, learn: str) -> DataFrame:
     def told(state: DataFrame, seed: int) -> DataFrame:
         return state.select(F.explode("shards").alias("shard"), "context", "customers", "excess", F.lit(seed).alias("seed")).where("shard >= 0")
 
-    messages = saved(table.mapInArrow(_introduced, MESSAGE))
+    messages = saved_small(table.mapInArrow(_introduced, MESSAGE))
     known = totals(messages, KINDS + 6)
     customers, (n_words, n_tokens, *repeats) = known[:KINDS], known[KINDS:].astype(int).tolist()
     discount, pair_discount = (min(0.95, max(0.05, once / max(1, once + 2 * twice))) for once, twice in (repeats[:2], repeats[2:]))
@@ -308,7 +325,7 @@ def scored(docs: DataFrame, learn: str) -> DataFrame:
     states, samples = [summed_up(messages).withColumn("excess", F.col("customers") * (1 - pair_discount))], []
     dishes = table.drop("blocks", "sizes", "steps", "word")
     for seed in range(BURN_IN + SAMPLES):
-        messages = saved(dishes.groupBy("shard").cogroup(told(states[-1], seed).groupBy("shard")).applyInArrow(_swept(seating, seed), MESSAGE))
+        messages = saved_small(dishes.groupBy("shard").cogroup(told(states[-1], seed).groupBy("shard")).applyInArrow(_swept(seating, seed), MESSAGE))
         found = totals(messages, 2 * KINDS + 1)
         after = Seating(n_words, discount, pair_discount, found[:KINDS], found[KINDS:-1], found[-1])
         samples.append((seed, seating, after))
@@ -320,7 +337,7 @@ def scored(docs: DataFrame, learn: str) -> DataFrame:
     owners = mean.select(F.expr(f"cast(pmod(context & {SHARD_BITS}, {shards}) as int)").alias("shard"), "context", "customers", "excess", F.lit(TOTALS).alias("seed"))
     news = reduce(DataFrame.unionByName, [told(states[seed], seed) for seed, _, _ in samples], owners)
     answers = table.groupBy("shard").cogroup(news.groupBy("shard")).applyInArrow(_answered(samples), "block int, shard int, n binary, tables binary, value binary, of_kind binary")
-    result = texts.select("block", "id", "text").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_scores(shards, n_words, n_tokens, pair_discount), "id long, n_tokens long, n_known long, base_score double, score double")
+    result = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_scores(shards, n_words, n_tokens, pair_discount), "id long, n_tokens long, n_known long, base_score double, score double")
     return result.withColumn("train_tokens", F.lit(n_tokens).cast("long"))
 
 

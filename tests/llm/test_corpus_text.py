@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from llm import language_model, mixing, packing, quality, similarity_join, substring_dedup, toxicity
+from llm import language_model, mixing, packing, quality, similarity_join, substring_dedup, tables, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, row string, spans int, key string"
 
@@ -253,6 +253,20 @@ def test_language_model_counts_and_gain(spark):
     assert language_model.scored(docs, "false").count() == len(texts)
 
 
+def test_language_model_sends_texts_compressed(spark):
+    """Texts are dealt out in blocks as compressed rows, never as plain ones."""
+    docs = spark.createDataFrame([(i, " ".join(words_of(i, 30, 50))) for i in range(20)] + [(None, None)], "id long, text string")
+    plan = language_model.scored(docs, "id < 10")._jdf.queryExecution().analyzed().toString()
+    dealt = re.findall(r"RepartitionByExpression \[block#\d+\].*\n(.*)", plan)
+    assert dealt and all("MapInArrow _bundled" in child for child in dealt)
+
+
+def test_rows_saved_small_come_back(spark):
+    rows = spark.range(1000).selectExpr("cast(id % 7 as int) as shard", "nullif(id, 3) as context", "id / 2 as excess")
+    assert sorted(tables.saved_small(rows).collect(), key=str) == sorted(rows.collect(), key=str)
+    assert tables.saved_small(rows.limit(0)).count() == 0
+
+
 def test_language_model_learns_which_word_follows(spark):
     """Words with the same ending are followed by different ones; only the whole word before tells which."""
     pick = random.Random(8)
