@@ -47,14 +47,14 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, places + np.arange(n + 1)
 
 
-def _all_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    parts = [tokens(texts[start:end]) for start, end in words.slices(texts)]
+def _all_tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    parts = [tokens(chunk[start:end]) for chunk in texts.chunks for start, end in words.slices(chunk)]
     lengths = np.concatenate([[0], *(np.diff(x[1]) for x in parts)])
     return np.concatenate([x[0] for x in parts]), np.cumsum(lengths)
 
 
 def shard_of(word: np.ndarray, shards: int) -> np.ndarray:
-    return (word & np.uint64(SHARD_BITS)).astype(np.int64) % shards
+    return (word & np.uint64(SHARD_BITS)).astype(np.int32) % shards
 
 
 def starts_of(*keys: np.ndarray) -> np.ndarray:
@@ -77,8 +77,9 @@ def distinct_pairs(word: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarra
     """(word, word before) of each distinct pair by shard and keys, the order of tokens by pair, and where pairs start in it."""
     before = np.r_[END, word[:-1]]  # a text follows the end of another one
     order = np.lexsort((before, word, shard_of(word, shards)))
-    starts = starts_of(word[order], before[order])
-    return word[order[starts]], before[order[starts]], order, starts
+    word, before = word[order], before[order]
+    starts = starts_of(word, before)
+    return word[starts], before[starts], order, starts
 
 
 def packed(x: np.ndarray) -> bytes:
@@ -98,7 +99,7 @@ def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _texts_of(bundles: pa.ChunkedArray) -> pa.Table:
-    return pa.concat_tables([pa.ipc.open_stream(x.as_buffer()).read_all() for x in bundles]).combine_chunks()
+    return pa.concat_tables([pa.ipc.open_stream(x.as_buffer()).read_all() for x in bundles])
 
 
 def _sent(shards: int):
@@ -108,10 +109,12 @@ def _sent(shards: int):
         table = pa.Table.from_batches(parts) if parts else None
         for block in table["block"].unique().to_pylist() if parts else []:
             own = _texts_of(table.filter(pa.compute.equal(table["block"], block))["texts"])
-            key, places = _all_tokens(own["text"].combine_chunks())
+            key, places = _all_tokens(own["text"])
+            learned = np.repeat(own["learned"].to_numpy(), np.diff(places))
+            del own  # the texts are no longer needed, and sorting takes much memory
             word, before, order, starts = distinct_pairs(key, shards)
-            learned = np.repeat(own["learned"].to_numpy().astype(np.int64), np.diff(places))
-            n, shard = summed(learned[order], starts), shard_of(word, shards)
+            n, shard = np.add.reduceat(learned[order], starts, dtype=np.int64), shard_of(word, shards)
+            del key, order, learned
             cuts = np.r_[starts_of(shard), len(shard)]
             rows = [(int(shard[a]), packed(word[a:b]), packed(before[a:b]), packed(n[a:b])) for a, b in zip(cuts, cuts[1:])]
             yield pa.record_batch([pa.array(x, t) for x, t in zip([*zip(*rows), [block] * len(rows)], [pa.int32(), *[pa.binary()] * 3, pa.int32()], strict=True)], names=["shard", "word", "context", "n", "block"])
@@ -274,7 +277,7 @@ def _answered(samples: list[tuple[int, Seating, Seating]]):
 def _scores(shards: int, n_words: int, n_tokens: int, discount: float):
     def run(bundles: pa.Table, answers: pa.Table) -> pa.Table:
         texts = _texts_of(bundles["texts"])
-        key, places = _all_tokens(texts["text"].combine_chunks())
+        key, places = _all_tokens(texts["text"])
         word, before, order, starts = distinct_pairs(key, shards)
         answers = answers.sort_by("shard")
         count, tables, value, of_kind = (np.concatenate([unpacked(x, kind) for x in answers[name].to_pylist()]) for name, kind in (("n", np.int64), ("tables", np.float32), ("value", np.float32), ("of_kind", np.float32)))
